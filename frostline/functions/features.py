@@ -62,7 +62,23 @@ def is_complete() -> Column:
     return present & (F.col("base_shelf_life_hr") != 0)
 
 
+def _is_labelled() -> Column:
+    return F.isnotnull("spoilage_risk") & F.col("spoilage_risk").isin(*RISK_CLASSES)
+
+
+def _has_hours() -> Column:
+    return _number("remaining_shelf_life_hr").isNotNull()
+
+
 def is_usable() -> Column:
     """Whether a row can be trained on: it is complete and has both inspection results. Never null."""
-    labelled = F.isnotnull("spoilage_risk") & F.col("spoilage_risk").isin(*RISK_CLASSES)
-    return is_complete() & labelled & _number("remaining_shelf_life_hr").isNotNull()
+    return is_complete() & _is_labelled() & _has_hours()
+
+
+def unusable_reason() -> Column:
+    """The first thing that keeps a row from being trained on; null for a usable row."""
+    return (
+        F.when(~is_complete(), "incomplete")
+        .when(~_is_labelled(), "no_valid_label")
+        .when(~_has_hours(), "no_remaining_hours")
+    )

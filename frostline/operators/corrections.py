@@ -94,3 +94,9 @@ def trend_log(changes: DataFrame) -> DataFrame:
         F.sum("high_change").over(so_far).alias(HIGH_COUNT),
         *TREND_CHANGES,
     )
+
+
+def current_trend(log: DataFrame) -> DataFrame:
+    """The figures that all logged changes add up to, for the months that still have shipments."""
+    changes = log.select("month", *TREND_CHANGES).toDF("month", TOTAL, HIGH_COUNT)
+    return net_counts(changes, ["month"], [TOTAL, HIGH_COUNT])

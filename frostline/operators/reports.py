@@ -35,10 +35,14 @@ class Report:
     figures: tuple[str, ...]
     descends_by: str | None = None
 
+    def order(self) -> list[Column]:
+        """The report's sort order, with ties settled by the keys."""
+        ranking = [F.desc(self.descends_by)] if self.descends_by else []
+        return [*ranking, *map(F.asc_nulls_last, self.keys)]
+
     def present(self, grouped: DataFrame) -> DataFrame:
-        """The report's own columns in its own order, with ties settled by the keys."""
-        order = [F.desc(self.descends_by)] if self.descends_by else []
-        return grouped.select(*self.keys, *self.figures).orderBy(*order, *map(F.asc_nulls_last, self.keys))
+        """The report's own columns in its own order."""
+        return grouped.select(*self.keys, *self.figures).orderBy(*self.order())
 
     def of(self, shipments: DataFrame) -> DataFrame:
         """The report over ``shipments``."""

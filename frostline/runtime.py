@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import threading
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from frostline.errors import FrostlineError, TooLargeError
 from frostline.sources import files
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,9 +53,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """``output_dir``, or else a new folder for this run of ``job`` under the shared folder."""
-    return str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or else a new folder under the shared folder."""
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    folder = f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    log.info("no output folder was named, so %s is used", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

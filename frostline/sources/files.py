@@ -29,6 +29,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def describe(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The files and bytes under a path and when it was last changed, which tell whether it is as it was."""
+    system, located = _locate(spark, path)
+    content = system.getContentSummary(located)
+    return content.getFileCount(), content.getLength(), system.getFileStatus(located).getModificationTime()
+
+
 def remove_on_exit(spark: SparkSession, scratch: str) -> None:
     """Have a scratch folder that this run has just created removed when the application ends."""
     system, located = _locate(spark, scratch)

@@ -1,8 +1,10 @@
-"""The input tables of a data folder, read by column name with their declared types."""
+"""Parquet output, and the input tables of a data folder, read by column name with their declared types."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,17 @@ from frostline.sources.standard_masters import STANDARD_MASTERS
 log = logging.getLogger(__name__)
 
 
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as stored."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def has_parquet_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds ``<name>.parquet``."""
+    return files.exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, from the first of these that the data folder has.
 
@@ -25,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     4. For a master table, the standard master data.
     """
     base = f"{data_dir}/{name}"
-    if files.exists(spark, f"{base}.parquet"):
+    if has_parquet_table(spark, data_dir, name):
         return _conform(spark.read.parquet(f"{base}.parquet"), name)
     if files.exists(spark, f"{base}.csv"):
         return _read_csv_table(spark, f"{base}.csv", name)
@@ -37,6 +50,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise MissingInputError(f"{data_dir} has no table {name}")
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest that changes when a table of the data folder is added to or replaced. No row is read."""
+    names = [name for name in files.list_names(spark, data_dir) if name.partition(".")[0] in (*TABLES, "inbox")]
+    states = [(name, files.describe(spark, f"{data_dir}/{name}")) for name in names]
+    return hashlib.sha256(repr(states).encode()).hexdigest()
+
+
 def _conform(stored: DataFrame, name: str) -> DataFrame:
     """The declared columns of a table. An absent one is an error, as Parquet would read it as all null."""
     schema = TABLES[name]
@@ -72,7 +92,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table ``<name>.parquet`` as a stream that picks up each file once."""
-    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
+    if not has_parquet_table(spark, data_dir, name):
         raise MissingInputError(f"{data_dir} has no Parquet table {name}")
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
