@@ -7,12 +7,15 @@ quantifiers are possessive: matching is linear and cannot overflow the stack on
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from frostline.schemas import DATE, DOUBLE, LONG, TEXT
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
@@ -25,8 +28,8 @@ _FORMATS = {
 
 def split_lines(content: Column) -> Column:
     """The non-empty lines of a file, without a byte order mark. LF and CRLF end a line."""
-    text = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), "")
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return F.array_remove(F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def _unquote(field: Column) -> Column:
@@ -48,8 +51,9 @@ def parse_field(text: Column, kind: DataType) -> Column:
     Spaces around ids, dates and numbers are ignored, while text keeps them. A number must be finite.
     """
     if kind == TEXT:
-        return F.nullif(text, F.lit(""))
-    value = F.trim(text).try_cast(kind)
-    if kind in _FORMATS:
-        value = F.when(text.rlike(rf"\A *+{_FORMATS[kind]} *+\z"), value)
-    return F.when(F.abs(value) < float("inf"), value) if kind == DOUBLE else value
+        return F.when(text != "", text)
+    value = text.try_cast(kind)
+    if kind not in _FORMATS:
+        return value
+    is_well_written = text.rlike(rf"\A *+{_FORMATS[kind]} *+\z")
+    return F.when(is_well_written & (F.abs(value) < math.inf) if kind == DOUBLE else is_well_written, value)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from frostline.functions.exposure import humidity_deviation
-from frostline.functions.numeric import all_of, nan_to_null
+from frostline.functions.numeric import nan_to_null
 from frostline.schemas import RISK_CLASSES
 
 # The numeric model features, in the order in which they follow the indicators.
@@ -58,8 +58,8 @@ def derived_features() -> dict[str, Column]:
 
 def is_complete() -> Column:
     """Whether a row can be scored: every measured feature is present and the base shelf life is not 0."""
-    present = all_of(F.isnotnull(name) & ~F.isnan(name) for name in MEASURED_FEATURES)
-    return present & (F.col("base_shelf_life_hr") != 0)
+    present = " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in MEASURED_FEATURES)
+    return F.expr(f"{present} AND base_shelf_life_hr <> 0")
 
 
 def _is_labelled() -> Column:

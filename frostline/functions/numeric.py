@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 # From here on a double has no fraction left, and ``floor`` would overflow its 64-bit result.
 _WHOLE_DOUBLES = float(2**53)
-_LARGEST_EXACT_VALUE = 1e15
+_LARGEST_EXACT_VALUE = 1e10
 
 
 def add_up(terms: Iterable[Column]) -> Column:
@@ -69,10 +70,15 @@ def percentage(part: Column, whole: Column) -> Column:
 def exact_mean(value: Column) -> Column:
     """Aggregate: the mean of the non-null values to one place, halves away from zero.
 
-    The sum is decimal, so the last digit does not depend on the order in which partitions are added. A group
-    too large for decimals falls back on doubles.
+    The sum is decimal, so the last digit does not depend on the order in which partitions are added. Values
+    in whole thousandths, which is nearly all, are added as integers, since decimals are slow. A group too
+    large for either falls back on doubles.
     """
-    total = F.try_sum(value.try_cast("decimal(38,18)"))
+    thousandths = F.rint(value * 1000)
+    is_short = thousandths / 1000 == value
+    short_sum = F.try_sum(F.when(is_short, thousandths).otherwise(0).try_cast("long"))
+    long_sum = F.try_sum(F.when(~is_short, value).try_cast("decimal(25,15)"))
+    total = short_sum * F.lit(Decimal("0.001")) + F.coalesce(long_sum, F.lit(0))
     size = _quotient_to_tenths(F.abs(total), F.count(value))
     fits = total.isNotNull() & (F.max(F.abs(value)) < _LARGEST_EXACT_VALUE)
     return F.when(fits, F.when(total < 0, 0.0 - size).otherwise(size)).otherwise(F.round(F.avg(value), 1))

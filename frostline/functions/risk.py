@@ -68,7 +68,8 @@ def decode_label(code: Column, classes: Sequence[str] = RISK_CLASSES) -> Column:
 
 def likeliest_class(outputs: Column) -> Column:
     """The class with the greatest value in an array of per-class outputs; the first one on a tie."""
-    return decode_label((F.array_position(outputs, F.array_max(outputs)) - 1).cast("int"))
+    greatest = F.array_max(outputs)
+    return F.coalesce(*(F.when(outputs[code] == greatest, name) for code, name in enumerate(RISK_CLASSES)))
 
 
 def softmax(margins: Column) -> Column:

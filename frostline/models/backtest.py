@@ -13,12 +13,12 @@ from frostline.functions.metrics import ClassMetrics
 from frostline.functions.risk import likeliest_class
 from frostline.models.learners import CLASSIFICATION, Settings, fit_model
 from frostline.models.training_set import TrainingSet
-from frostline.runtime import collect_bounded, run_concurrently
+from frostline.runtime import collect_bounded, run_concurrently, small_table
+from frostline.schemas import DOUBLE, LONG, TEXT, struct
 
 _MAX_QUARTERS = 4 * 10_000
-_RESULT = (
-    "quarter string, train_rows bigint, test_rows bigint,"
-    " macro_f1 double, high_recall double, medium_recall double"
+_RESULT = struct(
+    quarter=TEXT, train_rows=LONG, test_rows=LONG, macro_f1=DOUBLE, high_recall=DOUBLE, medium_recall=DOUBLE
 )
 
 
@@ -34,7 +34,7 @@ def by_quarter(usable: DataFrame, settings: Settings) -> DataFrame:
     quarters = collect_bounded(dated.groupBy("quarter").agg(F.min("known_on")), _MAX_QUARTERS, "quarters")
     first_known = min((known_on for _, known_on in quarters), default=date.max)
     replays = [partial(_replay, dated, start, settings) for start, _ in sorted(quarters) if first_known < start]
-    return usable.sparkSession.createDataFrame(run_concurrently(usable.sparkSession, replays), _RESULT)
+    return small_table(usable.sparkSession, run_concurrently(usable.sparkSession, replays), _RESULT)
 
 
 def _replay(dated: DataFrame, start: date, settings: Settings) -> tuple:

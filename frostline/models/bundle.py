@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,9 +92,11 @@ class Bundle(Predictor):
     def _predict(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
         vocabulary, complete = self.encoder.vocabulary, is_complete()
         # MLlib takes no missing values: an incomplete row goes through as zeros and its answer is discarded.
-        features = F.when(complete, vocabulary.vector()).otherwise(F.array_repeat(F.lit(0.0), len(vocabulary.names)))
+        zeros = F.array_repeat(F.lit(0.0), len(vocabulary.names))
+        features = array_to_vector(F.when(complete, vocabulary.vector()).otherwise(zeros))
         rows = self.encoder.route_risk.for_scoring(loads).withColumn("_features", features)
-        rows = self.regressor.predict(self.classifier.predict(rows, probabilities, "_features"), hours, "_features")
+        rows = self.classifier.predict(rows, probabilities, "_features")
+        rows = self.regressor.predict(rows, hours, "_features")
         masked = {name: F.when(complete, F.col(name)) for name in (probabilities, hours)}
         return rows.withColumns(masked).drop("_features")
 

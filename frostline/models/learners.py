@@ -1,6 +1,6 @@
 """Random forests and boosted trees for the risk class and the remaining hours, fitted by MLlib.
 
-Rows carry their ``features`` as an array; training rows also carry both inspection results.
+Rows carry their ``features`` as an MLlib vector; training rows also carry both inspection results.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from typing import ClassVar
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,17 +85,16 @@ class FittedModel:
     family: str
     parts: Sequence[Model]
 
-    def predict(self, rows: DataFrame, name: str, features: Column | str = "features") -> DataFrame:
+    def predict(self, rows: DataFrame, name: str, features: str = "features") -> DataFrame:
         """Add the column ``name``: an array of probabilities in class order, or the unrounded hours."""
         outputs = [f"_output_{at}" for at in range(len(self.parts))]
-        rows = rows.withColumn("_vector", array_to_vector(features))
         for part, output in zip(self.parts, outputs):
             if self.task == REGRESSION:
                 columns = {part.predictionCol: output}
             else:
                 columns = {part.probabilityCol: output, part.predictionCol: "", part.rawPredictionCol: ""}
-            rows = part.transform(rows, {part.featuresCol: "_vector", **columns})
-        return rows.withColumn(name, self._combine(outputs)).drop("_vector", *outputs)
+            rows = part.transform(rows, {part.featuresCol: features, **columns})
+        return rows.withColumn(name, self._combine(outputs)).drop(*outputs)
 
     def _combine(self, outputs: Sequence[str]) -> Column:
         if self.task == REGRESSION:
@@ -111,7 +110,7 @@ def _examples(train: DataFrame, label: Column, *others: Column, classes: int | N
     """Rows as MLlib takes them. Declaring the classes keeps a probability for one that ``train`` lacks."""
     metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
     labelled = label.cast("double").alias("label", metadata=metadata)
-    return train.select(array_to_vector("features").alias("features"), labelled, *others)
+    return train.select("features", labelled, *others)
 
 
 def _params(train: DataFrame, settings: Settings, seed: int) -> dict:

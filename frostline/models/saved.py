@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from frostline.errors import MissingModelError, TooLargeError
 from frostline.functions.risk import likeliest_class, softmax
 from frostline.models.predictor import Predictor
-from frostline.models.tree_model import MAX_NODES, TreeModel
+from frostline.models.tree_model import MAX_NODES, TreeModel, ensemble_outputs
 from frostline.models.trees import LEAF, Ensemble, Tree
 from frostline.operators.encoding import Vocabulary
+from frostline.schemas import RISK_CLASSES
 
 RISK_FOREST, RISK_BOOSTED = CLASSIFIERS = ("risk_forest", "risk_boosted")
 LIFE_FOREST, LIFE_BOOSTED = REGRESSORS = ("life_forest", "life_boosted")
@@ -43,7 +44,8 @@ def _as_tree(nodes: Sequence[dict], positions: Mapping[str, int]) -> Tree:
 class SavedModels(Predictor):
     """Saved models by name. They share one vocabulary, so scoring several sends a row to Python once."""
 
-    models: Mapping[str, TreeModel]
+    ensembles: Mapping[str, Ensemble]
+    vocabulary: Vocabulary
 
     @classmethod
     def load(cls, trees: DataFrame, names: Sequence[str] = SERVING_MODELS) -> SavedModels:
@@ -60,24 +62,29 @@ class SavedModels(Predictor):
         vocabulary = Vocabulary.of_names(sorted(features))
         positions = {name: position for position, name in enumerate(vocabulary.names)}
 
-        def model(name: str) -> TreeModel:
+        def ensemble(name: str) -> Ensemble:
             own = [_as_tree(row["nodes"], positions) for row in rows if row["model"] == name]
-            return TreeModel(Ensemble(own, is_averaged=name in FORESTS), vocabulary)
+            return Ensemble(own, is_averaged=name in FORESTS)
 
-        return cls({name: model(name) for name in names})
+        return cls({name: ensemble(name) for name in names}, vocabulary)
+
+    def explainer_of(self, name: str) -> TreeModel:
+        """One of the models, ready to be explained."""
+        return TreeModel(self.ensembles[name], self.vocabulary)
 
     @property
     def explainer(self) -> TreeModel:
         """The serving classifier."""
-        return self.models[RISK_FOREST]
+        return self.explainer_of(RISK_FOREST)
 
     def _predict(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
-        classifier, regressor = (self.models[name].outputs() for name in SERVING_MODELS)
-        return loads.withColumns({probabilities: classifier, hours: regressor[0]})
+        served = {probabilities: predicted_probabilities(RISK_FOREST), hours: predicted_hours(LIFE_BOOSTED)}
+        return self.with_outputs(loads).withColumns(served).drop(*self.ensembles)
 
     def with_outputs(self, loads: DataFrame) -> DataFrame:
         """Add each model's raw outputs under its name, for the three functions below to read."""
-        return loads.withColumns({name: model.outputs() for name, model in self.models.items()})
+        scored = loads.withColumn("_outputs", ensemble_outputs(self.ensembles, self.vocabulary))
+        return scored.select("*", "_outputs.*").drop("_outputs")
 
 
 def predicted_class(model: str) -> Column:
@@ -90,6 +97,11 @@ def predicted_probabilities(model: str) -> Column:
     return F.col(model) if model in FORESTS else softmax(F.col(model))
 
 
+def probability_of_high(model: str) -> Column:
+    """A saved classifier's probability that a row is at high risk."""
+    return predicted_probabilities(model)[RISK_CLASSES.index("High")]
+
+
 def predicted_hours(model: str) -> Column:
     """The unrounded hours that a saved regressor gives a row."""
     return F.col(model)[0]

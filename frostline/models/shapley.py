@@ -1,83 +1,86 @@
 """Exact Shapley values of tree ensembles, for one Arrow batch of rows at a time.
 
 A set of known features is worth the expected output when every split on another feature follows both
-branches by cover (Lundberg, Erion and Lee, 2018). By Owen's multilinear extension (1972), a Shapley value is
-a feature's marginal effect when each other feature is known with probability t, integrated over t from 0
-to 1. For a tree the integrand is a polynomial of degree below its depth, so a few Gauss-Legendre points give
-the integral exactly, in one walk over the nodes and without listing any subsets.
+branches by cover (Lundberg, Erion and Lee, 2018). That worth is a sum over the leaves, and a leaf is a small
+game among the features on its path. All that a row brings to such a game is on which of these features it
+strays from the path, so each game is solved once per pattern of strays and the rows look their pattern up.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 
 from frostline.models.trees import LEAF, Ensemble, Tree
 
-_MAX_PACKED_SPLITS = 64
+# Leaves are added up this many at a time, which bounds the memory that a large tree takes.
+_LEAVES_AT_ONCE = 32
 
 
 def shapley_values(ensemble: Ensemble, features: np.ndarray) -> np.ndarray:
     """The (features, outputs, rows) Shapley values for a (features, rows) matrix."""
     values = np.zeros((features.shape[0], ensemble.width, features.shape[1]))
-    for tree in ensemble.trees:
-        distinct, copies = _distinct_rows(tree, features)
-        for feature, impact in _tree_values(tree, features[:, distinct]).items():
-            values[feature] += impact.take(copies, axis=1)
+    most_players = min(len(features), max(tree.depth for tree in ensemble.trees))
+    quadrature = np.polynomial.legendre.leggauss(most_players // 2 + 1)
+    no_strays = np.zeros(features.shape[1], np.min_scalar_type(2**most_players - 1))
+    games = (game for tree in ensemble.trees for game in _leaf_games(tree, features, no_strays))
+    gathered = np.empty((_LEAVES_AT_ONCE, features.shape[1]))
+
+    while some_games := list(islice(games, _LEAVES_AT_ONCE)):
+        terms = defaultdict(list)
+        for outputs, cover_shares, strays in some_games:
+            patterns, pattern_of_row = _patterns(strays, len(cover_shares))
+            payoffs = _payoffs(np.array(list(cover_shares.values())), patterns, *quadrature)
+            for feature, payoff in zip(cover_shares, payoffs):
+                terms[feature].append((outputs, payoff, pattern_of_row))
+        for feature, own_terms in terms.items():
+            for line, (_, payoff, pattern_of_row) in zip(gathered, own_terms):
+                payoff.take(pattern_of_row, out=line, mode="wrap")
+            leaf_outputs = np.array([outputs for outputs, _, _ in own_terms])
+            values[feature] += np.einsum("lo,lr->or", leaf_outputs, gathered[: len(own_terms)])
     return values / ensemble.divisor
 
 
-def _distinct_rows(tree: Tree, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row for each way in which rows answer a small tree's splits, and which of these each row is like."""
-    rows = features.shape[1]
-    splits = np.flatnonzero(tree.feature != LEAF)
-    if len(splits) > _MAX_PACKED_SPLITS:
-        return np.arange(rows), np.arange(rows)
-    answers = np.zeros(rows, np.uint64)
-    for node in splits:
-        answers = answers + answers + (features[tree.feature[node]] > tree.threshold[node])
-    return np.unique(answers, return_index=True, return_inverse=True)[1:]
-
-
-def _depth(tree: Tree) -> int:
-    depth, level = 0, np.array([0])
-    while (level := level[tree.feature[level] != LEAF]).size:
-        depth, level = depth + 1, np.concatenate([tree.left[level], tree.right[level]])
-    return depth
-
-
-def _tree_values(tree: Tree, features: np.ndarray) -> dict[int, np.ndarray]:
-    """The (outputs, rows) Shapley values of each feature that one tree splits on."""
-    rows = features.shape[1]
-    points, weights = np.polynomial.legendre.leggauss(max(1, (_depth(tree) + 1) // 2))
-    known, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
-    impacts = {f: np.zeros((tree.outputs.shape[1], rows)) for f in set(tree.feature.tolist()) - {LEAF}}
-
-    def along_path(share: float, agrees: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """For one feature's splits on a path: the chance to pass them all, and the feature's relative effect.
-
-        Withheld, it passes with the path's ``share`` of cover; known, only if the row ``agrees`` with them.
-        """
-        chance = known * agrees + (1 - known) * share
-        return chance, weights * np.subtract(agrees, share) / chance
+def _leaf_games(tree: Tree, features: np.ndarray, no_strays: np.ndarray) -> Iterator[tuple]:
+    """Per leaf: its outputs, the share of cover that passes each feature on its path, and the rows' strays.
 
-    def descend(node: int, reach: np.ndarray, path: dict) -> np.ndarray:
-        """The (outputs, points, rows) part of the expected output that comes from below ``node``."""
+    A row's strays are a bit mask with one bit for each of those features, in their order.
+    """
+    pending = [(0, {}, no_strays)]
+    while pending:
+        node, cover_shares, strays = pending.pop()
         feature = tree.feature[node]
         if feature == LEAF:
-            return tree.outputs[node][:, None, None] * reach
-        share, agreed = path.get(feature, (1.0, np.uint8(1)))
-        goes_left = features[feature] <= tree.threshold[node]
-        # A row's state: 0 if it left this feature's path earlier, 1 if it leaves it here, 2 if it stays.
-        old_chance, old_effect = along_path(share, [0, 1, 1])
-        parts = []
-        for child, follows in ((tree.left[node], goes_left), (tree.right[node], ~goes_left)):
-            child_share, agrees = share * tree.cover[child] / tree.cover[node], agreed & follows
-            chance, effect = along_path(child_share, [0, 0, 1])
-            state = (agreed + agrees).astype(np.intp)
-            child_reach = reach * (chance / old_chance).take(state, axis=1)
-            parts.append(descend(child, child_reach, path | {feature: (child_share, agrees)}))
-            impacts[feature] += np.einsum("opr,pr->or", parts[-1], (effect - old_effect).take(state, axis=1))
-        return np.add(*parts, out=parts[0])
-
-    descend(0, np.ones((len(points), rows)), {})
-    return impacts
+            yield tree.outputs[node], cover_shares, strays
+            continue
+        bit = np.array(1 << [*cover_shares, feature].index(feature), strays.dtype)
+        goes_right = features[feature] > tree.threshold[node]
+        for child, strays_here in ((tree.left[node], goes_right), (tree.right[node], ~goes_right)):
+            share = cover_shares.get(feature, 1.0) * tree.cover[child] / tree.cover[node]
+            pending.append((child, cover_shares | {feature: share}, strays | strays_here * bit))
+
+
+def _patterns(strays: np.ndarray, players: int) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns to solve, and each row's place among them: all, or on a long path those that occur."""
+    if 2**players > len(strays) // 4:
+        return np.unique(strays, return_inverse=True)
+    return np.arange(2**players), strays.astype(np.intp)
+
+
+def _payoffs(
+    cover_shares: np.ndarray, patterns: np.ndarray, points: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The (players, patterns) Shapley values of the chance to reach one leaf.
+
+    By Owen's multilinear extension (1972), a Shapley value is a player's marginal effect when each other
+    player is known with probability t, integrated over t from 0 to 1. Here the integrand is a polynomial of
+    degree below the number of players, so a few Gauss-Legendre points give the integral exactly.
+    """
+    strayed = patterns >> np.arange(len(cover_shares), dtype=patterns.dtype)[:, None] & 1
+    gain_if_known = (strayed == 0) - cover_shares[:, None]
+    passes = cover_shares[:, None] + (points[:, None, None] + 1) / 2 * gain_if_known
+    others_pass = passes.prod(axis=1, keepdims=True) / passes
+    return gain_if_known * np.einsum("t,tfp->fp", weights / 2, others_pass)

@@ -3,11 +3,14 @@
 Only the numeric features and three level codes cross to the Python workers, as Arrow batches; all other
 columns stay in the JVM. Writing the trees as nested CASE expressions is no faster: even a small forest
 outgrows the size up to which the JVM compiles a generated method.
+
+The functions are marked non-deterministic only so that the optimizer evaluates each once per row and does not
+copy it into later filters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,19 +39,28 @@ def _feature_matrix(level_counts: Sequence[int], inputs: Sequence[pa.Array]) ->
     return np.vstack([*indicators, *columns[len(level_counts) :]], dtype=np.float64)
 
 
-def _as_lists(values: np.ndarray) -> pa.Array:
-    """One Arrow list per row of a matrix."""
-    rows, width = values.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.ravel())
+def _as_lists(values: np.ndarray, absent: pa.Array | None = None) -> pa.Array:
+    """One Arrow list per column of a matrix, null where ``absent``."""
+    width, rows = values.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.T.ravel(), mask=absent)
+
+
+def ensemble_outputs(ensembles: Mapping[str, Ensemble], vocabulary: Vocabulary) -> Column:
+    """A struct with each named ensemble's array of raw outputs, which is null for an incomplete row."""
+    level_counts = vocabulary.level_counts
+
+    @F.arrow_udf(", ".join(f"{name} array<double>" for name in ensembles))
+    def tree_outputs(*columns: pa.Array) -> pa.Array:
+        incomplete, matrix = columns[0], _feature_matrix(level_counts, columns[1:])
+        outputs = [_as_lists(ensemble.predict(matrix), incomplete) for ensemble in ensembles.values()]
+        return pa.StructArray.from_arrays(outputs, list(ensembles))
+
+    return tree_outputs.asNondeterministic()(~is_complete(), *vocabulary.compact_columns)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An ensemble and the vocabulary that its feature positions refer to.
-
-    Its functions are marked non-deterministic only so that the optimizer evaluates each once per row and
-    does not copy it into later filters.
-    """
+    """An ensemble to explain, and the vocabulary that its feature positions refer to."""
 
     ensemble: Ensemble
     vocabulary: Vocabulary
@@ -59,49 +71,36 @@ class TreeModel:
         names = self.vocabulary.names
         return [names[position] for position in self.ensemble.used_features]
 
-    def _inputs(self) -> tuple[list[int], list[Column]]:
-        level_counts = [len(levels) for levels in self.vocabulary.levels.values()]
-        return level_counts, [*self.vocabulary.level_codes(), *self.vocabulary.number_columns()]
-
     def _positions(self, features: Sequence[str]) -> list[int]:
         positions = {name: position for position, name in enumerate(self.vocabulary.names)}
         return [positions[name] for name in features]
 
-    def outputs(self) -> Column:
-        """The array of a row's raw outputs; null for a row that is not complete."""
-        ensemble, (level_counts, inputs) = self.ensemble, self._inputs()
-
-        @F.arrow_udf("array<double>")
-        def tree_outputs(*columns: pa.Array) -> pa.Array:
-            return _as_lists(ensemble.predict(_feature_matrix(level_counts, columns)))
-
-        return F.when(is_complete(), tree_outputs.asNondeterministic()(*inputs))
-
     def impacts(self, features: Sequence[str]) -> Column:
         """A complete row's Shapley values: for each of ``features`` in turn, one per output."""
-        ensemble, (level_counts, inputs), wanted = self.ensemble, self._inputs(), self._positions(features)
+        ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(features)
 
         @F.arrow_udf("array<double>")
         def tree_impacts(*columns: pa.Array) -> pa.Array:
             values = shapley_values(ensemble, _feature_matrix(level_counts, columns))[wanted]
-            return _as_lists(values.reshape(len(wanted) * ensemble.width, len(columns[0])).T)
+            return _as_lists(values.reshape(len(wanted) * ensemble.width, len(columns[0])))
 
-        return tree_impacts.asNondeterministic()(*inputs)
+        return tree_impacts.asNondeterministic()(*self.vocabulary.compact_columns)
 
     def impacts_on(self, output: Column, features: Sequence[str]) -> Column:
         """A complete row's Shapley value of each of ``features`` for the one output that the row names."""
-        ensemble, (level_counts, inputs), wanted = self.ensemble, self._inputs(), self._positions(features)
+        ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(features)
 
         @F.arrow_udf("array<double>")
         def tree_impacts_on_output(*columns: pa.Array) -> pa.Array:
             outputs, matrix = columns[0].to_numpy(), _feature_matrix(level_counts, columns[1:])
-            impacts = np.zeros((len(outputs), len(wanted)))
+            impacts = np.zeros((len(wanted), len(outputs)))
             for code in np.unique(outputs):
                 rows = outputs == code
-                impacts[rows] = shapley_values(ensemble.only_output(code), matrix[:, rows])[wanted, 0].T
+                values = shapley_values(ensemble.only_output(code), matrix.compress(rows, axis=1))
+                impacts[:, rows] = values[wanted, 0]
             return _as_lists(impacts)
 
-        return tree_impacts_on_output.asNondeterministic()(output, *inputs)
+        return tree_impacts_on_output.asNondeterministic()(output, *self.vocabulary.compact_columns)
 
     def impact_sums(self, complete: DataFrame) -> DataFrame:
         """Per Arrow batch and used feature, the ``rows`` and the sums of their impact size and its square.
@@ -109,7 +108,7 @@ class TreeModel:
         A row's impact size is its absolute Shapley value averaged over the outputs. Summing inside the task
         keeps rows x features x classes values from ever being sent back or shuffled.
         """
-        ensemble, (level_counts, inputs) = self.ensemble, self._inputs()
+        ensemble, level_counts = self.ensemble, self.vocabulary.level_counts
         names, used = self.used_features, ensemble.used_features
 
         def sum_impacts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,5 +124,6 @@ class TreeModel:
                     }
                 )
 
-        narrow = complete.select(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
-        return narrow.mapInArrow(sum_impacts, "feature string, rows long, total double, squares double")
+        inputs = [column.alias(f"input_{at}") for at, column in enumerate(self.vocabulary.compact_columns)]
+        sums = "feature string, rows long, total double, squares double"
+        return complete.select(*inputs).mapInArrow(sum_impacts, sums)

@@ -24,13 +24,29 @@ class Tree(NamedTuple):
     cover: np.ndarray
     outputs: np.ndarray
 
-    def leaves(self, features: np.ndarray, node: int = 0) -> np.ndarray:
-        """The leaf that each column of a (features, rows) matrix reaches from ``node``."""
-        if self.feature[node] == LEAF:
-            return np.int32(node)
-        left = self.leaves(features, self.left[node])
-        goes_right = features[self.feature[node]] > self.threshold[node]
-        return left + goes_right * (self.leaves(features, self.right[node]) - left)
+    @property
+    def depth(self) -> int:
+        """The number of splits on the longest path."""
+        depth, level = 0, np.array([0])
+        while (level := level[self.feature[level] != LEAF]).size:
+            depth, level = depth + 1, np.concatenate([self.left[level], self.right[level]])
+        return depth
+
+    def leaves(self, features: np.ndarray) -> np.ndarray:
+        """The leaf that each column of a (features, rows) matrix reaches.
+
+        Every split is answered for all rows. On narrow integers that is faster than following each row.
+        """
+        node_number = np.min_scalar_type(-len(self.feature)).type
+
+        def below(node: int) -> np.ndarray:
+            if self.feature[node] == LEAF:
+                return node_number(node)
+            goes_right = features[self.feature[node]] > self.threshold[node]
+            left = below(self.left[node])
+            return left + goes_right.view(np.int8) * (below(self.right[node]) - left)
+
+        return np.broadcast_to(below(0), features.shape[1])
 
     def mean_outputs(self) -> np.ndarray:
         """The outputs when nothing is known of a row: the leaves weighted by cover."""
@@ -60,10 +76,10 @@ class Ensemble(NamedTuple):
         return sorted(set(np.concatenate([tree.feature for tree in self.trees]).tolist()) - {LEAF})
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        """The (rows, outputs) predictions for a (features, rows) matrix."""
-        total = np.zeros((features.shape[1], self.width))
+        """The (outputs, rows) predictions for a (features, rows) matrix."""
+        total = np.zeros((self.width, features.shape[1]))
         for tree in self.trees:
-            total += tree.outputs.take(tree.leaves(features), axis=0)
+            total += tree.outputs.T.take(tree.leaves(features), axis=1, mode="wrap")
         return total / self.divisor
 
     def base_values(self) -> list[float]:

@@ -11,7 +11,7 @@ from frostline.functions.dates import month_text, utc_day
 from frostline.functions.numeric import any_of
 from frostline.functions.risk import is_high
 from frostline.operators.reports import HIGH_COUNT, TOTAL
-from frostline.operators.versions import keep_latest, latest_shipments
+from frostline.operators.versions import keep_latest, with_keys_of
 
 TREND_CHANGES = ("total_change", "high_change")
 
@@ -22,26 +22,29 @@ def net_counts(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> D
     return summed.where(any_of(F.col(name) != 0 for name in counts))
 
 
-def _signed_counts(sign: int, names: Sequence[str]) -> list[Column]:
+def _signed_counts(sign: int, names: Sequence[str], label: str = "spoilage_risk") -> list[Column]:
     """What one shipment adds to a total and to a High count, or takes from them."""
     total, high = names
-    return [F.lit(sign).alias(total), F.when(is_high(), sign).otherwise(0).alias(high)]
+    return [F.lit(sign).alias(total), F.when(is_high(label), sign).otherwise(0).alias(high)]
 
 
-def _earlier_versions(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    return known.join(incoming.select("shipment_id"), "shipment_id", "left_semi")
+def corrected_counts(
+    published: DataFrame, known: DataFrame, incoming: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The ``published`` totals and High counts of the ``known`` shipments, revised for ``incoming`` ones.
 
-
-def count_changes(known: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How ``incoming`` shipments change the total and the High count per key.
-
-    Both inputs hold one row per shipment. A version that is older than the known one changes nothing.
+    Both hold one row per shipment. A version that is not newer than the known one changes nothing.
     """
     counts = (TOTAL, HIGH_COUNT)
-    before = _earlier_versions(known, incoming)
-    after = latest_shipments(before.unionByName(incoming))
-    added = after.select(*keys, *_signed_counts(1, counts))
-    return net_counts(added.unionByName(before.select(*keys, *_signed_counts(-1, counts))), keys, counts)
+    old = known.select("shipment_id", F.struct(*keys, "spoilage_risk", "received_at").alias("old"))
+    is_newer = F.isnull("old") | (F.col("received_at") > F.col("old.received_at"))
+    entries = F.array(
+        F.struct(*keys, *_signed_counts(1, counts)),
+        F.struct(*(f"old.{key}" for key in keys), *_signed_counts(-1, counts, "old.spoilage_risk")),
+    )
+    newer = incoming.join(old, "shipment_id", "left").where(is_newer)
+    changes = newer.select(F.inline(F.slice(entries, 1, F.when(F.isnull("old"), 1).otherwise(2))))
+    return net_counts(published.select(*keys, *counts).unionByName(changes), keys, counts)
 
 
 def last_of_each_delivery(versions: DataFrame) -> DataFrame:
@@ -62,28 +65,33 @@ def delivered_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def _trend_entries(versions: DataFrame, sign: int) -> DataFrame:
-    """A version enters its month with its own delivery and leaves it with the shipment's next one."""
-    replaced_in = F.lead("as_of").over(Window.partitionBy("shipment_id").orderBy("received_at"))
+def trend_entries(known: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The signed entries that ``incoming`` delivered versions add to the trend's change log.
+
+    A version counts in its month from its own delivery until the shipment's next one. So an incoming version
+    is entered, and a known one has its exit moved if an incoming one now follows it. Deliveries may thus come
+    in any order or twice. A shipment has one version per month of arrival, which bounds each window.
+    """
+    history = Window.partitionBy("shipment_id").orderBy("received_at", "is_new")
+    versions = (
+        with_keys_of(known, incoming, ["shipment_id"])
+        .withColumn("is_new", F.lit(False))
+        .unionByName(incoming.withColumn("is_new", F.lit(True)))
+    )
+    old_exit = F.expr("lead(if(is_new, NULL, as_of)) IGNORE NULLS").over(history)
+    spans = versions.withColumns(
+        {
+            "entered": F.when(F.col("is_new"), F.col("as_of")).otherwise(old_exit),
+            "left": F.lead("as_of").over(history),
+        }
+    )
     entries = F.array(
-        F.struct("as_of", *_signed_counts(sign, TREND_CHANGES)),
-        F.struct(F.col("replaced_in").alias("as_of"), *_signed_counts(-sign, TREND_CHANGES)),
+        F.struct(F.col("entered").alias("as_of"), *_signed_counts(1, TREND_CHANGES)),
+        F.struct(F.col("left").alias("as_of"), *_signed_counts(-1, TREND_CHANGES)),
     )
-    spans = versions.withColumn("replaced_in", replaced_in)
     return spans.select("month", F.inline(entries)).where(F.isnotnull("as_of"))
 
 
-def trend_changes(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    """What ``incoming`` delivered versions add to the trend's change log, per delivery and month.
-
-    The history of the shipments they name is taken back and entered anew, so deliveries may come in any order
-    or twice. That history has one row per shipment and month of arrival, which bounds each window.
-    """
-    before = _earlier_versions(known, incoming)
-    entries = _trend_entries(before.unionByName(incoming), 1).unionByName(_trend_entries(before, -1))
-    return net_counts(entries, ["as_of", "month"], TREND_CHANGES)
-
-
 def trend_log(changes: DataFrame) -> DataFrame:
     """Net changes per delivery and month, with the figures that the month stood at after the delivery."""
     so_far = Window.partitionBy("month").orderBy("as_of")

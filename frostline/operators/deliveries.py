@@ -13,7 +13,7 @@ from frostline.functions.numeric import any_of
 from frostline.runtime import collect_bounded
 
 # A backlog is worked off this many deliveries at a time: fewer rewrites, but more to repeat after a stop.
-DELIVERIES_PER_STEP = 6
+DELIVERIES_PER_STEP = 12
 
 _MAX_DELIVERIES = 12 * 10_000
 

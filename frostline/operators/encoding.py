@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from frostline.schemas import CATEGORY_COLUMNS, RISK_CLASSES
 MAX_LEVELS = 10_000
 
 
-def level_counts(train: DataFrame) -> dict[tuple[str, str], int]:
+def rows_per_level(train: DataFrame) -> dict[tuple[str, str], int]:
     """The number of rows per category column and non-null level, from one scan."""
     values = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in CATEGORY_COLUMNS))
     counted = train.select(F.inline(values)).where(F.isnotnull("level")).groupBy("column", "level").count()
@@ -47,7 +48,7 @@ class Vocabulary:
     @classmethod
     def fit(cls, train: DataFrame) -> Vocabulary:
         """The vocabulary of the levels that occur in ``train``."""
-        return cls.of_levels(level_counts(train))
+        return cls.of_levels(rows_per_level(train))
 
     @classmethod
     def of_names(cls, names: Sequence[str]) -> Vocabulary:
@@ -65,27 +66,41 @@ class Vocabulary:
         indicators = [indicator_name(c, level) for c, levels in self.levels.items() for level in levels]
         return [*indicators, *self.numbers]
 
+    @property
+    def level_counts(self) -> list[int]:
+        """The number of indicators of each category column."""
+        return [len(levels) for levels in self.levels.values()]
+
+    @cached_property
     def level_codes(self) -> list[Column]:
         """Per category column, the position of a row's level from 0; -1 for a null or unseen one."""
         return [F.coalesce(encode_label(F.col(c), levels), F.lit(-1)) for c, levels in self.levels.items()]
 
+    @cached_property
     def number_columns(self) -> list[Column]:
         """The numeric features of a row with the scoring columns and, if it is a feature, its route score."""
         derived = derived_features()
-        return [derived.get(name, F.col(name)).cast("double") for name in self.numbers]
+        return [derived[name] if name in derived else F.col(name) for name in self.numbers]
+
+    @property
+    def compact_columns(self) -> list[Column]:
+        """All that a row's vector holds, in few columns: its level codes, then its numbers."""
+        return [*self.level_codes, *self.number_columns]
 
     def vector(self) -> Column:
         """A complete row's features as an array. A null or unseen level leaves its indicators all 0."""
 
-        def indicators(column: str) -> Column:
-            levels = F.lit(list(self.levels[column])).cast("array<string>")
-            return F.transform(levels, lambda level: level.eqNullSafe(F.col(column)).cast("double"))
+        def indicators(code: Column, count: int) -> Column:
+            # A window that slides over a constant array with a single 1 in its middle.
+            zeros = F.array_repeat(F.lit(0.0), count)
+            return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), count + 1 - code, count)
 
-        return F.concat(*map(indicators, self.levels), F.array(*self.number_columns()))
+        numbers = F.array(*self.number_columns).cast("array<double>")
+        return F.concat(*map(indicators, self.level_codes, self.level_counts), numbers)
 
     def unseen_levels(self) -> Column:
         """How many of a row's category columns are null or hold a level that the vocabulary lacks."""
-        return add_up((code < 0).cast("int") for code in self.level_codes())
+        return add_up((code < 0).cast("int") for code in self.level_codes)
 
 
 def route_scores(labelled: DataFrame) -> DataFrame:

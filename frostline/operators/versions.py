@@ -30,6 +30,11 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("r
     return keep_first(rows, keys, [F.desc(name) for name in order])
 
 
+def with_keys_of(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key comes in again. However often it does, it is shuffled once per task."""
+    return stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def latest_shipments(records: DataFrame) -> DataFrame:
     """Each shipment as it was last reported."""
     return keep_latest(records, ["shipment_id"])
@@ -41,8 +46,11 @@ def latest_trips(records: DataFrame) -> DataFrame:
 
 
 def usable_shipments(records: DataFrame) -> DataFrame:
-    """The shipments whose last report can be trained on."""
-    return latest_shipments(records).where(is_usable())
+    """The shipments whose last report can be trained on.
+
+    Records are judged before the shuffle, so that it carries only the columns that the caller goes on to use.
+    """
+    return latest_shipments(records.withColumn("is_usable", is_usable())).where("is_usable").drop("is_usable")
 
 
 def latest_with_first_arrival(versions: DataFrame) -> DataFrame:

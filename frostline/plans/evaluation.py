@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.dates import month_text
 from frostline.functions.risk import is_high
 from frostline.models.learners import TASKS
-from frostline.models.predictor import probability_columns
 from frostline.models.saved import (
     CLASSIFIERS,
     LIFE_BOOSTED,
@@ -17,54 +18,65 @@ from frostline.models.saved import (
     predicted_class,
     predicted_hours,
     predicted_probabilities,
+    probability_of_high,
 )
 from frostline.models.summary import SUMMARY_FILE, TrainingSummary
 from frostline.operators import evaluation
-from frostline.plans.inputs import saved_models, usable_shipments
-from frostline.runtime import materialize, output_folder
+from frostline.operators.versions import usable_shipments
+from frostline.plans.inputs import saved_models
+from frostline.runtime import materialize, output_folder, small_table
+from frostline.schemas import BOOLEAN, DOUBLE, TEXT, struct
 from frostline.sources import files
 from frostline.sources.tables import read_table
 
+Prediction = Callable[[str], Column]
+
 
-def _scored(spark: SparkSession, data_dir: str, *models: str) -> DataFrame:
-    """The usable shipments with the outputs of the named saved models."""
-    return saved_models(spark, data_dir, models).with_outputs(usable_shipments(spark, data_dir))
+def _predicted(spark: SparkSession, data_dir: str, predictions: Mapping[str, Prediction]) -> DataFrame:
+    """The usable shipments with the given prediction of each saved model, in a column of the model's name.
+
+    Records are scored before the latest ones are picked, so that shuffle carries predictions, not features.
+    """
+    records = saved_models(spark, data_dir, list(predictions)).with_outputs(read_table(spark, data_dir, "shipments"))
+    return usable_shipments(records.withColumns({model: read(model) for model, read in predictions.items()}))
+
+
+def _columns(models: Sequence[str]) -> dict[str, Column]:
+    return {model: F.col(model) for model in models}
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which classes each saved classifier takes for which."""
-    classes = {model: predicted_class(model) for model in CLASSIFIERS}
-    return evaluation.confusion_matrix(_scored(spark, data_dir, *CLASSIFIERS), classes)
+    classified = _predicted(spark, data_dir, dict.fromkeys(CLASSIFIERS, predicted_class))
+    return evaluation.confusion_matrix(classified, _columns(CLASSIFIERS))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each saved classifier's precision, recall and F1 per class, their means and its accuracy."""
-    classes = {model: predicted_class(model) for model in CLASSIFIERS}
-    return evaluation.classification_report(_scored(spark, data_dir, *CLASSIFIERS), classes)
+    classified = _predicted(spark, data_dir, dict.fromkeys(CLASSIFIERS, predicted_class))
+    return evaluation.classification_report(classified, _columns(CLASSIFIERS))
 
 
 def roc_auc_ovr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each saved classifier ranks the loads of a class above the rest."""
-    probabilities = {model: predicted_probabilities(model) for model in CLASSIFIERS}
-    return evaluation.roc_auc_ovr(_scored(spark, data_dir, *CLASSIFIERS), probabilities)
+    weighed = _predicted(spark, data_dir, dict.fromkeys(CLASSIFIERS, predicted_probabilities))
+    return evaluation.roc_auc_ovr(weighed, _columns(CLASSIFIERS))
 
 
 def approx_monthly_auc(
     spark: SparkSession, data_dir: str, tolerance: float = evaluation.AUC_TOLERANCE
 ) -> DataFrame:
     """Track per month, within ``tolerance``, how well the serving classifier ranks high-risk loads."""
-    outcomes = _scored(spark, data_dir, RISK_FOREST).select(
-        month_text("date").alias("month"),
-        probability_columns(predicted_probabilities(RISK_FOREST))["p_high"].alias("score"),
-        is_high().alias("is_positive"),
+    outcomes = _predicted(spark, data_dir, {RISK_FOREST: probability_of_high}).select(
+        month_text("date").alias("month"), F.col(RISK_FOREST).alias("score"), is_high().alias("is_positive")
     )
     return evaluation.bounded_auc(outcomes, ["month"], tolerance)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each saved regressor's hours are from the inspected ones."""
-    hours = {model: predicted_hours(model) for model in REGRESSORS}
-    return evaluation.regression_metrics(_scored(spark, data_dir, *REGRESSORS), hours)
+    estimated = _predicted(spark, data_dir, dict.fromkeys(REGRESSORS, predicted_hours))
+    return evaluation.regression_metrics(estimated, _columns(REGRESSORS))
 
 
 def select_best_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,33 +84,30 @@ def select_best_models(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes the winners and all their metrics to ``training_summary.json``.
     """
-    models = (*CLASSIFIERS, *REGRESSORS)
+    models = dict.fromkeys(CLASSIFIERS, predicted_probabilities) | dict.fromkeys(REGRESSORS, predicted_hours)
     truth = (evaluation.ACTUAL_RISK, evaluation.ACTUAL_HOURS)
-    summary = TrainingSummary.measure(
-        materialize(_scored(spark, data_dir, *models).select(*truth, *models)),
-        probabilities={model: predicted_probabilities(model) for model in CLASSIFIERS},
-        hours={model: predicted_hours(model) for model in REGRESSORS},
-    )
+    predicted = materialize(_predicted(spark, data_dir, models).select(*truth, *models))
+    summary = TrainingSummary.measure(predicted, _columns(CLASSIFIERS), _columns(REGRESSORS))
     files.write_json(spark, f"{output_folder(spark, output_dir)}/{SUMMARY_FILE}", summary.as_document())
     ranking = [
         (model, task, score, model == summary.best(task))
         for task in TASKS
         for model, score in summary.scores(task).items()
     ]
-    return spark.createDataFrame(ranking, "model string, task string, score double, is_best boolean")
+    return small_table(spark, ranking, struct(model=TEXT, task=TEXT, score=DOUBLE, is_best=BOOLEAN))
 
 
 def model_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the serving models' errors down by product and month, to show where they cannot be trusted."""
     return evaluation.segment_quality(
-        _scored(spark, data_dir, RISK_FOREST, LIFE_BOOSTED),
+        _predicted(spark, data_dir, {RISK_FOREST: predicted_class, LIFE_BOOSTED: predicted_hours}),
         by=["product_category", month_text("date").alias("month")],
-        risk=predicted_class(RISK_FOREST),
-        hours=predicted_hours(LIFE_BOOSTED),
+        risk=F.col(RISK_FOREST),
+        hours=F.col(LIFE_BOOSTED),
     )
 
 
 def formula_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per product that the serving regressor earns its keep against the formula and a plain mean."""
-    scored, products = _scored(spark, data_dir, LIFE_BOOSTED), read_table(spark, data_dir, "products")
-    return evaluation.baseline_errors(scored, products, predicted_hours(LIFE_BOOSTED))
+    estimated = _predicted(spark, data_dir, {LIFE_BOOSTED: predicted_hours})
+    return evaluation.baseline_errors(estimated, read_table(spark, data_dir, "products"), F.col(LIFE_BOOSTED))

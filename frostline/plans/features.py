@@ -12,8 +12,8 @@ from frostline.models.training_set import TRAINING_COLUMNS, Encoder
 from frostline.operators import encoding, sampling
 from frostline.operators.encoding import RouteRisk, Vocabulary
 from frostline.plans.inputs import current_shipments, usable_shipments
-from frostline.runtime import materialize, output_folder
-from frostline.schemas import CATEGORY_COLUMNS, ROUTE
+from frostline.runtime import materialize, output_folder, small_table
+from frostline.schemas import CATEGORY_COLUMNS, INT, LONG, ROUTE, TEXT, struct
 from frostline.sources import files
 from frostline.sources.tables import read_table, write_table
 
@@ -92,12 +92,12 @@ def feature_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes the names in that order to ``feature_columns.json``.
     """
-    counts = encoding.level_counts(usable_shipments(spark, data_dir))
+    counts = encoding.rows_per_level(usable_shipments(spark, data_dir))
     names = Vocabulary.of_levels(counts).names
     files.write_json(spark, f"{output_folder(spark, output_dir)}/{FEATURE_ORDER}", names)
     shipments = {encoding.indicator_name(*level): rows for level, rows in counts.items()}
     features = [(position, name, shipments.get(name)) for position, name in enumerate(names)]
-    return spark.createDataFrame(features, "position int, feature string, shipments bigint")
+    return small_table(spark, features, struct(position=INT, feature=TEXT, shipments=LONG))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from frostline.functions.features import is_complete
 from frostline.operators import assessment, corrections, versions
 from frostline.operators.deliveries import DELIVERIES_PER_STEP, pending_deliveries
 from frostline.plans import inputs
-from frostline.runtime import materialize, output_folder, run_concurrently
+from frostline.runtime import materialize, materialized, output_folder, run_concurrently
 from frostline.schemas import BOOLEAN, DOUBLE, LONG, TABLES, TEXT, TIMESTAMP, struct
 from frostline.sources.store import StoredTable, TableStore
 from frostline.sources.tables import read_table
@@ -35,6 +35,7 @@ DELIVERED_VERSIONS = StoredTable(
     keys=["shipment_id", "as_of"],
     resolve=corrections.last_of_each_delivery,
     partition=lambda: F.col("as_of"),
+    rows_move=False,
 )
 MONTHLY_TREND = StoredTable("monthly_trend", struct(month=TEXT, total_shipments=LONG, high_risk_count=LONG))
 TREND_LOG = StoredTable(
@@ -103,18 +104,20 @@ def refresh_monthly_trend(
     store = TableStore(spark, output_folder(spark, output_dir))
     records = read_table(spark, data_dir, "shipments")
     for sizes, delivered in pending_deliveries(records, "received_at", store.applied, per_step):
-        incoming = corrections.delivered_versions(delivered)
-        changes = corrections.trend_changes(store.read(DELIVERED_VERSIONS), incoming)
-        log = materialize(corrections.trend_log(changes.unionByName(store.read(TREND_LOG), True)))
-        writes = [
-            partial(store.merge, DELIVERED_VERSIONS, incoming),
-            partial(store.replace, TREND_LOG, log),
-            partial(store.replace, MONTHLY_TREND, corrections.current_trend(log)),
-        ]
-        store.commit(run_concurrently(spark, writes), applied=sizes)
+        with materialized(corrections.delivered_versions(delivered)) as incoming:
+            writes = [partial(store.merge, DELIVERED_VERSIONS, incoming), partial(_revise_trend, store, incoming)]
+            merged, revised = run_concurrently(spark, writes)
+        store.commit([merged, *revised], applied=sizes)
     return store.read(TREND_LOG)
 
 
+def _revise_trend(store: TableStore, incoming: DataFrame) -> list[TableVersion]:
+    entries = corrections.trend_entries(store.read(DELIVERED_VERSIONS), incoming)
+    logged = store.read(TREND_LOG).select(*entries.columns)
+    log = store.replace(TREND_LOG, corrections.trend_log(logged.unionByName(entries)))
+    return [log, store.replace(MONTHLY_TREND, corrections.current_trend(store.read(TREND_LOG, log)))]
+
+
 def upsert_latest_predictions(
     spark: SparkSession,
     data_dir: str,

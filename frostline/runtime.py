@@ -7,12 +7,16 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from frostline.errors import FrostlineError, TooLargeError
 from frostline.sources import files
@@ -62,17 +66,40 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
+def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
+    spark = rows.sparkSession
+    scratch = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(scratch)
+    return scratch, spark.read.schema(rows.schema).parquet(scratch)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     Unlike a cache, the copy survives the loss of executors, and later scans can prune its columns. Its folder
     is new and is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(path)
-    files.remove_on_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scratch, stored = _write_scratch(rows)
+    system, located = files.locate(rows.sparkSession, scratch)
+    system.deleteOnExit(located)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed after the block, so loops and streams pile nothing up."""
+    scratch, stored = _write_scratch(rows)
+    try:
+        yield stored
+    finally:
+        system, located = files.locate(rows.sparkSession, scratch)
+        system.delete(located, True)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: StructType) -> DataFrame:
+    """A few rows, given by position or by name, as a DataFrame whose size the optimizer knows."""
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:

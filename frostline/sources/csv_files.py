@@ -26,8 +26,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``. Sorted rows stay sorted across the part files, taken by name."""
-    options = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
-    rows.write.mode("overwrite").options(**options).csv(path)
+    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, emptyValue="", lineSep="\n", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for ``path``."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
@@ -17,13 +17,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     if not system.exists(located):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(located))
@@ -31,20 +31,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def describe(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """The files and bytes under a path and when it was last changed, which tell whether it is as it was."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     content = system.getContentSummary(located)
     return content.getFileCount(), content.getLength(), system.getFileStatus(located).getModificationTime()
 
 
-def remove_on_exit(spark: SparkSession, scratch: str) -> None:
-    """Have a scratch folder that this run has just created removed when the application ends."""
-    system, located = _locate(spark, scratch)
-    system.deleteOnExit(located)
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of one JSON document."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.open(located)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -54,7 +48,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document, replacing an earlier one."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.create(located, True)
     try:
         stream.write((json.dumps(content, indent=2, ensure_ascii=False) + "\n").encode())
@@ -66,6 +60,6 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON document that appears whole or not at all. The name must be new."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, content)
-    system, located = _locate(spark, path)
-    if system.exists(located) or not system.rename(_locate(spark, draft)[1], located):
+    system, located = locate(spark, path)
+    if system.exists(located) or not system.rename(locate(spark, draft)[1], located):
         raise FileExistsError(f"{path} was written by another run in the meantime")

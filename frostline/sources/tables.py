@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.errors import MissingInputError
+from frostline.runtime import small_table
 from frostline.schemas import SHIPMENT, TABLES
 from frostline.sources import files
 from frostline.sources.csv_files import read_csv
@@ -46,7 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return read_inbox_folder(spark, f"{data_dir}/inbox")
     if name in STANDARD_MASTERS:
         log.warning("%s has no %s table, so the standard one is used", data_dir, name)
-        return spark.createDataFrame(STANDARD_MASTERS[name], TABLES[name])
+        return small_table(spark, STANDARD_MASTERS[name], TABLES[name])
     raise MissingInputError(f"{data_dir} has no table {name}")
 
 

@@ -6,6 +6,7 @@ remember lies in their stored tables, not in Spark's state store.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from frostline.operators.assessment import assess
 from frostline.operators.reports import HIGH_COUNT, TOTAL, with_high_risk_pct
 from frostline.plans.incremental import ASSESSMENTS
 from frostline.plans.inputs import trip_context
-from frostline.runtime import materialize, output_folder, run_concurrently
+from frostline.runtime import materialized, output_folder, run_concurrently
 from frostline.schemas import DATE, DOUBLE, LONG, ROUTE, SHIPMENT, TEXT, TIMESTAMP, struct
 from frostline.sources import inbox
 from frostline.sources.store import StoredTable, TableStore, TableVersion
@@ -36,6 +37,7 @@ WEATHER_CACHE = StoredTable(
     keys=weather.WEATHER_KEY,
     resolve=weather.earliest_readings,
     partition=lambda: month_text("date"),
+    rows_move=False,
 )
 
 COUNTED_SHIPMENTS = StoredTable(
@@ -63,6 +65,7 @@ REJECTED_FILES = StoredTable(
     keys=["file_id"],
     resolve=lambda rows: rows.distinct(),
     partition=lambda: month_text(utc_day("received_at")),
+    rows_move=False,
 )
 QUARANTINE = StoredTable(
     "quarantine",
@@ -70,6 +73,7 @@ QUARANTINE = StoredTable(
     keys=["file_id", "record_no"],
     resolve=lambda rows: rows.distinct(),
     partition=lambda: month_text(utc_day("received_at")),
+    rows_move=False,
 )
 
 
@@ -78,14 +82,18 @@ def stream_assess_trips(
 ) -> DataFrame:
     """Assess trips as they come in, and keep each one's latest version in the ``assessments`` table.
 
-    Every micro-batch reads the masters and the weather afresh, so a long-running stream sees their updates.
+    The weather responses are parsed once, when the stream starts, and each micro-batch joins the readings of
+    its own days only. ``backfill_late_weather`` brings the same table up to date with later responses.
     """
+    context, folder = trip_context(spark, data_dir), output_folder(spark, output_dir)
+    with materialized(context.readings) as readings:
 
-    def merge(store: TableStore, trips: DataFrame) -> list[TableVersion]:
-        assessed = assess(versions.latest_trips(trips), trip_context(trips.sparkSession, data_dir))
-        return [store.merge(ASSESSMENTS, materialize(assessed))]
+        def merge(store: TableStore, trips: DataFrame) -> list[TableVersion]:
+            own_context = replace(context, readings=weather.on_days_of(readings, trips))
+            with materialized(assess(versions.latest_trips(trips), own_context)) as assessed:
+                return [store.merge(ASSESSMENTS, assessed)]
 
-    store = merge_stream(pace.read(spark, data_dir, "trips"), output_folder(spark, output_dir), merge, pace)
+        store = merge_stream(pace.read(spark, data_dir, "trips"), folder, merge, pace)
     return store.read(ASSESSMENTS).drop("weather_source")
 
 
@@ -95,7 +103,8 @@ def stream_weather_cache(
     """Keep the first valid response for each cell and day in the ``weather_cache`` table."""
 
     def merge(store: TableStore, valid: DataFrame) -> list[TableVersion]:
-        return [store.merge(WEATHER_CACHE, materialize(valid))]
+        with materialized(valid) as parsed_once:
+            return [store.merge(WEATHER_CACHE, parsed_once)]
 
     responses = weather.valid_responses(pace.read(spark, data_dir, "weather_responses"))
     store = merge_stream(responses.select(*WEATHER_CACHE.schema.names), output_folder(spark, output_dir), merge, pace)
@@ -112,12 +121,14 @@ def stream_route_risk(
     """
 
     def merge(store: TableStore, records: DataFrame) -> list[TableVersion]:
-        incoming = materialize(versions.latest_shipments(records))
-        changes = corrections.count_changes(store.read(COUNTED_SHIPMENTS), incoming, ROUTE)
-        both = store.read(ROUTE_REPORT).select(*changes.columns).unionByName(changes)
-        report = with_high_risk_pct(corrections.net_counts(both, ROUTE, [TOTAL, HIGH_COUNT]))
-        writes = [partial(store.merge, COUNTED_SHIPMENTS, incoming), partial(store.replace, ROUTE_REPORT, report)]
-        return run_concurrently(records.sparkSession, writes)
+        with materialized(versions.latest_shipments(records)) as incoming:
+            known, published = store.read(COUNTED_SHIPMENTS), store.read(ROUTE_REPORT)
+            report = with_high_risk_pct(corrections.corrected_counts(published, known, incoming, ROUTE))
+            writes = [
+                partial(store.merge, COUNTED_SHIPMENTS, incoming),
+                partial(store.replace, ROUTE_REPORT, report),
+            ]
+            return run_concurrently(records.sparkSession, writes)
 
     records = pace.read(spark, data_dir, "shipments").select(*COUNTED_SHIPMENTS.schema.names)
     return merge_stream(records, output_folder(spark, output_dir), merge, pace).read(ROUTE_REPORT)
@@ -133,14 +144,14 @@ def stream_load_shipment_files(
     """
 
     def merge(store: TableStore, dropped: DataFrame) -> list[TableVersion]:
-        parsed = inbox.require_ids(inbox.parse_records(dropped, "history")).drop("bad_fields", "extras")
-        records = materialize(inbox.drop_sound_text(parsed))
-        writes = [
-            partial(store.merge, FILED_SHIPMENTS, inbox.sound_records(records)),
-            partial(store.merge, QUARANTINE, inbox.quarantined_records(records)),
-            partial(store.merge, REJECTED_FILES, inbox.rejected_files(dropped, "history")),
-        ]
-        return run_concurrently(dropped.sparkSession, writes)
+        parsed = inbox.parse_records(dropped, "history", require_id=True).drop("bad_fields", "extras")
+        with materialized(parsed) as records:
+            writes = [
+                partial(store.merge, FILED_SHIPMENTS, inbox.sound_records(records)),
+                partial(store.merge, QUARANTINE, inbox.quarantined_records(records)),
+                partial(store.merge, REJECTED_FILES, inbox.rejected_files(dropped, "history")),
+            ]
+            return run_concurrently(dropped.sparkSession, writes)
 
     history = pace.read(spark, data_dir, "inbox_files").where("kind = 'history'")
     store = merge_stream(history, output_folder(spark, output_dir), merge, pace)

@@ -12,7 +12,7 @@ from frostline.functions.risk import is_high
 from frostline.operators.reports import TOTAL, risk_counts, with_high_risk_pct
 from frostline.operators.versions import keep_latest
 from frostline.plans.inputs import serving_models
-from frostline.runtime import materialize, output_folder
+from frostline.runtime import materialized, output_folder
 from frostline.schemas import DATE, DOUBLE, LONG, PREDICTED_HOURS, TEXT, struct
 from frostline.sources.store import StoredTable, TableStore, TableVersion
 from frostline.streaming.runner import Pace, merge_stream
@@ -26,6 +26,7 @@ DAILY_KPIS = StoredTable(
     keys=_DAY_AND_PRODUCT,
     resolve=lambda rows: keep_latest(rows, _DAY_AND_PRODUCT, [TOTAL]),
     partition=lambda: month_text("day"),
+    rows_move=False,
 )
 
 
@@ -64,7 +65,8 @@ def stream_daily_kpis(
     """
 
     def merge(store: TableStore, updated: DataFrame) -> list[TableVersion]:
-        return [store.merge(DAILY_KPIS, materialize(updated))]
+        with materialized(updated) as counted_once:
+            return [store.merge(DAILY_KPIS, counted_once)]
 
     scored = _scored_stream(spark, data_dir, model_dir, pace).withColumn("day", utc_day("uploaded_at"))
     figures = with_high_risk_pct(scored.groupBy(*_DAY_AND_PRODUCT).agg(*risk_counts()))

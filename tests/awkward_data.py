@@ -14,7 +14,7 @@ from frostline.sources.standard_masters import CLIMATE_NORMALS
 from tests.support import deliver, utc
 
 # The last two sort one way by code point and the other way in UTF-16.
-PLACES = ["A", "A_B", "B_C", "C", "a", " A", "", 'Port "X", North', "two\nlines", "\U0001f9ca", "～"]
+PLACES = ["A", "A_B", "B_C", "C", "a", " A", "", 'Port "X", North', "two\nlines", "\U0001f9ca", "\N{FULLWIDTH TILDE}"]
 PRODUCTS = [
     ("Milk", 48.0, 2.0, 8.0, 0.9),
     ("Pâté, `fine`.", 100.0, -2.0, 4.0, 0.0),
@@ -23,7 +23,7 @@ PRODUCTS = [
 VEHICLES = [("Reefer", 1.0), ("Van", 0.5), ("Cart", 0.2), ("Barrow's", 0.2)]
 PACKAGING = [("Foam", 1.0), ("Card", 0.5), ("None", 0.2)]
 NAMES = {
-    "product_category": [row[0] for row in PRODUCTS] * 4 + ["milk", "Milk ", "", "Pâté", "～"],
+    "product_category": [row[0] for row in PRODUCTS] * 4 + ["milk", "Milk ", "", "Pâté", "\N{FULLWIDTH TILDE}"],
     "vehicle_type": [row[0] for row in VEHICLES] * 4 + ["van", "back\\slash"],
     "packaging_quality": [row[0] for row in PACKAGING] * 4 + ["", "null"],
 }
@@ -149,7 +149,7 @@ class _Maker(random.Random):
         damage = [lambda line: line + ",x", lambda line: line + '"', lambda line: line[:30], lambda line: " "]
         lines = [self.choice(damage)(line) if self.random() < garbled else line for line in lines]
         text = "".join(line + self.choice(["\n", "\r\n", "\n\r\n"]) for line in lines)
-        return self.choice([text] * 12 + ["﻿" + text, text.rstrip(), "\n" + text, "", "﻿\r\n", None])
+        return self.choice([text] * 12 + ["\N{BOM}" + text, text.rstrip(), "\n" + text, "", "\N{BOM}\r\n", None])
 
     def tree(self, width: int, depth: int) -> list[dict]:
         nodes = []
