@@ -44,6 +44,15 @@ def shapley_values(ensemble: Ensemble, features: np.ndarray) -> np.ndarray:
     return values / ensemble.divisor
 
 
+def shapley_values_of(ensemble: Ensemble, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """The (features, rows) Shapley values for the one output that ``outputs`` names for each row."""
+    values = np.zeros(features.shape)
+    for output in np.unique(outputs):
+        rows = outputs == output
+        values[:, rows] = shapley_values(ensemble.only_output(output), features.compress(rows, axis=1))[:, 0]
+    return values
+
+
 def _leaf_games(tree: Tree, features: np.ndarray, no_strays: np.ndarray) -> Iterator[tuple]:
     """Per leaf: its outputs, the share of cover that passes each feature on its path, and the rows' strays.
 

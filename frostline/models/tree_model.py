@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from frostline import models
 from frostline.functions.features import is_complete
-from frostline.models.shapley import shapley_values
+from frostline.models.shapley import shapley_values, shapley_values_of
 from frostline.models.trees import Ensemble
 from frostline.operators.encoding import Vocabulary
 
@@ -39,10 +39,14 @@ def _feature_matrix(level_counts: Sequence[int], inputs: Sequence[pa.Array]) ->
     return np.vstack([*indicators, *columns[len(level_counts) :]], dtype=np.float64)
 
 
+def _in_equal_lists(values: pa.Array | np.ndarray, rows: int, absent: pa.Array | None = None) -> pa.Array:
+    offsets = np.arange(rows + 1, dtype=np.int32) * (len(values) // max(rows, 1))
+    return pa.ListArray.from_arrays(offsets, values, mask=absent)
+
+
 def _as_lists(values: np.ndarray, absent: pa.Array | None = None) -> pa.Array:
     """One Arrow list per column of a matrix, null where ``absent``."""
-    width, rows = values.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.T.ravel(), mask=absent)
+    return _in_equal_lists(values.T.ravel(), values.shape[1], absent)
 
 
 def ensemble_outputs(ensembles: Mapping[str, Ensemble], vocabulary: Vocabulary) -> Column:
@@ -92,16 +96,27 @@ class TreeModel:
 
         @F.arrow_udf("array<double>")
         def tree_impacts_on_output(*columns: pa.Array) -> pa.Array:
-            outputs, matrix = columns[0].to_numpy(), _feature_matrix(level_counts, columns[1:])
-            impacts = np.zeros((len(wanted), len(outputs)))
-            for code in np.unique(outputs):
-                rows = outputs == code
-                values = shapley_values(ensemble.only_output(code), matrix.compress(rows, axis=1))
-                impacts[:, rows] = values[wanted, 0]
-            return _as_lists(impacts)
+            matrix = _feature_matrix(level_counts, columns[1:])
+            return _as_lists(shapley_values_of(ensemble, matrix, columns[0].to_numpy())[wanted])
 
         return tree_impacts_on_output.asNondeterministic()(output, *self.vocabulary.compact_columns)
 
+    def largest_impacts_on(self, output: Column, count: int, compared_places: int) -> Column:
+        """The ``feature`` and ``impact`` of the used features that move the named output most, ties by name."""
+        names = sorted(self.used_features)
+        ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(names)
+
+        @F.arrow_udf("array<struct<feature: string, impact: double>>")
+        def largest_tree_impacts(*columns: pa.Array) -> pa.Array:
+            matrix = _feature_matrix(level_counts, columns[1:])
+            impacts = shapley_values_of(ensemble, matrix, columns[0].to_numpy())[wanted].T
+            largest = np.argsort(-np.abs(impacts).round(compared_places), kind="stable")[:, :count]
+            features = pa.array(names, pa.string()).take(largest.ravel())
+            fields = [features, np.take_along_axis(impacts, largest, axis=1).ravel()]
+            return _in_equal_lists(pa.StructArray.from_arrays(fields, ["feature", "impact"]), len(impacts))
+
+        return largest_tree_impacts.asNondeterministic()(output, *self.vocabulary.compact_columns)
+
     def impact_sums(self, complete: DataFrame) -> DataFrame:
         """Per Arrow batch and used feature, the ``rows`` and the sums of their impact size and its square.
 
