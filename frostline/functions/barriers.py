@@ -1,0 +1,11 @@
+"""Keeping the optimizer from repeating costly expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(costly: Column) -> Column:
+    """``costly`` as a generated column. A plain one would be copied into every later filter that names it."""
+    return F.explode(F.array(costly))

@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.barriers import evaluated_once
 from frostline.functions.numeric import add_up
 from frostline.functions.risk import by_class, encode_label
 from frostline.operators.encoding import class_weights
@@ -94,7 +95,7 @@ class FittedModel:
             else:
                 columns = {part.probabilityCol: output, part.predictionCol: "", part.rawPredictionCol: ""}
             rows = part.transform(rows, {part.featuresCol: features, **columns})
-        return rows.withColumn(name, self._combine(outputs)).drop(*outputs)
+        return rows.withColumn(name, evaluated_once(self._combine(outputs))).drop(*outputs)
 
     def _combine(self, outputs: Sequence[str]) -> Column:
         if self.task == REGRESSION:

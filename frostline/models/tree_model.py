@@ -117,23 +117,22 @@ class TreeModel:
 
         return largest_tree_impacts.asNondeterministic()(output, *self.vocabulary.compact_columns)
 
-    def impact_sums(self, complete: DataFrame) -> DataFrame:
-        """Per Arrow batch and used feature, the ``rows`` and the sums of their impact size and its square.
+    def impact_sums(self, complete: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Per Arrow batch and feature, the ``rows`` and the sums of their impact size and its square.
 
         A row's impact size is its absolute Shapley value averaged over the outputs. Summing inside the task
         keeps rows x features x classes values from ever being sent back or shuffled.
         """
-        ensemble, level_counts = self.ensemble, self.vocabulary.level_counts
-        names, used = self.used_features, ensemble.used_features
+        ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(features)
 
         def sum_impacts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 values = shapley_values(ensemble, _feature_matrix(level_counts, batch.columns))
-                sizes = np.abs(values[used]).mean(axis=1)
+                sizes = np.abs(values[wanted]).mean(axis=1)
                 yield pa.record_batch(
                     {
-                        "feature": pa.array(names, pa.string()),
-                        "rows": np.full(len(names), batch.num_rows),
+                        "feature": pa.array(features, pa.string()),
+                        "rows": np.full(len(features), batch.num_rows),
                         "total": sizes.sum(axis=1),
                         "squares": np.square(sizes).sum(axis=1),
                     }

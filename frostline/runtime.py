@@ -77,8 +77,8 @@ def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
-    Unlike a cache, the copy survives the loss of executors, and later scans can prune its columns. Its folder
-    is new and is removed when the application ends.
+    Unlike a cache, the copy survives the loss of executors. Later scans can prune its columns, and joins know
+    its size. Its folder is new and is removed when the application ends.
     """
     scratch, stored = _write_scratch(rows)
     system, located = files.locate(rows.sparkSession, scratch)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostline.functions.dates import month_text, utc_day
 from frostline.operators import corrections, versions, weather
 from frostline.operators.assessment import assess
-from frostline.operators.reports import HIGH_COUNT, TOTAL, with_high_risk_pct
+from frostline.operators.reports import with_high_risk_pct
 from frostline.plans.incremental import ASSESSMENTS
 from frostline.plans.inputs import trip_context
 from frostline.runtime import materialized, output_folder, run_concurrently

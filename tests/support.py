@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from frostline.schemas import TABLES
+from frostline.sources.store import TableStore
 
 SOUND_SHIPMENT = {
     "date": date(2025, 3, 10),
@@ -81,7 +84,9 @@ def deliver(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     for table, rows in tables.items():
         folder = data_dir / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(as_arrow(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(as_arrow(table, rows), folder / ".draft")
+        (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
 
@@ -90,6 +95,23 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def copy_tables(source_dir: str, data_dir: Path, *tables: str) -> str:
+    """Give a data folder the named tables of another, and return it."""
+    return deliver(data_dir, **{table: table_rows(source_dir, table) for table in tables})
+
+
+def stop_at_commit(commit_no: int) -> AbstractContextManager:
+    """Within the block, a job is interrupted when it has written its rows for that commit."""
+    commit = TableStore.commit
+
+    def commit_or_stop(store: TableStore, *arguments, **options) -> None:
+        if store.commit_no + 1 == commit_no:
+            raise InterruptedError("stopped by the test")
+        commit(store, *arguments, **options)
+
+    return mock.patch.object(TableStore, "commit", commit_or_stop)
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of an exported CSV folder in file order, read without Spark."""
     rows = []
