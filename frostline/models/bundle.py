@@ -1,15 +1,16 @@
 """The model bundle: everything that scoring needs from a training run, in one folder.
 
-    bundle.json             class order, model families and route score defaults; written last
+    bundle.json             the class order and the model families; written last
     feature_columns.json    the feature order
     route_scores/           the score of each route, as Parquet
+    route_defaults.json     the scores for routes without one
     classifier/, regressor/ the MLlib models
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,16 @@ from pyspark.sql import functions as F
 
 from frostline.errors import MissingModelError
 from frostline.functions.features import is_complete
+from frostline.models.encoder import ENCODER_PIECES, Encoder
 from frostline.models.learners import CLASSIFICATION, REGRESSION, FittedModel
 from frostline.models.persistence import classifier_trees, load_model, part_paths, save_model
 from frostline.models.predictor import Predictor
-from frostline.models.training_set import Encoder
 from frostline.models.tree_model import TreeModel
-from frostline.operators.encoding import RouteRisk, Vocabulary
 from frostline.runtime import run_concurrently
 from frostline.schemas import RISK_CLASSES
 from frostline.sources import files
 
-MANIFEST, FEATURE_ORDER, ROUTE_SCORES = "bundle.json", "feature_columns.json", "route_scores"
+MANIFEST = "bundle.json"
 MODEL_FOLDERS = {CLASSIFICATION: "classifier", REGRESSION: "regressor"}
 
 
@@ -46,29 +46,23 @@ class Bundle(Predictor):
 
         The manifest is blanked first, so a save that stops halfway can never be loaded as a mix of two runs.
         """
-        routes = encoder.route_risk
-        spark = routes.scores.sparkSession
+        spark = encoder.route_risk.scores.sparkSession
         files.write_json(spark, f"{path}/{MANIFEST}", {})
-        files.write_json(spark, f"{path}/{FEATURE_ORDER}", encoder.vocabulary.names)
         writes = [
-            lambda: save_model(classifier, f"{path}/{MODEL_FOLDERS[CLASSIFICATION]}"),
-            lambda: save_model(regressor, f"{path}/{MODEL_FOLDERS[REGRESSION]}"),
-            lambda: routes.scores.write.mode("overwrite").parquet(f"{path}/{ROUTE_SCORES}"),
+            lambda: save_model(spark, classifier, f"{path}/{MODEL_FOLDERS[CLASSIFICATION]}"),
+            lambda: save_model(spark, regressor, f"{path}/{MODEL_FOLDERS[REGRESSION]}"),
+            lambda: encoder.save(path),
         ]
         run_concurrently(spark, writes)
-        manifest = {
-            "classes": list(RISK_CLASSES),
-            "families": {model.task: model.family for model in (classifier, regressor)},
-            "route_defaults": {"mean_of_rows": routes.mean_of_rows, "mean_of_routes": routes.mean_of_routes},
-        }
-        files.write_json(spark, f"{path}/{MANIFEST}", manifest)
+        families = {model.task: model.family for model in (classifier, regressor)}
+        files.write_json(spark, f"{path}/{MANIFEST}", {"classes": list(RISK_CLASSES), "families": families})
         return cls(path, classifier, regressor, encoder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Bundle:
         """Read a bundle, or say which of its pieces are missing."""
-        _require(spark, path, [MANIFEST, FEATURE_ORDER, ROUTE_SCORES])
-        manifest = files.read_json(spark, f"{path}/{MANIFEST}")
+        _require(spark, path, [MANIFEST, *ENCODER_PIECES])
+        manifest = files.read_marker(spark, f"{path}/{MANIFEST}")
         if not manifest:
             raise MissingModelError(f"the bundle at {path} was not saved to the end; train the models again")
         if tuple(manifest["classes"]) != RISK_CLASSES:
@@ -77,10 +71,8 @@ class Bundle(Predictor):
         parts = [part for model in models for part in part_paths(*model)]
         _require(spark, path, [f"{part}/{piece}" for part in parts for piece in ("metadata", "data")])
 
-        vocabulary = Vocabulary.of_names(files.read_json(spark, f"{path}/{FEATURE_ORDER}"))
-        routes = RouteRisk(spark.read.parquet(f"{path}/{ROUTE_SCORES}"), **manifest["route_defaults"])
-        classifier, regressor = (load_model(f"{path}/{folder}", *kind) for folder, *kind in models)
-        return cls(path, classifier, regressor, Encoder(vocabulary, routes))
+        reads = [partial(load_model, spark, f"{path}/{folder}", *kind) for folder, *kind in models]
+        return cls(path, *run_concurrently(spark, reads), Encoder.load(spark, path))
 
     @cached_property
     def explainer(self) -> TreeModel:

@@ -40,7 +40,7 @@ class ForestSettings:
     """The size of a random forest. A ``max_depth`` of None is unlimited."""
 
     family: ClassVar[str] = FOREST
-    trees: int = 30
+    trees: int = 20
     max_depth: int | None = 8
     min_leaf_rows: int = 2
 
@@ -55,9 +55,9 @@ class BoostingSettings:
     """The length and pace of boosting. Each tree sees the share ``subsample`` of the rows."""
 
     family: ClassVar[str] = BOOSTED
-    trees: int = 12
+    trees: int = 10
     max_depth: int = 5
-    learning_rate: float = 0.3
+    learning_rate: float = 0.5
     subsample: float = 1.0
 
     def as_params(self) -> dict:

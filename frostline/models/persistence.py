@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -11,6 +13,7 @@ from frostline.errors import TooLargeError
 from frostline.models.learners import BOOSTED, CLASSIFICATION, FOREST, REGRESSION, FittedModel
 from frostline.models.tree_model import MAX_NODES
 from frostline.models.trees import LEAF, Ensemble, Tree
+from frostline.runtime import run_concurrently
 from frostline.schemas import RISK_CLASSES
 
 _MODEL_TYPES = {
@@ -27,16 +30,16 @@ def part_paths(path: str, task: str, family: str) -> list[str]:
     return [f"{path}/{name.lower()}" for name in RISK_CLASSES] if per_class else [f"{path}/{family}"]
 
 
-def save_model(model: FittedModel, path: str) -> None:
+def save_model(spark: SparkSession, model: FittedModel, path: str) -> None:
     """Save an ensemble in MLlib's own format."""
-    for part, folder in zip(model.parts, part_paths(path, model.task, model.family)):
-        part.write().overwrite().save(folder)
+    places = zip(model.parts, part_paths(path, model.task, model.family))
+    run_concurrently(spark, [partial(part.write().overwrite().save, folder) for part, folder in places])
 
 
-def load_model(path: str, task: str, family: str) -> FittedModel:
+def load_model(spark: SparkSession, path: str, task: str, family: str) -> FittedModel:
     """Load an ensemble that ``save_model`` wrote."""
-    parts = [_MODEL_TYPES[task, family].load(folder) for folder in part_paths(path, task, family)]
-    return FittedModel(task, family, parts)
+    reads = [partial(_MODEL_TYPES[task, family].load, folder) for folder in part_paths(path, task, family)]
+    return FittedModel(task, family, run_concurrently(spark, reads))
 
 
 def classifier_trees(spark: SparkSession, classifier: FittedModel, path: str) -> Ensemble:

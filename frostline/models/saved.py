@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,27 +19,26 @@ from frostline.models.trees import LEAF, Ensemble, Tree
 from frostline.operators.encoding import Vocabulary
 from frostline.schemas import RISK_CLASSES
 
-RISK_FOREST, RISK_BOOSTED = CLASSIFIERS = ("risk_forest", "risk_boosted")
-LIFE_FOREST, LIFE_BOOSTED = REGRESSORS = ("life_forest", "life_boosted")
+RISK_FOREST, RISK_BOOSTED = "risk_forest", "risk_boosted"
+LIFE_FOREST, LIFE_BOOSTED = "life_forest", "life_boosted"
+CLASSIFIERS = (RISK_FOREST, RISK_BOOSTED)
+REGRESSORS = (LIFE_FOREST, LIFE_BOOSTED)
 FORESTS = (RISK_FOREST, LIFE_FOREST)
 
 # The pair that scores loads.
 SERVING_MODELS = (RISK_FOREST, LIFE_BOOSTED)
 
 
-def _as_tree(nodes: Sequence[dict], positions: Mapping[str, int]) -> Tree:
-    def field(name: str, at_leaves: object = 0) -> np.ndarray:
-        return np.array([at_leaves if node[name] is None else node[name] for node in nodes])
+def _as_tree(nodes: pa.StructArray, feature_names: pa.Array) -> Tree:
+    def numbers(name: str) -> np.ndarray:
+        return nodes.field(name).fill_null(0).to_numpy()
 
-    width = next(len(node["outputs"]) for node in nodes if node["feature"] is None)
-    return Tree(
-        feature=np.array([positions.get(node["feature"], LEAF) for node in nodes]),
-        threshold=field("threshold", 0.0),
-        left=field("left_node"),
-        right=field("right_node"),
-        cover=field("cover"),
-        outputs=np.array([node["outputs"] if node["feature"] is None else [0.0] * width for node in nodes]),
-    )
+    feature = pc.index_in(nodes.field("feature"), feature_names).fill_null(LEAF).to_numpy()
+    is_leaf = feature == LEAF
+    leaf_outputs = nodes.field("outputs").filter(is_leaf).flatten().to_numpy().reshape(is_leaf.sum(), -1)
+    outputs = np.zeros((len(nodes), leaf_outputs.shape[1]))
+    outputs[is_leaf] = leaf_outputs
+    return Tree(feature, *map(numbers, ("threshold", "left_node", "right_node", "cover")), outputs)
 
 
 @dataclass(frozen=True)
@@ -57,14 +58,14 @@ class SavedModels(Predictor):
         if sum(sizes.values()) > MAX_NODES:
             raise TooLargeError(f"the saved models have more than {MAX_NODES:,} nodes")
 
-        rows = sorted(wanted.toArrow().to_pylist(), key=lambda row: row["tree_id"])
-        features = {node["feature"] for row in rows for node in row["nodes"]} - {None}
-        vocabulary = Vocabulary.of_names(sorted(features))
-        positions = {name: position for position, name in enumerate(vocabulary.names)}
+        table = wanted.toArrow().sort_by("tree_id")
+        features = pc.struct_field(pc.list_flatten(table["nodes"]), "feature").unique().drop_null()
+        vocabulary = Vocabulary.of_names(sorted(features.to_pylist()))
+        feature_names = pa.array(vocabulary.names, features.type)
 
         def ensemble(name: str) -> Ensemble:
-            own = [_as_tree(row["nodes"], positions) for row in rows if row["model"] == name]
-            return Ensemble(own, is_averaged=name in FORESTS)
+            own = table.filter(pc.field("model") == name)["nodes"]
+            return Ensemble([_as_tree(nodes.values, feature_names) for nodes in own], name in FORESTS)
 
         return cls({name: ensemble(name) for name in names}, vocabulary)
 

@@ -27,6 +27,13 @@ def master_data_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.master_mismatches(current_shipments(spark, data_dir), products, routes)
 
 
+def label_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the shipments whose label and hours disagree, and so teach the two models different things."""
+    contradicted = integrity.label_contradictions(current_shipments(spark, data_dir))
+    figures = ("base_shelf_life_hr", "remaining_shelf_life_hr", "spoilage_risk", "hours_risk")
+    return contradicted.select("shipment_id", "product_category", *figures)
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw records and the distinct shipments, product rows and route rows among them."""
     return integrity.load_counts(read_table(spark, data_dir, "shipments"))

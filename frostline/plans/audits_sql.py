@@ -1,6 +1,6 @@
 """The audits of the shipment records in DuckDB SQL."""
 
-from frostline.plans.inputs_sql import CURRENT_SHIPMENTS, query
+from frostline.plans.inputs_sql import CURRENT_SHIPMENTS, query, risk_class
 
 KEY_VIOLATIONS = """
 SELECT * FROM (
@@ -35,6 +35,13 @@ MASTER_DATA_MISMATCHES = query(
     "SELECT * FROM compared WHERE master_value IS NOT NULL AND recorded_value IS DISTINCT FROM master_value",
 )
 
+LABEL_CONTRADICTIONS = query(
+    CURRENT_SHIPMENTS,
+    f"""SELECT shipment_id, product_category, base_shelf_life_hr, remaining_shelf_life_hr, spoilage_risk,
+        {risk_class("remaining_shelf_life_hr / nullif(base_shelf_life_hr, 0)")} AS hours_risk
+    FROM current_shipments WHERE spoilage_risk IN ('High', 'Medium', 'Low') AND hours_risk <> spoilage_risk""",
+)
+
 LOAD_COUNTS = """
 SELECT count(*) AS input_rows, count(DISTINCT shipment_id) AS shipments,
     count(DISTINCT (product_category, base_shelf_life_hr, safe_temp_min_c, safe_temp_max_c)) AS products,

@@ -63,14 +63,20 @@ def roc_auc_ovr(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc_ovr(weighed, _columns(CLASSIFIERS))
 
 
-def approx_monthly_auc(
-    spark: SparkSession, data_dir: str, tolerance: float = evaluation.AUC_TOLERANCE
-) -> DataFrame:
-    """Track per month, within ``tolerance``, how well the serving classifier ranks high-risk loads."""
-    outcomes = _predicted(spark, data_dir, {RISK_FOREST: probability_of_high}).select(
+def _high_risk_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predicted(spark, data_dir, {RISK_FOREST: probability_of_high}).select(
         month_text("date").alias("month"), F.col(RISK_FOREST).alias("score"), is_high().alias("is_positive")
     )
-    return evaluation.bounded_auc(outcomes, ["month"], tolerance)
+
+
+def approx_monthly_auc(spark: SparkSession, data_dir: str, tolerance: float = evaluation.AUC_TOLERANCE) -> DataFrame:
+    """Track per month, within ``tolerance``, how well the serving classifier ranks high-risk loads."""
+    return evaluation.bounded_auc(_high_risk_outcomes(spark, data_dir), ["month"], tolerance)
+
+
+def alert_threshold_tradeoff(spark: SparkSession, data_dir: str, steps: int = evaluation.THRESHOLD_STEPS) -> DataFrame:
+    """Show for a range of probabilities how many spoiled loads an alert would catch, and at what false alarms."""
+    return evaluation.threshold_tradeoff(_high_risk_outcomes(spark, data_dir), steps)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,16 @@ ROC_AUC_OVR = query(
     UNION ALL SELECT model, 'macro', NULL, NULL, if(count(auc) = 3, avg(auc), NULL) FROM areas GROUP BY model""",
 )
 
+ALERT_THRESHOLD_TRADEOFF = query(
+    _results("risk_forest"),
+    "trials AS (SELECT high, spoilage_risk = 'High' AS spoiled, unnest(range(1, 20)) / 20 AS threshold FROM results)",
+    """SELECT threshold, count(*) FILTER (spoiled AND high >= threshold) AS caught,
+        count(*) FILTER (spoiled AND high < threshold) AS missed,
+        count(*) FILTER (NOT spoiled AND high >= threshold) AS false_alerts,
+        caught / greatest(caught + false_alerts, 1) AS precision, caught / greatest(caught + missed, 1) AS recall
+    FROM trials GROUP BY threshold ORDER BY threshold""",
+)
+
 REGRESSION_METRICS = query(_results(*_REGRESSORS), _ERRORS, "SELECT * FROM errors")
 
 SELECT_BEST_MODELS = query(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from frostline.functions.features import ROUTE_FEATURE, derived_features, is_complete, is_usable, route_key
 from frostline.functions.risk import risk_numeric
-from frostline.models.bundle import FEATURE_ORDER, ROUTE_SCORES
-from frostline.models.training_set import TRAINING_COLUMNS, Encoder
+from frostline.models.encoder import FEATURE_ORDER, ROUTE_SCORES, Encoder
+from frostline.models.training_set import TRAINING_COLUMNS
 from frostline.operators import encoding, sampling
 from frostline.operators.encoding import RouteRisk, Vocabulary
 from frostline.plans.inputs import current_shipments, usable_shipments

@@ -46,6 +46,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> dict:
+    """The JSON object that a job writes when it is done; empty if the job did not get to its end."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else {}
+    except ValueError:
+        return {}
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document, replacing an earlier one."""
     system, located = locate(spark, path)

@@ -6,8 +6,9 @@ import hashlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from frostline.errors import MissingInputError
 from frostline.runtime import small_table
@@ -44,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.exists(spark, f"{base}.csv"):
         return _read_csv_table(spark, f"{base}.csv", name)
     if name == "inbox_files" and files.exists(spark, f"{data_dir}/inbox"):
-        return read_inbox_folder(spark, f"{data_dir}/inbox")
+        return _read_inbox_folder(spark.read, f"{data_dir}/inbox")
     if name in STANDARD_MASTERS:
         log.warning("%s has no %s table, so the standard one is used", data_dir, name)
         return small_table(spark, STANDARD_MASTERS[name], TABLES[name])
@@ -76,9 +77,10 @@ def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows.select(*SHIPMENT.names, F.col(received).cast("timestamp").alias("received_at"))
 
 
-def read_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
+def _read_inbox_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The CSV files in the subfolders ``history`` and ``scoring``, as rows of ``inbox_files``."""
-    dropped = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    whole_files = "path string, modificationTime timestamp, length long, content binary"
+    dropped = reader.load(folder, "binaryFile", whole_files, recursiveFileLookup=True, pathGlobFilter="*.csv")
     steps = F.split("path", "/")
     return dropped.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
@@ -89,14 +91,12 @@ def read_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table ``<name>.parquet`` as a stream that picks up each file once."""
-    if not has_parquet_table(spark, data_dir, name):
-        raise MissingInputError(f"{data_dir} has no Parquet table {name}")
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder; written as a pattern, it may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """A Parquet table or the ``inbox`` folder as a stream that picks up each file once, however old it is."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if has_parquet_table(spark, data_dir, name):
+        # A plain path must be a folder; written as a pattern, it may also be a single file.
+        return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    if name == "inbox_files" and files.exists(spark, f"{data_dir}/inbox"):
+        return _read_inbox_folder(reader, f"{data_dir}/inbox")
+    raise MissingInputError(f"{data_dir} has no Parquet table {name}")

@@ -48,10 +48,10 @@ def merge_stream(
     Spark repeats a micro-batch if the job stops between that commit and its own. Each row still counts
     exactly once, provided that merging the same rows again changes nothing.
     """
+    store = TableStore(stream.sparkSession, folder)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, folder)
         store.commit(merge(store, batch), applied={"micro_batch": batch_id})
 
     pace.run(stream.writeStream.outputMode("update").foreachBatch(commit_batch), folder)
-    return TableStore(stream.sparkSession, folder)
+    return store

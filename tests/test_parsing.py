@@ -108,6 +108,9 @@ def test_weather_bodies_are_read_like_a_strict_json_parser(spark):
         *(sound + trailer for trailer in ("}", "]}", ",", ", {}", " \n")),
         *(sound[:length] for length in range(0, len(sound), 7)),
         *(SOUND_BODY % (first, 70) for first in ("NaN", '"NaN"', "020", "+1", "1.", "-0.0", "1" * 40, "0." + "3" * 60)),
+        '{"daily": {"temperature_2m_mean": "[20]", "relative_humidity_2m_mean": "[70]"}}',
+        json.dumps({"note": 'ends in ["\\', **json.loads(sound)}),
+        json.dumps(sound),
         SOUND_BODY % ('20, {"a": 1, "a": 2}', "70, 1e400"),
         sound[:-1] + ', "daily": {"temperature_2m_mean": [1], "relative_humidity_2m_mean": [2]}}',
         sound[:-1] + ', "unparsed": "x", "hourly": {"values": %s}}' % list(range(20_000)),

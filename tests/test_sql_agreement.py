@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL returns exactly what DuckDB computes from that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -14,8 +16,21 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
+    """The selected comparisons by test id. Jobs this small mostly wait, so several run at once."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name: str, data: str) -> None:
+        assert_same_rows(JOBS[name](spark, folders[data]), run_sql(statement_of(name), folders[data]))
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test.nodeid: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", list(filter(statement_of, JOBS)))
-def test_job_agrees_with_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(statement_of(name), data_dir))
+def test_job_agrees_with_its_sql(request, comparisons, name, data):
+    comparisons[request.node.nodeid].result()
