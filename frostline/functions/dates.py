@@ -9,8 +9,9 @@ _SECONDS_PER_DAY = 86_400
 
 
 def month_text(date: Column | str) -> Column:
-    """A date's month as ``YYYY-MM``."""
-    return F.date_format(date, "yyyy-MM")
+    """A date's month as ``YYYY-MM``. Unlike ``date_format``, this takes no detour through a timestamp."""
+    day = F.col(date) if isinstance(date, str) else date
+    return F.substring_index(day.cast("string"), "-", 2)
 
 
 def utc_day(timestamp: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from frostline.errors import MissingModelError, TooLargeError
 from frostline.functions.risk import likeliest_class, softmax
 from frostline.models.predictor import Predictor
-from frostline.models.tree_model import MAX_NODES, TreeModel, ensemble_outputs
+from frostline.models.tree_model import MAX_NODES, TreeModel
 from frostline.models.trees import LEAF, Ensemble, Tree
 from frostline.operators.encoding import Vocabulary
 from frostline.schemas import RISK_CLASSES
@@ -45,8 +45,7 @@ def _as_tree(nodes: pa.StructArray, feature_names: pa.Array) -> Tree:
 class SavedModels(Predictor):
     """Saved models by name. They share one vocabulary, so scoring several sends a row to Python once."""
 
-    ensembles: Mapping[str, Ensemble]
-    vocabulary: Vocabulary
+    models: Mapping[str, TreeModel]
 
     @classmethod
     def load(cls, trees: DataFrame, names: Sequence[str] = SERVING_MODELS) -> SavedModels:
@@ -63,29 +62,24 @@ class SavedModels(Predictor):
         vocabulary = Vocabulary.of_names(sorted(features.to_pylist()))
         feature_names = pa.array(vocabulary.names, features.type)
 
-        def ensemble(name: str) -> Ensemble:
-            own = table.filter(pc.field("model") == name)["nodes"]
-            return Ensemble([_as_tree(nodes.values, feature_names) for nodes in own], name in FORESTS)
+        def model(name: str) -> TreeModel:
+            own = [_as_tree(nodes.values, feature_names) for nodes in table.filter(pc.field("model") == name)["nodes"]]
+            return TreeModel(Ensemble(own, is_averaged=name in FORESTS), vocabulary)
 
-        return cls({name: ensemble(name) for name in names}, vocabulary)
-
-    def explainer_of(self, name: str) -> TreeModel:
-        """One of the models, ready to be explained."""
-        return TreeModel(self.ensembles[name], self.vocabulary)
+        return cls({name: model(name) for name in names})
 
     @property
     def explainer(self) -> TreeModel:
         """The serving classifier."""
-        return self.explainer_of(RISK_FOREST)
+        return self.models[RISK_FOREST]
 
     def _predict(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
-        served = {probabilities: predicted_probabilities(RISK_FOREST), hours: predicted_hours(LIFE_BOOSTED)}
-        return self.with_outputs(loads).withColumns(served).drop(*self.ensembles)
+        classifier, regressor = (self.models[name].outputs() for name in SERVING_MODELS)
+        return loads.withColumns({probabilities: classifier, hours: regressor[0]})
 
     def with_outputs(self, loads: DataFrame) -> DataFrame:
-        """Add each model's raw outputs under its name, for the three functions below to read."""
-        scored = loads.withColumn("_outputs", ensemble_outputs(self.ensembles, self.vocabulary))
-        return scored.select("*", "_outputs.*").drop("_outputs")
+        """Add each model's raw outputs under its name, for the functions below to read."""
+        return loads.withColumns({name: model.outputs() for name, model in self.models.items()})
 
 
 def predicted_class(model: str) -> Column:

@@ -10,7 +10,7 @@ copy it into later filters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,22 +49,9 @@ def _as_lists(values: np.ndarray, absent: pa.Array | None = None) -> pa.Array:
     return _in_equal_lists(values.T.ravel(), values.shape[1], absent)
 
 
-def ensemble_outputs(ensembles: Mapping[str, Ensemble], vocabulary: Vocabulary) -> Column:
-    """A struct with each named ensemble's array of raw outputs, which is null for an incomplete row."""
-    level_counts = vocabulary.level_counts
-
-    @F.arrow_udf(", ".join(f"{name} array<double>" for name in ensembles))
-    def tree_outputs(*columns: pa.Array) -> pa.Array:
-        incomplete, matrix = columns[0], _feature_matrix(level_counts, columns[1:])
-        outputs = [_as_lists(ensemble.predict(matrix), incomplete) for ensemble in ensembles.values()]
-        return pa.StructArray.from_arrays(outputs, list(ensembles))
-
-    return tree_outputs.asNondeterministic()(~is_complete(), *vocabulary.compact_columns)
-
-
 @dataclass(frozen=True)
 class TreeModel:
-    """An ensemble to explain, and the vocabulary that its feature positions refer to."""
+    """An ensemble and the vocabulary that its feature positions refer to."""
 
     ensemble: Ensemble
     vocabulary: Vocabulary
@@ -79,6 +66,16 @@ class TreeModel:
         positions = {name: position for position, name in enumerate(self.vocabulary.names)}
         return [positions[name] for name in features]
 
+    def outputs(self) -> Column:
+        """The array of a row's raw outputs; null for a row that is not complete."""
+        ensemble, level_counts = self.ensemble, self.vocabulary.level_counts
+
+        @F.arrow_udf("array<double>")
+        def tree_outputs(*columns: pa.Array) -> pa.Array:
+            return _as_lists(ensemble.predict(_feature_matrix(level_counts, columns[1:])), absent=columns[0])
+
+        return tree_outputs.asNondeterministic()(~is_complete(), *self.vocabulary.compact_columns)
+
     def impacts(self, features: Sequence[str]) -> Column:
         """A complete row's Shapley values: for each of ``features`` in turn, one per output."""
         ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(features)

@@ -141,14 +141,17 @@ def backfill_late_weather(spark: SparkSession, data_dir: str, output_dir: str |
     """Reassess the trips whose weather came after they did, and show their figures before and after.
 
     A trip enters ``assessments`` with the weather known on its arrival. Those that had to make do with
-    climate normals are replaced once their reading is there, and logged in ``reassessments``.
+    climate normals are replaced once their reading is there, and logged in ``reassessments``. Trips that are
+    settled are not looked up again.
     """
     store, context = TableStore(spark, output_folder(spark, output_dir)), inputs.trip_context(spark, data_dir)
-    trips = materialize(assessment.with_trip_context(inputs.current_trips(spark, data_dir), context))
 
     def among(rows: DataFrame, assessed: DataFrame, how: str = "left_semi") -> DataFrame:
         return rows.join(assessed.withColumnRenamed("shipment_id", "trip_id"), ["trip_id", "received_at"], how)
 
+    settled = store.read(ASSESSMENTS).where(F.col("weather_source") != "normals")
+    unsettled = among(inputs.current_trips(spark, data_dir), settled, "left_anti")
+    trips = materialize(assessment.with_trip_context(unsettled, context))
     arrived = assessment.as_known_on_arrival(among(trips, store.read(ASSESSMENTS), "left_anti"))
     store.commit([store.merge(ASSESSMENTS, assessment.grade_trips(arrived, context.normals))])
 
