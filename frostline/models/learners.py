@@ -148,8 +148,8 @@ def fit_forest_regressor(train: DataFrame, settings: ForestSettings, seed: int =
 
 
 def fit_boosted_regressor(train: DataFrame, settings: BoostingSettings, seed: int = SEED) -> FittedModel:
-    """Boosted trees for squared error."""
-    boosted = GBTRegressor(lossType="squared", **_params(train, settings, seed))
+    """Boosted trees for squared error. MLlib fits twice the residuals, so its step is half the learning rate."""
+    boosted = GBTRegressor(lossType="squared", **_params(train, settings, seed)).setStepSize(settings.learning_rate / 2)
     return FittedModel(REGRESSION, BOOSTED, [boosted.fit(_examples(train, F.col("remaining_shelf_life_hr")))])
 
 

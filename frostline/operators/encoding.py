@@ -134,19 +134,23 @@ class RouteRisk:
         means = scores.agg(total_risk / F.sum(rows), F.avg(F.when(named, score))).first()
         return cls(scores.where(named), *means)
 
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add each row's route score, which is null for a route that has none."""
+        scores = self.scores.select(F.col("route").alias("_route"), ROUTE_FEATURE)
+        return rows.drop(ROUTE_FEATURE).join(scores, route_key() == F.col("_route"), "left").drop("_route")
+
     def for_training(self, rows: DataFrame) -> DataFrame:
-        """Add ``route``, ``seen`` and the score, which defaults to the mean over the training rows."""
-        return self._attach(rows, self.mean_of_rows)
+        """Add the route score, which defaults to the mean over the training rows."""
+        return self.look_up(rows).withColumn(ROUTE_FEATURE, route_score_or(self.mean_of_rows))
 
     def for_scoring(self, rows: DataFrame) -> DataFrame:
-        """Add ``route``, ``seen`` and the score, which defaults to the unweighted mean over the routes."""
-        return self._attach(rows, self.mean_of_routes)
-
-    def _attach(self, rows: DataFrame, default: float | None) -> DataFrame:
-        keyed = rows.drop(ROUTE_FEATURE).withColumn("route", route_key())
-        found = keyed.join(self.scores.select("route", ROUTE_FEATURE), "route", "left")
-        filled = F.coalesce(ROUTE_FEATURE, F.lit(default).cast("double"))
-        return found.withColumns({"seen": F.isnotnull(ROUTE_FEATURE), ROUTE_FEATURE: filled})
+        """Add the route score, which defaults to the unweighted mean over the routes."""
+        return self.look_up(rows).withColumn(ROUTE_FEATURE, route_score_or(self.mean_of_routes))
+
+
+def route_score_or(default: float | None) -> Column:
+    """The route score that was looked up, or else ``default``."""
+    return F.coalesce(ROUTE_FEATURE, F.lit(default)).alias(ROUTE_FEATURE)
 
 
 def class_weights(train: DataFrame) -> DataFrame:

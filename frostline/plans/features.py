@@ -77,14 +77,19 @@ def route_risk_training(spark: SparkSession, data_dir: str, seed: int = sampling
     labels = _stored_usable(spark, data_dir, "shipment_id", "spoilage_risk", *ROUTE)
     rows = sampling.with_split(labels, seed=seed)
     scored = RouteRisk.fit(rows.where(F.col("split") == "train")).for_training(rows)
-    return scored.select("shipment_id", "split", "spoilage_risk", "route", ROUTE_FEATURE)
+    return scored.select("shipment_id", "split", "spoilage_risk", route_key().alias("route"), ROUTE_FEATURE)
 
 
 def route_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each uploaded load its route's historical score, or the mean of the routes if it has none."""
     route_risk = RouteRisk.fit(current_shipments(spark, data_dir))
-    scored = route_risk.for_scoring(read_table(spark, data_dir, "batch_rows"))
-    return scored.select("batch_id", "line_no", "route", "seen", ROUTE_FEATURE)
+    return route_risk.look_up(read_table(spark, data_dir, "batch_rows")).select(
+        "batch_id",
+        "line_no",
+        route_key().alias("route"),
+        F.isnotnull(ROUTE_FEATURE).alias("seen"),
+        encoding.route_score_or(route_risk.mean_of_routes),
+    )
 
 
 def feature_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -133,7 +133,7 @@ def upsert_latest_predictions(
     models, loads = inputs.serving_models(spark, data_dir, model_dir), read_table(spark, data_dir, "batch_rows")
     for sizes, uploaded in pending_deliveries(loads, "uploaded_at", store.applied, per_step):
         scored = models.score(uploaded.where(F.isnotnull("consignment_ref") & is_complete()))
-        store.commit([store.merge(LATEST_PREDICTIONS, scored)], applied=sizes)
+        store.commit([store.merge(LATEST_PREDICTIONS, scored, is_costly=True)], applied=sizes)
     return store.read(LATEST_PREDICTIONS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for ``path``."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths, relative or not, name the same place."""
+    system, located = locate(spark, first)
+    other_system, other = locate(spark, second)
+    return system.makeQualified(located).equals(other_system.makeQualified(other))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, located = locate(spark, folder)

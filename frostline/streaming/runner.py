@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from frostline.sources.store import TableStore, TableVersion
+from frostline.sources.store import StoredTable, TableStore, TableVersion
 from frostline.sources.tables import stream_table
 
 
@@ -55,3 +55,9 @@ def merge_stream(
 
     pace.run(stream.writeStream.outputMode("update").foreachBatch(commit_batch), folder)
     return store
+
+
+def upsert_stream(stream: DataFrame, folder: str, table: StoredTable, pace: Pace) -> DataFrame:
+    """Merge a stream's rows into one table, and return that table."""
+    store = merge_stream(stream, folder, lambda store, batch: [store.merge(table, batch, is_costly=True)], pace)
+    return store.read(table)

@@ -21,7 +21,7 @@ from frostline.runtime import materialized, output_folder, run_concurrently
 from frostline.schemas import DATE, DOUBLE, LONG, ROUTE, SHIPMENT, TEXT, TIMESTAMP, struct
 from frostline.sources import inbox
 from frostline.sources.store import StoredTable, TableStore, TableVersion
-from frostline.streaming.runner import Pace, merge_stream
+from frostline.streaming.runner import Pace, merge_stream, upsert_stream
 
 WEATHER_CACHE = StoredTable(
     "weather_cache",
@@ -83,15 +83,14 @@ def stream_assess_trips(
     """Assess trips as they come in, and keep each one's latest version in the ``assessments`` table.
 
     The weather responses are parsed once, when the stream starts, and each micro-batch joins the readings of
-    its own days only. ``backfill_late_weather`` brings the same table up to date with later responses.
+    its own days only. Between runs, ``backfill_late_weather`` can update the same table with later responses.
     """
     context, folder = trip_context(spark, data_dir), output_folder(spark, output_dir)
     with materialized(context.readings) as readings:
 
         def merge(store: TableStore, trips: DataFrame) -> list[TableVersion]:
             own_context = replace(context, readings=weather.on_days_of(readings, trips))
-            with materialized(assess(versions.latest_trips(trips), own_context)) as assessed:
-                return [store.merge(ASSESSMENTS, assessed)]
+            return [store.merge(ASSESSMENTS, assess(versions.latest_trips(trips), own_context), is_costly=True)]
 
         store = merge_stream(pace.read(spark, data_dir, "trips"), folder, merge, pace)
     return store.read(ASSESSMENTS).drop("weather_source")
@@ -101,14 +100,8 @@ def stream_weather_cache(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the first valid response for each cell and day in the ``weather_cache`` table."""
-
-    def merge(store: TableStore, valid: DataFrame) -> list[TableVersion]:
-        with materialized(valid) as parsed_once:
-            return [store.merge(WEATHER_CACHE, parsed_once)]
-
-    responses = weather.valid_responses(pace.read(spark, data_dir, "weather_responses"))
-    store = merge_stream(responses.select(*WEATHER_CACHE.schema.names), output_folder(spark, output_dir), merge, pace)
-    return store.read(WEATHER_CACHE).drop("fetched_at")
+    valid = weather.valid_responses(pace.read(spark, data_dir, "weather_responses"))
+    return upsert_stream(valid, output_folder(spark, output_dir), WEATHER_CACHE, pace).drop("fetched_at")
 
 
 def stream_route_risk(

@@ -12,10 +12,10 @@ from frostline.functions.risk import is_high
 from frostline.operators.reports import TOTAL, risk_counts, with_high_risk_pct
 from frostline.operators.versions import keep_latest
 from frostline.plans.inputs import serving_models
-from frostline.runtime import materialized, output_folder
+from frostline.runtime import output_folder
 from frostline.schemas import DATE, DOUBLE, LONG, PREDICTED_HOURS, TEXT, struct
-from frostline.sources.store import StoredTable, TableStore, TableVersion
-from frostline.streaming.runner import Pace, merge_stream
+from frostline.sources.store import StoredTable
+from frostline.streaming.runner import Pace, upsert_stream
 
 _DAY_AND_PRODUCT = ("day", "product_category")
 
@@ -63,11 +63,6 @@ def stream_daily_kpis(
 
     There is no watermark, so a late upload still counts. The state is two numbers per day and product.
     """
-
-    def merge(store: TableStore, updated: DataFrame) -> list[TableVersion]:
-        with materialized(updated) as counted_once:
-            return [store.merge(DAILY_KPIS, counted_once)]
-
     scored = _scored_stream(spark, data_dir, model_dir, pace).withColumn("day", utc_day("uploaded_at"))
     figures = with_high_risk_pct(scored.groupBy(*_DAY_AND_PRODUCT).agg(*risk_counts()))
-    return merge_stream(figures, output_folder(spark, output_dir), merge, pace).read(DAILY_KPIS)
+    return upsert_stream(figures, output_folder(spark, output_dir), DAILY_KPIS, pace)

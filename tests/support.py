@@ -51,7 +51,6 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         .config("spark.checkpoint.dir", str(checkpoint_dir))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
-        .config("spark.broadcast.blockSize", "128k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

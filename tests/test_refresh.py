@@ -21,7 +21,8 @@ def test_a_refresh_resumes_after_a_stop_and_starts_over_on_new_input(spark, samp
     output = tmp_path / "output"
 
     def run():
-        return {row.step: row for row in refresh.full_refresh(spark, data_dir, str(output), ONE_SMALL_CANDIDATE).collect()}
+        outcomes = refresh.full_refresh(spark, data_dir, str(output), ONE_SMALL_CANDIDATE)
+        return {row.step: row for row in outcomes.collect()}
 
     with mock.patch.object(refresh, "answer_plans", side_effect=InterruptedError), pytest.raises(InterruptedError):
         run()

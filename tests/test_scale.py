@@ -94,7 +94,7 @@ def test_each_weather_body_is_parsed_once(spark, sample_dir, plan_of):
         ("plan_equipment_options", "sensitivity"),
     ],
 )
-def test_plans_are_narrow_and_have_no_pairing_join_or_row_wise_python(spark, sample_dir, configure, plan_of, job, unread):
+def test_plans_are_narrow_without_cross_joins_or_row_wise_python(spark, sample_dir, configure, plan_of, job, unread):
     configure({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(JOBS[job](spark, sample_dir))
     assert "FileScan" in plan and not re.search(f"{unread}|CartesianProduct|NestedLoop|BatchEvalPython", plan)
@@ -108,7 +108,7 @@ def test_a_delivery_is_selected_in_the_scan(spark, sample_dir, plan_of):
 def test_a_running_total_carries_a_hot_group_across_many_ranges(spark, configure):
     configure(NOTHING_IS_SMALL)
     group = F.when(F.col("id") % 3 == 0, F.col("id") % 50).when(F.col("id") % 3 == 1, 7)
-    rows = spark.range(30_000).select(group.alias("group"), F.xxhash64("id").alias("turn"), (F.col("id") % 5).alias("value"))
+    rows = spark.range(30_000).withColumns({"group": group, "turn": F.xxhash64("id"), "value": F.col("id") % 5})
     totals = ranking.with_running_total(rows, "total", F.col("value"), ["turn"], by=["group"])
     found = sorted(totals.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.turn)
 

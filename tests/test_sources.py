@@ -3,15 +3,15 @@
 import itertools
 import math
 from datetime import date
-from random import Random
 
 import pytest
 
-from frostline.errors import MissingInputError, MissingModelError, TooLargeError
+from frostline.errors import FrostlineError, MissingInputError, MissingModelError, TooLargeError
 from frostline.models import saved
 from frostline.plans import inputs
 from frostline.plans.ingest import check_file_headers
 from frostline.plans.reports import route_wise_risk
+from frostline.plans.warehouse import export_shipments_csv
 from frostline.schemas import SCORING, SHIPMENT
 from frostline.sources import csv_files
 from frostline.sources.tables import input_fingerprint, read_table
@@ -19,12 +19,11 @@ from tests.support import assert_same_rows, csv_rows, deliver, frame, shipment,
 
 
 def test_shipments_survive_a_csv_round_trip_exactly(spark, tmp_path):
-    random = Random(5)
-    names = ["".join(name) for name in itertools.product(' ,"\\\n\r\t#é', repeat=3)] + ["null", "\\N", "\0", "x" * 50_000]
-    numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e-7, 1e7, math.pi, None]
-    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31), None]
+    names = [*map("".join, itertools.product(' ,"\\\n\r\t#é', repeat=3)), "null", "\\N", "\0", "x" * 50_000]
+    numbers = itertools.cycle([0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e-7, 1e7, math.pi, None])
+    days = itertools.cycle([date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31), None])
     rows = [
-        shipment(2**63 - 1 - at, origin=name, spoilage_risk=name, distance_km=random.choice(numbers), date=random.choice(days))
+        shipment(2**63 - 1 - at, origin=name, spoilage_risk=name, distance_km=next(numbers), date=next(days))
         for at, name in enumerate(names)
     ]
     shipments = frame(spark, "shipments", rows).select(*SHIPMENT.names)
@@ -56,6 +55,13 @@ def test_a_plain_shipment_file_serves_as_the_shipments_table(spark, sample_dir,
     assert_same_rows(route_wise_risk(spark, str(tmp_path)), route_wise_risk(spark, sample_dir))
 
 
+def test_an_export_refuses_to_replace_its_own_input(spark, tmp_path):
+    csv_files.write_shipments(frame(spark, "shipments", [shipment(1)]), str(tmp_path / "shipments.csv"))
+    with pytest.raises(FrostlineError, match="its own input"):
+        export_shipments_csv(spark, str(tmp_path), output_dir=f"{tmp_path}/.")
+    assert len(csv_rows(tmp_path / "shipments.csv")) == 1
+
+
 def test_a_folder_of_files_serves_as_the_inbox(spark, tmp_path):
     for kind in ("scoring", "history"):
         (tmp_path / "inbox" / kind).mkdir(parents=True)
