@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 # From here on a double has no fraction left, and ``floor`` would overflow its 64-bit result.
 _WHOLE_DOUBLES = float(2**53)
-_LARGEST_EXACT_VALUE = 1e10
+
+# The decimals in which means are summed, and the size from which a value no longer fits them.
+_EXACT_TYPE, _LARGEST_EXACT_VALUE = "decimal(25,15)", 1e10
 
 
 def add_up(terms: Iterable[Column]) -> Column:
@@ -77,7 +79,7 @@ def exact_mean(value: Column) -> Column:
     thousandths = F.rint(value * 1000)
     is_short = thousandths / 1000 == value
     short_sum = F.try_sum(F.when(is_short, thousandths).otherwise(0).try_cast("long"))
-    long_sum = F.try_sum(F.when(~is_short, value).try_cast("decimal(25,15)"))
+    long_sum = F.try_sum(F.when(~is_short, value).try_cast(_EXACT_TYPE))
     total = short_sum * F.lit(Decimal("0.001")) + F.coalesce(long_sum, F.lit(0))
     size = _quotient_to_tenths(F.abs(total), F.count(value))
     fits = total.isNotNull() & (F.max(F.abs(value)) < _LARGEST_EXACT_VALUE)

@@ -94,7 +94,7 @@ def reading_by_hand(body):
         daily = json.loads(body)["daily"]
         series = [daily["temperature_2m_mean"], daily["relative_humidity_2m_mean"]]
         firsts = tuple(values[0] for values in series)
-    except (ValueError, LookupError, TypeError):
+    except (ValueError, LookupError, TypeError, RecursionError):
         return None, None
     are_numbers = all(type(first) in (int, float) and math.isfinite(first) for first in firsts)
     return tuple(map(float, firsts)) if are_numbers else (None, None)
@@ -111,6 +111,8 @@ def test_weather_bodies_are_read_like_a_strict_json_parser(spark):
         '{"daily": {"temperature_2m_mean": "[20]", "relative_humidity_2m_mean": "[70]"}}',
         json.dumps({"note": 'ends in ["\\', **json.loads(sound)}),
         json.dumps(sound),
+        SOUND_BODY % ("[" * 100_000, 70),
+        *(prefix + sound for prefix in ("\0", "\N{BOM}", "/* note */")),
         SOUND_BODY % ('20, {"a": 1, "a": 2}', "70, 1e400"),
         sound[:-1] + ', "daily": {"temperature_2m_mean": [1], "relative_humidity_2m_mean": [2]}}',
         sound[:-1] + ', "unparsed": "x", "hourly": {"values": %s}}' % list(range(20_000)),
