@@ -40,9 +40,7 @@ def _unquote(field: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """A line's unquoted fields; null if a quote neither encloses a field nor is doubled inside one."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_SOUND_LINE), F.transform(quoted, _unquote)
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), F.transform(quoted, _unquote))
 
 
 def parse_field(text: Column, kind: DataType) -> Column:

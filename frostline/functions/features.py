@@ -49,9 +49,7 @@ def derived_features() -> dict[str, Column]:
     values = (
         transit_ratio(_number("transit_duration_hr"), _number("base_shelf_life_hr")),
         humidity_deviation(_number("humidity_pct")),
-        temp_out_of_band(
-            _number("effective_transit_temp_c"), _number("safe_temp_min_c"), _number("safe_temp_max_c")
-        ),
+        temp_out_of_band(_number("effective_transit_temp_c"), _number("safe_temp_min_c"), _number("safe_temp_max_c")),
     )
     return dict(zip(DERIVED_FEATURES, values))
 

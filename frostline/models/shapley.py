@@ -79,9 +79,7 @@ def _patterns(strays: np.ndarray, players: int) -> tuple[np.ndarray, np.ndarray]
     return np.arange(2**players), strays.astype(np.intp)
 
 
-def _payoffs(
-    cover_shares: np.ndarray, patterns: np.ndarray, points: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
+def _payoffs(cover_shares: np.ndarray, patterns: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The (players, patterns) Shapley values of the chance to reach one leaf.
 
     By Owen's multilinear extension (1972), a Shapley value is a player's marginal effect when each other

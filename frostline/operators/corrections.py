@@ -28,9 +28,7 @@ def _signed_counts(sign: int, names: Sequence[str], label: str = "spoilage_risk"
     return [F.lit(sign).alias(total), F.when(is_high(label), sign).otherwise(0).alias(high)]
 
 
-def corrected_counts(
-    published: DataFrame, known: DataFrame, incoming: DataFrame, keys: Sequence[str]
-) -> DataFrame:
+def corrected_counts(published: DataFrame, known: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``published`` totals and High counts of the ``known`` shipments, revised for ``incoming`` ones.
 
     Both hold one row per shipment. A version that is not newer than the known one changes nothing.

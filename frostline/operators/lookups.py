@@ -1,7 +1,7 @@
 """Adding master data to loads. A null or unknown name leaves that lookup's columns null.
 
-No join here forces a broadcast. Spark broadcasts a table whose measured size is below its threshold, and
-otherwise shuffles and lets adaptive execution split the partitions of hot keys.
+The short masters are broadcast after a check of their size. Tables that grow with the data, such as routes, get
+no such hint: once they are large, the join shuffles and adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from frostline.schemas import ROUTE
 
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class CargoMasters:
@@ -24,6 +26,12 @@ class CargoMasters:
     packaging: DataFrame
 
 
+def broadcast_if_small(master: DataFrame) -> DataFrame:
+    """A master table marked for broadcast if its size is known and within the bound, else as it is."""
+    size = int(master._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(master) if size <= MAX_BROADCAST_BYTES else master
+
+
 def lookup_grouped(facts: DataFrame, grouped: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table that has just been reduced to one row per key.
 
@@ -36,12 +44,13 @@ def lookup_grouped(facts: DataFrame, grouped: DataFrame, keys: Sequence[str]) ->
 
 def with_product(loads: DataFrame, products: DataFrame) -> DataFrame:
     """Add the base shelf life, the safe band and the sensitivity."""
-    return loads.join(products, "product_category", "left")
+    return loads.join(broadcast_if_small(products), "product_category", "left")
 
 
 def with_equipment(loads: DataFrame, vehicles: DataFrame, packaging: DataFrame) -> DataFrame:
     """Add ``control_quality`` and ``pack_quality``."""
-    return loads.join(vehicles, "vehicle_type", "left").join(packaging, "packaging_quality", "left")
+    driven = loads.join(broadcast_if_small(vehicles), "vehicle_type", "left")
+    return driven.join(broadcast_if_small(packaging), "packaging_quality", "left")
 
 
 def with_cargo(loads: DataFrame, masters: CargoMasters) -> DataFrame:

@@ -55,9 +55,7 @@ class Report:
 
 
 ROUTE_RISK = Report("route_wise_risk", ("origin", "destination"), (TOTAL, HIGH_COUNT, HIGH_PCT), HIGH_PCT)
-PRODUCT_LOSS = Report(
-    "product_wise_loss_risk", ("product_category",), (TOTAL, MEAN_HOURS, HIGH_COUNT), HIGH_COUNT
-)
+PRODUCT_LOSS = Report("product_wise_loss_risk", ("product_category",), (TOTAL, MEAN_HOURS, HIGH_COUNT), HIGH_COUNT)
 MONTHLY_TREND = Report("monthly_risk_trend", ("month",), (TOTAL, HIGH_COUNT))
 EQUIPMENT = Report(
     "vehicle_packaging_effectiveness", ("vehicle_type", "packaging_quality"), (TOTAL, HIGH_PCT), HIGH_PCT
@@ -100,9 +98,7 @@ def stacked_reports(shipments: DataFrame) -> DataFrame:
 
 def report_previews(stacked: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of each stacked report in its own order, with their ``position``."""
-    ranked_by = F.coalesce(
-        *(F.when(F.col("report") == r.name, F.col(r.descends_by)) for r in REPORTS if r.descends_by)
-    )
+    ranked_by = F.coalesce(*(F.when(F.col("report") == r.name, F.col(r.descends_by)) for r in REPORTS if r.descends_by))
     first = top_rows(stacked, ["report"], [ranked_by.desc(), *map(F.asc_nulls_last, STACKED_KEYS)], rows)
     return first.select("report", "position", *STACKED_KEYS, TOTAL, HIGH_COUNT, HIGH_PCT)
 

@@ -72,13 +72,9 @@ CHECK_FILE_HEADERS = query(
     FROM files f LEFT JOIN records USING (file_id) GROUP BY ALL""",
 )
 
-READ_SHIPMENT_FILES = query(
-    typed_records("history", SHIPMENT), "SELECT * EXCLUDE (extras, received_at) FROM typed"
-)
+READ_SHIPMENT_FILES = query(typed_records("history", SHIPMENT), "SELECT * EXCLUDE (extras, received_at) FROM typed")
 
-READ_SCORING_UPLOADS = query(
-    typed_records("scoring", SCORING), "SELECT * EXCLUDE (bad_fields, received_at) FROM typed"
-)
+READ_SCORING_UPLOADS = query(typed_records("scoring", SCORING), "SELECT * EXCLUDE (bad_fields, received_at) FROM typed")
 
 LOAD_FILES_ALL_OR_NOTHING = query(
     typed_records("history", SHIPMENT),

@@ -50,9 +50,7 @@ def route_month_risk_heatmap(spark: SparkSession, data_dir: str, output_dir: str
     return export_csv(heatmap, f"{output_folder(spark, output_dir)}/route_month_risk_heatmap.csv")
 
 
-def product_monthly_loss_trend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def product_monthly_loss_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow each product's remaining shelf life and high-risk loads from one month to the next.
 
     Writes ``product_monthly_loss_trend.csv`` for the dashboard.

@@ -89,9 +89,7 @@ def assessments(name: str, readings: str = "readings") -> str:
     FROM {name}_life)"""
 
 
-ASSESS_TRIPS = query(
-    TRIP_CONTEXT, assessments("assessed"), "SELECT * EXCLUDE (received_at, fetched_at) FROM assessed"
-)
+ASSESS_TRIPS = query(TRIP_CONTEXT, assessments("assessed"), "SELECT * EXCLUDE (received_at, fetched_at) FROM assessed")
 
 TRIP_LOOKUPS = query(
     _MIDPOINTS,

@@ -82,9 +82,7 @@ TABLES = {
         life_adjustment_hr=DOUBLE,
         received_at=TIMESTAMP,
     ),
-    "weather_responses": struct(
-        response_id=LONG, lat=DOUBLE, lon=DOUBLE, date=DATE, fetched_at=TIMESTAMP, body=TEXT
-    ),
+    "weather_responses": struct(response_id=LONG, lat=DOUBLE, lon=DOUBLE, date=DATE, fetched_at=TIMESTAMP, body=TEXT),
     "routes": struct(
         origin=TEXT,
         destination=TEXT,

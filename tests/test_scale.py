@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from frostline import runtime
 from frostline.catalog import JOBS
 from frostline.errors import FrostlineError, TooLargeError
-from frostline.operators import assessment, encoding, integrity, ranking, versions, weather
+from frostline.operators import assessment, encoding, integrity, lookups, ranking, versions, weather
 from frostline.operators.deliveries import pending_deliveries
 from frostline.plans import inputs
 from frostline.sources.tables import read_table
@@ -49,16 +49,18 @@ def assert_every_join_splits_its_hot_key(plan: str):
     assert joins and set(joins) == {"SortMergeJoin(skew=true)"}, plan
 
 
-def test_trip_lookups_split_a_hot_route_day_and_cargo(spark, sample_dir, configure, plan_of):
+def test_trip_lookups_split_a_hot_route_day_and_cargo(spark, sample_dir, configure, monkeypatch, plan_of):
     configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     trips = with_hot_row(read_table(spark, sample_dir, "trips"), "trip_id")
     assessed = assessment.assess(versions.latest_trips(trips), inputs.trip_context(spark, sample_dir))
     assessed.collect()
     assert_every_join_splits_its_hot_key(plan_of(assessed))
 
 
-def test_shipment_lookups_split_a_hot_route_and_product(spark, sample_dir, configure, plan_of):
+def test_shipment_lookups_split_a_hot_route_and_product(spark, sample_dir, configure, monkeypatch, plan_of):
     configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     shipments = with_hot_row(read_table(spark, sample_dir, "shipments"), "shipment_id")
     products, routes = read_table(spark, sample_dir, "products"), read_table(spark, sample_dir, "routes")
     for joined in (
@@ -71,6 +73,13 @@ def test_shipment_lookups_split_a_hot_route_and_product(spark, sample_dir, confi
         assert_every_join_splits_its_hot_key(plan_of(joined))
 
 
+def test_short_masters_are_broadcast_but_routes_and_weather_are_not(spark, sample_dir, configure, plan_of):
+    configure(NOTHING_IS_SMALL)
+    plan = plan_of(assessment.assess(inputs.current_trips(spark, sample_dir), inputs.trip_context(spark, sample_dir)))
+    assert plan.count("BroadcastHashJoin") == 4
+    assert set(re.findall(r"SortMergeJoin \[(\w+)", plan)) == {"origin", "lat_cell"}
+
+
 def test_copies_and_retries_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     readings = weather.readings(read_table(spark, sample_dir, "weather_responses"))
     for reduced in (inputs.current_shipments(spark, sample_dir), readings):
