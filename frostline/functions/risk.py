@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from frostline.functions.numeric import add_up
+from frostline.functions.planning import text_array
 from frostline.schemas import RISK_CLASSES
 
 # A load is in a class when less than this share of its base shelf life is left.
@@ -57,13 +58,13 @@ def recommended_action(label: Column) -> Column:
 
 def encode_label(label: Column, classes: Sequence[str] = RISK_CLASSES) -> Column:
     """A label's position in ``classes``, from 0; null for a label outside them."""
-    position = F.array_position(F.lit(list(classes)).cast("array<string>"), label)
+    position = F.array_position(text_array(classes), label)
     return (F.nullif(position, F.lit(0)) - 1).cast("int")
 
 
 def decode_label(code: Column, classes: Sequence[str] = RISK_CLASSES) -> Column:
     """The class name of a code."""
-    return F.get(F.lit(list(classes)).cast("array<string>"), code)
+    return F.get(text_array(classes), code)
 
 
 def likeliest_class(outputs: Column) -> Column:

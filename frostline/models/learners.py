@@ -17,8 +17,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.barriers import evaluated_once
 from frostline.functions.numeric import add_up
+from frostline.functions.planning import evaluated_once
 from frostline.functions.risk import by_class, encode_label
 from frostline.operators.encoding import class_weights
 from frostline.operators.sampling import SEED

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,33 @@ MAX_NODES = 20_000_000
 cloudpickle.register_pickle_by_value(models)
 
 
-def _feature_matrix(level_counts: Sequence[int], inputs: Sequence[pa.Array]) -> np.ndarray:
-    """The (features, rows) matrix behind level codes followed by numbers."""
-    columns = [values.to_numpy(zero_copy_only=False) for values in inputs]
-    indicators = [codes == np.arange(count)[:, None] for codes, count in zip(columns, level_counts)]
-    return np.vstack([*indicators, *columns[len(level_counts) :]], dtype=np.float64)
+class _Evaluator(NamedTuple):
+    """What a task needs of a model: the ensemble, and how to get the features it splits on from a batch.
+
+    Each of ``sources`` is the position of a batch column and, for an indicator, the code of its level. The
+    ensemble's features are positions in ``sources``, so a large vocabulary costs no memory here.
+    """
+
+    ensemble: Ensemble
+    sources: Sequence[tuple[int, int | None]]
+
+    def features(self, batch: Sequence[pa.Array]) -> np.ndarray:
+        """The (features, rows) matrix."""
+        columns = [values.to_numpy(zero_copy_only=False) for values in batch]
+        features = [columns[at] if level is None else columns[at] == level for at, level in self.sources]
+        return np.array(features, np.float64).reshape(len(self.sources), len(columns[0]))
+
+    def outputs(self, batch: Sequence[pa.Array]) -> np.ndarray:
+        """The (outputs, rows) predictions."""
+        return self.ensemble.predict(self.features(batch))
+
+    def impacts(self, batch: Sequence[pa.Array]) -> np.ndarray:
+        """The (features, outputs, rows) Shapley values."""
+        return shapley_values(self.ensemble, self.features(batch))
+
+    def impacts_on(self, outputs: pa.Array, batch: Sequence[pa.Array]) -> np.ndarray:
+        """The (features, rows) Shapley values for the output that each row names."""
+        return shapley_values_of(self.ensemble, self.features(batch), outputs.to_numpy())
 
 
 def _in_equal_lists(values: pa.Array | np.ndarray, rows: int, absent: pa.Array | None = None) -> pa.Array:
@@ -62,74 +86,73 @@ class TreeModel:
         names = self.vocabulary.names
         return [names[position] for position in self.ensemble.used_features]
 
-    def _positions(self, features: Sequence[str]) -> list[int]:
-        positions = {name: position for position, name in enumerate(self.vocabulary.names)}
-        return [positions[name] for name in features]
+    @cached_property
+    def _evaluator(self) -> _Evaluator:
+        sources = self.vocabulary.sources
+        return _Evaluator(self.ensemble.renumbered(), [sources[position] for position in self.ensemble.used_features])
 
     def outputs(self) -> Column:
         """The array of a row's raw outputs; null for a row that is not complete."""
-        ensemble, level_counts = self.ensemble, self.vocabulary.level_counts
+        evaluator = self._evaluator
 
         @F.arrow_udf("array<double>")
         def tree_outputs(*columns: pa.Array) -> pa.Array:
-            return _as_lists(ensemble.predict(_feature_matrix(level_counts, columns[1:])), absent=columns[0])
+            return _as_lists(evaluator.outputs(columns[1:]), absent=columns[0])
 
         return tree_outputs.asNondeterministic()(~is_complete(), *self.vocabulary.compact_columns)
 
-    def impacts(self, features: Sequence[str]) -> Column:
-        """A complete row's Shapley values: for each of ``features`` in turn, one per output."""
-        ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(features)
+    def impacts(self) -> Column:
+        """A complete row's Shapley values: for each of the used features in turn, one per output."""
+        evaluator = self._evaluator
 
         @F.arrow_udf("array<double>")
         def tree_impacts(*columns: pa.Array) -> pa.Array:
-            values = shapley_values(ensemble, _feature_matrix(level_counts, columns))[wanted]
-            return _as_lists(values.reshape(len(wanted) * ensemble.width, len(columns[0])))
+            return _in_equal_lists(np.moveaxis(evaluator.impacts(columns), -1, 0).ravel(), len(columns[0]))
 
         return tree_impacts.asNondeterministic()(*self.vocabulary.compact_columns)
 
-    def impacts_on(self, output: Column, features: Sequence[str]) -> Column:
-        """A complete row's Shapley value of each of ``features`` for the one output that the row names."""
-        ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(features)
+    def impacts_on(self, output: Column) -> Column:
+        """A complete row's Shapley value of every feature of the vocabulary, for the output that the row names."""
+        evaluator, used, width = self._evaluator, self.ensemble.used_features, len(self.vocabulary.names)
 
         @F.arrow_udf("array<double>")
         def tree_impacts_on_output(*columns: pa.Array) -> pa.Array:
-            matrix = _feature_matrix(level_counts, columns[1:])
-            return _as_lists(shapley_values_of(ensemble, matrix, columns[0].to_numpy())[wanted])
+            impacts = np.zeros((width, len(columns[0])))
+            impacts[used] = evaluator.impacts_on(columns[0], columns[1:])
+            return _as_lists(impacts)
 
         return tree_impacts_on_output.asNondeterministic()(output, *self.vocabulary.compact_columns)
 
     def largest_impacts_on(self, output: Column, count: int, compared_places: int) -> Column:
         """The ``feature`` and ``impact`` of the used features that move the named output most, ties by name."""
-        names = sorted(self.used_features)
-        ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(names)
+        evaluator, names = self._evaluator, self.used_features
+        by_name = sorted(range(len(names)), key=names.__getitem__)
 
         @F.arrow_udf("array<struct<feature: string, impact: double>>")
         def largest_tree_impacts(*columns: pa.Array) -> pa.Array:
-            matrix = _feature_matrix(level_counts, columns[1:])
-            impacts = shapley_values_of(ensemble, matrix, columns[0].to_numpy())[wanted].T
+            impacts = evaluator.impacts_on(columns[0], columns[1:])[by_name].T
             largest = np.argsort(-np.abs(impacts).round(compared_places), kind="stable")[:, :count]
-            features = pa.array(names, pa.string()).take(largest.ravel())
+            features = pa.array(sorted(names), pa.string()).take(largest.ravel())
             fields = [features, np.take_along_axis(impacts, largest, axis=1).ravel()]
             return _in_equal_lists(pa.StructArray.from_arrays(fields, ["feature", "impact"]), len(impacts))
 
         return largest_tree_impacts.asNondeterministic()(output, *self.vocabulary.compact_columns)
 
-    def impact_sums(self, complete: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Per Arrow batch and feature, the ``rows`` and the sums of their impact size and its square.
+    def impact_sums(self, complete: DataFrame) -> DataFrame:
+        """Per Arrow batch and used feature, the ``rows`` and the sums of their impact size and its square.
 
         A row's impact size is its absolute Shapley value averaged over the outputs. Summing inside the task
         keeps rows x features x classes values from ever being sent back or shuffled.
         """
-        ensemble, level_counts, wanted = self.ensemble, self.vocabulary.level_counts, self._positions(features)
+        evaluator, names = self._evaluator, self.used_features
 
         def sum_impacts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = shapley_values(ensemble, _feature_matrix(level_counts, batch.columns))
-                sizes = np.abs(values[wanted]).mean(axis=1)
+                sizes = np.abs(evaluator.impacts(batch.columns)).mean(axis=1)
                 yield pa.record_batch(
                     {
-                        "feature": pa.array(features, pa.string()),
-                        "rows": np.full(len(features), batch.num_rows),
+                        "feature": pa.array(names, pa.string()),
+                        "rows": np.full(len(names), batch.num_rows),
                         "total": sizes.sum(axis=1),
                         "squares": np.square(sizes).sum(axis=1),
                     }

@@ -75,6 +75,12 @@ class Ensemble(NamedTuple):
         """The features that some tree splits on."""
         return sorted(set(np.concatenate([tree.feature for tree in self.trees]).tolist()) - {LEAF})
 
+    def renumbered(self) -> Ensemble:
+        """The same ensemble for a matrix that holds only its used features."""
+        used = self.used_features
+        features = [np.where(tree.feature == LEAF, LEAF, np.searchsorted(used, tree.feature)) for tree in self.trees]
+        return self._replace(trees=[tree._replace(feature=own) for tree, own in zip(self.trees, features)])
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The (outputs, rows) predictions for a (features, rows) matrix."""
         total = np.zeros((self.width, features.shape[1]))

@@ -16,7 +16,7 @@ from frostline.runtime import collect_bounded, materialize
 from frostline.schemas import CATEGORY_COLUMNS, RISK_CLASSES
 
 # Every row's vector has a place for each level, so more than this means that a category column holds ids.
-MAX_LEVELS = 10_000
+MAX_LEVELS = 100_000
 
 
 def rows_per_level(train: DataFrame) -> dict[tuple[str, str], int]:
@@ -66,11 +66,6 @@ class Vocabulary:
         indicators = [indicator_name(c, level) for c, levels in self.levels.items() for level in levels]
         return [*indicators, *self.numbers]
 
-    @property
-    def level_counts(self) -> list[int]:
-        """The number of indicators of each category column."""
-        return [len(levels) for levels in self.levels.values()]
-
     @cached_property
     def level_codes(self) -> list[Column]:
         """Per category column, the position of a row's level from 0; -1 for a null or unseen one."""
@@ -87,6 +82,12 @@ class Vocabulary:
         """All that a row's vector holds, in few columns: its level codes, then its numbers."""
         return [*self.level_codes, *self.number_columns]
 
+    @property
+    def sources(self) -> list[tuple[int, int | None]]:
+        """Per feature, the position of its compact column and, if it is an indicator, the code of its level."""
+        indicators = [(at, code) for at, levels in enumerate(self.levels.values()) for code in range(len(levels))]
+        return [*indicators, *((len(self.levels) + at, None) for at in range(len(self.numbers)))]
+
     def vector(self) -> Column:
         """A complete row's features as an array. A null or unseen level leaves its indicators all 0."""
 
@@ -96,7 +97,7 @@ class Vocabulary:
             return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), count + 1 - code, count)
 
         numbers = F.array(*self.number_columns).cast("array<double>")
-        return F.concat(*map(indicators, self.level_codes, self.level_counts), numbers)
+        return F.concat(*map(indicators, self.level_codes, map(len, self.levels.values())), numbers)
 
     def unseen_levels(self) -> Column:
         """How many of a row's category columns are null or hold a level that the vocabulary lacks."""
