@@ -1,5 +1,8 @@
 """Strict, line-based CSV as column expressions.
 
+Commas separate fields. A field may be enclosed in quotes, with its own quotes doubled, and must be if it holds a
+comma or a quote. Any other quote breaks the line.
+
 Spark's CSV reader binds one header for all files and forgives stray quotes. Dropped files each have their own
 header, and a broken line must be reported, so they are taken apart with these expressions instead. All
 quantifiers are possessive: matching is linear and cannot overflow the stack on a long field.

@@ -1,4 +1,9 @@
-"""Models from an earlier training run, kept as a table with one row per tree."""
+"""Models from an earlier training run, kept as a table with one row per tree.
+
+A tree is an array of nodes, the root first. A split names its feature and the positions of its two children; a
+leaf has ``outputs``, one per risk class or one for the hours. A forest averages its trees, which for the risk
+class gives probabilities. Boosted trees are added up, which for the risk class gives margins.
+"""
 
 from __future__ import annotations
 
