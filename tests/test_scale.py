@@ -13,6 +13,7 @@ from frostline.errors import FrostlineError, TooLargeError
 from frostline.operators import assessment, encoding, integrity, lookups, ranking, versions, weather
 from frostline.operators.deliveries import pending_deliveries
 from frostline.plans import inputs
+from frostline.sources.store import StoredTable, TableStore
 from frostline.sources.tables import read_table
 
 # As on a large cluster: no table is small enough to broadcast, and a hot key outgrows its partition.
@@ -127,6 +128,13 @@ def test_a_running_total_carries_a_hot_group_across_many_ranges(spark, configure
     assert len({row.task for row in found if row.group == 7}) > 3
 
 
+def test_a_table_without_partitions_is_not_written_by_one_task(spark, configure, tmp_path):
+    configure(NOTHING_IS_SMALL)
+    rows = spark.range(50_000, numPartitions=1)
+    TableStore(spark, str(tmp_path)).replace(StoredTable("numbers", rows.schema), rows)
+    assert len(list(tmp_path.rglob("part-*.parquet"))) > 3
+
+
 def test_too_many_rows_to_collect_are_an_error_and_not_a_shorter_answer(spark):
     assert len(runtime.collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(TooLargeError, match="more than 4 things"):
