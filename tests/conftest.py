@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from frostline.schemas import TABLES
@@ -13,6 +14,10 @@ from frostline.sources.standard_masters import STANDARD_MASTERS
 from tests.awkward_data import write_awkward_data
 from tests.support import deliver, local_session, table_rows
 
+# Property tests share their cores with Spark, so how long an example takes says nothing.
+settings.register_profile("untimed", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:

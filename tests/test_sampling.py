@@ -5,7 +5,7 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -30,7 +30,6 @@ def assert_fifth_is_held_out(split):
     assert all(abs(tested - held_out * size / rows) < 1 for _, size, tested in counts)
 
 
-@settings(database=None)
 @given(st.dictionaries(st.sampled_from("abcde"), st.integers(1, 10**13), min_size=1))
 def test_quotas_are_within_one_of_proportional(sizes):
     quotas, rows = sampling.holdout_quotas(sizes, 0.2), sum(sizes.values())

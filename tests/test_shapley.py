@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from frostline.models.shapley import shapley_values, shapley_values_of
@@ -56,7 +56,6 @@ def values_over_all_orders(ensemble, row):
     return values / math.factorial(FEATURES) / ensemble.divisor
 
 
-@settings(max_examples=60, deadline=None, database=None)
 @given(
     shapes=st.lists(SHAPES, min_size=1, max_size=4),
     rows=st.lists(st.lists(VALUES, min_size=FEATURES, max_size=FEATURES), min_size=1, max_size=3),
