@@ -22,3 +22,8 @@ def utc_day(timestamp: Column | str) -> Column:
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of the UTC calendar month of an instant."""
     return F.trunc(utc_day(timestamp), "month")
+
+
+def utc_midnight(day: int) -> Column:
+    """The instant at which a UTC day begins, counted in days from 1970."""
+    return F.timestamp_seconds(F.lit(day * _SECONDS_PER_DAY))

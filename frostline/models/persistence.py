@@ -55,7 +55,9 @@ def classifier_trees(spark: SparkSession, classifier: FittedModel, path: str) ->
     if classifier.family == FOREST:
         for shape, class_weights, _ in _saved_trees(spark, folders[0]):
             cover = class_weights.sum(axis=1)
-            trees.append(Tree(*shape, cover, class_weights / cover[:, None]))
+            # A tree whose bootstrap sample came out empty has no vote in MLlib's predictions either.
+            if cover[0] > 0:
+                trees.append(Tree(*shape, cover, class_weights / cover[:, None]))
     else:
         for own_class, part, folder in zip(np.eye(len(RISK_CLASSES)), classifier.parts, folders):
             for weight, (shape, moments, value) in zip(part.treeWeights, _saved_trees(spark, folder)):

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from frostline.functions.dates import utc_month
+from frostline.functions.dates import month_text, utc_midnight, utc_month
 from frostline.functions.numeric import any_of
 from frostline.runtime import collect_bounded
 
@@ -18,11 +17,9 @@ DELIVERIES_PER_STEP = 12
 _MAX_DELIVERIES = 12 * 10_000
 
 
-def _arrived_in(arrival: str, month: date) -> Column:
+def _arrived_in(arrival: str, delivery: Row) -> Column:
     """A range on the bare timestamp, which the Parquet scan can use to skip files."""
-    start = datetime(month.year, month.month, 1, tzinfo=UTC)
-    end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=UTC)
-    return (F.col(arrival) >= start) & (F.col(arrival) < end)
+    return (F.col(arrival) >= utc_midnight(delivery.first_day)) & (F.col(arrival) < utc_midnight(delivery.day_after))
 
 
 def pending_deliveries(
@@ -33,10 +30,16 @@ def pending_deliveries(
     A delivery is all records of one UTC month of ``arrival``, named ``YYYY-MM``. It is pending unless
     ``applied`` holds it at its present size, so a month that has grown since its last merge is taken again.
     """
-    sizes = records.groupBy(utc_month(arrival)).count()
-    months = sorted(collect_bounded(sizes, _MAX_DELIVERIES, "monthly deliveries"))
-    pending = [(month, size) for month, size in months if applied.get(f"{month:%Y-%m}") != size]
+    sizes = records.groupBy(utc_month(arrival).alias("month")).agg(F.count("*").alias("size"))
+    deliveries = sizes.select(
+        month_text("month").alias("name"),
+        F.unix_date("month").alias("first_day"),
+        F.unix_date(F.add_months("month", 1)).alias("day_after"),
+        "size",
+    )
+    found = collect_bounded(deliveries, _MAX_DELIVERIES, "monthly deliveries")
+    pending = sorted((row for row in found if applied.get(row.name) != row.size), key=lambda row: row.first_day)
     for start in range(0, len(pending), per_step):
         step = pending[start : start + per_step]
-        delivered = records.where(any_of(_arrived_in(arrival, month) for month, _ in step))
-        yield {f"{month:%Y-%m}": size for month, size in step}, delivered
+        delivered = records.where(any_of(_arrived_in(arrival, delivery) for delivery in step))
+        yield {delivery.name: delivery.size for delivery in step}, delivered
