@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -103,6 +103,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(located, True)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of a computation, all of whose copies are removed after the block."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(materialized(rows))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: StructType) -> DataFrame:
     """A few rows, given by position or by name, as a DataFrame whose size the optimizer knows."""
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]

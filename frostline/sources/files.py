@@ -21,11 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    system, located = locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths, relative or not, name the same place."""
-    system, located = locate(spark, first)
-    other_system, other = locate(spark, second)
-    return system.makeQualified(located).equals(other_system.makeQualified(other))
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
