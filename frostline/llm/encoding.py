@@ -33,8 +33,10 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Offsets at which the byte-level pre-tokenizer is sure to cut: after ASCII letters and before spaced words."""
     letter = between(data, "a", "z") | between(data, "A", "Z")
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    cut[:-2] |= ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & ~_MAY_BEGIN_SPACE[data[1:]]
+    cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & ~_MAY_BEGIN_SPACE[data[1:]]
+    # What follows the last byte of a text is another text.
+    cut[bounds[1:] - 1] = False
+    cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cut[bounds] = True
     return np.flatnonzero(cut)
 
