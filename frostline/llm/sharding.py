@@ -1,14 +1,14 @@
 """Sharding into key ranges of near-equal bytes by histogram sort (Kale and Krishnan, 1993).
 
-Probes cut the key space into cells, and all partitions count the exact rows and bytes in each. Cells that hold an
-unsettled shard boundary, or too much for one task, are probed more finely. Only counts move until every boundary
-is within tolerance; then the rows are exchanged once. The counts also tell each task its first slot, so that many
-tasks can share a shard.
+Probes cut the key space into cells, and all partitions count the exact rows and bytes in each. A cell that holds
+an unsettled shard boundary is probed more finely. Only counts move until every boundary is within tolerance; then
+the rows are exchanged once. The same counts cut each shard into ranges and give each range its first slot, so that
+many tasks can share a shard.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from frostline.operators.skew import shuffle_width
 from frostline.runtime import materialized
 
-_PROBES_PER_CELL = 64
+_PROBES_PER_CELL = 128
 _RANGES_PER_PARTITION = 8
 
 
@@ -68,7 +68,7 @@ def _refined(keys: DataFrame, cells: list[_Cell], probes_by_cell: dict[int, int]
 
 
 def _splitters(cells: list[_Cell], shards: int, slack: float) -> tuple[list[int], set[int]]:
-    """The cell at which each later shard best begins so far, and the cells that must be probed to do better."""
+    """The key at which each later shard best begins so far, and the cells that must be probed to do better."""
     below = list(accumulate((cell.size for cell in cells), initial=0))
     inner = (edge for edge in range(1, len(cells)) if _group(cells[edge - 1].last_key) < _group(cells[edge].first_key))
     between_groups, any_edges = [0, *inner, len(cells)], range(len(below))
@@ -81,13 +81,13 @@ def _splitters(cells: list[_Cell], shards: int, slack: float) -> tuple[list[int]
     for target in (below[-1] * shard / shards for shard in range(1, shards)):
         edge = nearest(between_groups, target)
         if abs(below[edge] - target) > slack:
-            in_reach = range(max(bisect_left(below, target - slack) - 1, 0), bisect_left(below, target + slack))
+            in_reach = range(len(cells))[max(bisect_left(below, target - slack) - 1, 0) : bisect_left(below, target + slack)]
             unsettled.update(i for i in in_reach if _group(cells[i].first_key) < _group(cells[i].last_key))
             edge = nearest(any_edges, target)
         if abs(below[edge] - target) > slack:
             unsettled.add(bisect_left(below, target) - 1)
-        splitters.append(edge)
-    return splitters, unsettled
+        splitters.append(cells[edge].first_key if edge < len(cells) else 2**128)
+    return sorted(splitters), {at for at in unsettled if cells[at].first_key < cells[at].last_key}
 
 
 def _plan_ranges(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int, int]]:
@@ -101,20 +101,17 @@ def _plan_ranges(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[i
     range_size = max(total / (_RANGES_PER_PARTITION * shuffle_width(keys.sparkSession)), 2 * largest)
 
     cells = [_Cell(_number(*first), _number(*last), rows, total)]
-    while True:
+    splitters, unsettled = _splitters(cells, shards, slack)
+    while unsettled:
+        cells = _refined(keys, cells, dict.fromkeys(unsettled, _PROBES_PER_CELL))
         splitters, unsettled = _splitters(cells, shards, slack)
-        probes_by_cell = {
-            position: max(_PROBES_PER_CELL, int(4 * cell.size / range_size))
-            for position, cell in enumerate(cells)
-            if cell.first_key < cell.last_key and (position in unsettled or cell.size > range_size)
-        }
-        if not probes_by_cell:
-            break
-        cells = _refined(keys, cells, probes_by_cell)
+    # The shards are fixed by now, so they do not depend on how finely the work is divided.
+    while heavy := [at for at, cell in enumerate(cells) if cell.size > range_size and cell.first_key < cell.last_key]:
+        cells = _refined(keys, cells, {at: int(16 * cells[at].size / range_size) for at in heavy})
 
     ranges, shard, slot, filled = [], -1, 0, 0
-    for position, cell in enumerate(cells):
-        if (its_shard := bisect_left(splitters, position + 1)) > shard:
+    for cell in cells:
+        if (its_shard := bisect_right(splitters, cell.first_key)) > shard:
             shard, slot = its_shard, 0
         if slot == 0 or filled + cell.size > range_size:
             ranges.append((cell.first_key, shard, slot))
