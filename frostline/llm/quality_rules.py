@@ -27,6 +27,7 @@ MAX_REPEAT_PERCENT = 20
 _SHARES = (
     ("word_chars", "n_words", 20),
     ("n_symbols", "n_words", 20),
+    ("n_bare_words", "n_words", 20),
     ("n_repeat_words", "n_words", 20),
     ("n_punctuation", "word_chars", 100),
     ("n_upper", "word_chars", 100),
@@ -41,8 +42,9 @@ def fails_base_rules() -> Column:
 
 
 def _features(corpus_shares: tuple[float, ...]) -> list[Column]:
+    """The roots of the shares, so that a few extreme documents do not squeeze all others into one corner."""
     return [
-        (F.col(part) + weight * usual) / (F.col(whole) + weight)
+        F.sqrt((F.col(part) + weight * usual) / (F.col(whole) + weight))
         for (part, whole, weight), usual in zip(_SHARES, corpus_shares, strict=True)
     ]
 

@@ -23,6 +23,7 @@ STATISTICS = {
     "n_lines": "lines with a word",
     "n_upper": "ASCII capitals",
     "n_punctuation": "ASCII characters in words that are neither letters nor digits",
+    "n_bare_words": "words of nothing but such punctuation",
 }
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
@@ -53,6 +54,7 @@ def _measure(words: Words) -> pa.StructArray:
         return np.diff(np.searchsorted(np.flatnonzero(marked_bytes), words.byte_bounds))
 
     n_lines, n_dup_lines = _lines_and_duplicates(words)
+    alphanumeric = is_alphanumeric(words.data)
     continuation_bytes = count(words.data & 0xC0 == 0x80)
     found = {
         "n_words": words.counts,
@@ -62,7 +64,8 @@ def _measure(words: Words) -> pa.StructArray:
         "n_repeat_words": _repeated_words(words),
         "n_lines": n_lines,
         "n_upper": count(between(words.data, "A", "Z")),
-        "n_punctuation": count(words.in_word & ~is_alphanumeric(words.data)),
+        "n_punctuation": count(words.in_word & ~alphanumeric),
+        "n_bare_words": row_sums(~np.logical_or.reduceat(alphanumeric, words.starts), words.bounds),
     }
     return pa.StructArray.from_arrays([found[name] for name in STATISTICS], list(STATISTICS))
 
