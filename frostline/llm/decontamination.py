@@ -72,11 +72,12 @@ class SeedIndex:
         opens = opens_run(texts, items)
         newly_covered = np.where(opens, self._min_match, np.minimum(np.diff(positions, prepend=0), self._min_match))
         texts, items = texts[opens], items[opens]
-        at_most = np.add.reduceat(newly_covered, np.flatnonzero(opens)) / (self._bounds[items + 1] - self._bounds[items])
+        item_words = self._bounds[items + 1] - self._bounds[items]
+        at_most = np.add.reduceat(newly_covered, np.flatnonzero(opens)) / item_words
         yield from zip(texts[at_most >= threshold].tolist(), items[at_most >= threshold].tolist())
 
     def matches(self, texts: pa.LargeStringArray, threshold: float) -> Iterator[tuple[int, int, float, list[Tile]]]:
-        """The position of the text, the item's id, the coverage and the tiles of each pair that reaches the threshold."""
+        """The text's position, the item's id, the coverage and the tiles of each pair that reaches the threshold."""
         words = _plain_words(texts)
         hashes = words.hashes()
         for text, item in self._candidates(words, hashes, threshold):
@@ -128,8 +129,5 @@ def contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
     Rows that share an id share their verdict, and so do all rows without one.
     """
     worst = matches.groupBy(F.col("doc_id").alias("matched_id")).agg(F.max("coverage").alias("coverage"))
-    return (
-        ids_and_texts(docs)
-        .join(worst, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left")
-        .select("doc_id", F.isnotnull("coverage").alias("contaminated"), F.nvl("coverage", F.lit(0.0)).alias("coverage"))
-    )
+    judged = ids_and_texts(docs).join(worst, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left")
+    return judged.select("doc_id", F.isnotnull("coverage").alias("contaminated"), "coverage").fillna(0.0, "coverage")

@@ -113,7 +113,7 @@ def _chunk_among(count: Column | str) -> Column:
 
 
 class _TiledCorpus:
-    """The stored steps of a join: ``copies`` of each set, ``members`` of each group, and the ``large`` groups."""
+    """The stored steps of a join: the copies of each set, the members of each group, and the ``large`` groups."""
 
     def __init__(
         self,
@@ -188,7 +188,9 @@ class _TiledCorpus:
         planned = lookup(members, self._store(plans.where(others > 0)), ["group"], ["doc_id"])
         return planned.select("doc_id", tiles.alias("tiles"))
 
-    def compare(self, placed: DataFrame, links_of: Callable[[Similarity, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def compare(
+        self, placed: DataFrame, links_of: Callable[[Similarity, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """Send each member's text, which is smaller than its set, to its tiles, and gather the links found there."""
         similarity = self._similarity
         texts = self._summaries.where(F.isnotnull("text")).select("doc_id", "text")
@@ -218,7 +220,8 @@ def duplicate_classes(
         if corpus.large.count():
             more = corpus.compare(corpus.remaining_tiles(stars), _spanning_links, "high long, low long")
             stars = connected_components(stars.unionByName(more))
-        rooted = lookup(corpus.documents(), stars.toDF("representative", "root"), ["representative"], ["doc_id"], "left")
+        roots = stars.toDF("representative", "root")
+        rooted = lookup(corpus.documents(), roots, ["representative"], ["doc_id"], "left")
         return materialize(rooted.select("doc_id", "n_shingles", F.nvl("root", "representative").alias("component_id")))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from frostline.errors import MissingInputError
 from frostline.llm.decontamination import benchmark_matches, contamination
-from frostline.llm.documents import single_spaced
+from frostline.llm.documents import corpus_table, single_spaced
 from frostline.llm.jaccard_join import duplicate_classes
 from frostline.llm.line_templates import find_boilerplate, remove_boilerplate
 from frostline.llm.packing import pack_documents
@@ -30,11 +30,6 @@ WORD_PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 0
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def tokenizer_path(name: str) -> str:
     """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:

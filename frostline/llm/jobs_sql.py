@@ -32,11 +32,13 @@ REPEATED_PASSAGE_REMOVAL = f"""
 WITH worded AS (SELECT doc_id, {_WORDS.format(text="text")} AS words FROM documents),
 placed AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
 passages AS (
-    SELECT doc_id, place,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS text
-    FROM placed QUALIFY place + 50 <= n_words
+    SELECT doc_id, place, string_agg(word, ' ') OVER fifty AS text
+    FROM placed WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY place + 50 <= n_words
+),
+repeats AS (
+    SELECT doc_id, place, true AS is_repeat FROM passages QUALIFY doc_id > min(doc_id) OVER (PARTITION BY text)
 ),
-repeats AS (SELECT doc_id, place, true AS is_repeat FROM passages QUALIFY doc_id > min(doc_id) OVER (PARTITION BY text)),
 judged AS (
     SELECT doc_id, place, word,
         count(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) > 0 AS is_removed
@@ -56,7 +58,8 @@ compared AS (
 )
 SELECT page_id, payload_bytes,
     array_to_string(
-        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * digit + 1, 5))::INT + 1] FOR digit IN range(32)], ''
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * digit + 1, 5))::INT + 1] FOR digit IN range(32)],
+        ''
     ) AS payload_digest,
     CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM compared

@@ -81,7 +81,8 @@ def _splitters(cells: list[_Cell], shards: int, slack: float) -> tuple[list[int]
     for target in (below[-1] * shard / shards for shard in range(1, shards)):
         edge = nearest(between_groups, target)
         if abs(below[edge] - target) > slack:
-            in_reach = range(len(cells))[max(bisect_left(below, target - slack) - 1, 0) : bisect_left(below, target + slack)]
+            first, end = (bisect_left(below, target + side * slack) for side in (-1, 1))
+            in_reach = range(max(first - 1, 0), min(end, len(cells)))
             unsettled.update(i for i in in_reach if _group(cells[i].first_key) < _group(cells[i].last_key))
             edge = nearest(any_edges, target)
         if abs(below[edge] - target) > slack:

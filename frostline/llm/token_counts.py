@@ -49,7 +49,8 @@ class WordPieceCounter:
         """Read a SentencePiece ``.model``, a WordPiece tokenizer's ``.json``, or a list with ``##`` on later pieces."""
         if str(path).endswith(".model"):
             model = SentencePieceProcessor(model_file=str(path))
-            ordinary = (i for i in range(len(model)) if not (model.IsControl(i) or model.IsUnknown(i) or model.IsByte(i)))
+            special = (model.IsControl, model.IsUnknown, model.IsByte)
+            ordinary = (i for i in range(len(model)) if not any(is_kind(i) for is_kind in special))
             return cls(*_marked_and_plain(map(model.IdToPiece, ordinary), "\N{LOWER ONE EIGHTH BLOCK}"))
         content = Path(path).read_text(encoding="utf-8")
         if str(path).endswith(".json"):

@@ -133,6 +133,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 1 << 24, strict
         reached = archives.join(entries.groupBy("path").agg(F.max("exit").alias("end")), "path", "left").fillna(0)
         if broken := reached.where(F.col("end") != F.col("length")).first():
             raise BrokenArchiveError(f"{broken.path} has no whole record at byte {broken.end:,}")
-    verified = candidates.join(entries.withColumn("start", F.col("entry") - F.col("entry") % range_bytes), ["path", "start"])
+    entries = entries.withColumn("start", F.col("entry") - F.col("entry") % range_bytes)
+    verified = candidates.join(entries, ["path", "start"])
     verified = verified.select("path", "offsets", "successors", "entry").repartition(tasks, "path", "entry")
     return verified.mapInArrow(_read_verified, from_arrow_schema(_RECORDS))
