@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with ``labels`` and
 ``benchmark``. All but the last return the columns that they were given. Verdicts are reached by ``doc_id``: the first
-stage drops rows without one, rows that share an id go together, and one of them is left after near duplicates are.
+stage drops rows without one, rows that share an id share its verdict, and the third stage keeps one row per id.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.decontamination import benchmark_matches
-from frostline.llm.documents import one_row_per_id, without_ids
+from frostline.llm.documents import corpus_table, one_row_per_id, without_ids
 from frostline.llm.jaccard_join import duplicate_classes
-from frostline.llm.jobs import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, corpus_table, tokenizer_path
+from frostline.llm.jobs import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, tokenizer_path
 from frostline.llm.line_templates import find_boilerplate, remove_boilerplate
 from frostline.llm.packing import pack_documents
 from frostline.llm.quality_rules import judge_quality
