@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.errors import KeyViolationError
 from frostline.functions.features import is_usable
 
+_IDS_NAMED = 5
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, with their ``position`` from 1.
@@ -35,6 +38,14 @@ def with_keys_of(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def require_ordered_versions(records: DataFrame) -> None:
+    """Stop if a shipment has differing records of one arrival time, of which an arbitrary one would win."""
+    arrivals = records.distinct().groupBy("shipment_id", "received_at").count().where(F.col("count") > 1)
+    if examples := arrivals.select("shipment_id").distinct().orderBy("shipment_id").take(_IDS_NAMED):
+        ids = ", ".join(str(row.shipment_id) for row in examples)
+        raise KeyViolationError(f"records that arrived together disagree about a shipment, such as: {ids}")
+
+
 def latest_shipments(records: DataFrame) -> DataFrame:
     """Each shipment as it was last reported."""
     return keep_latest(records, ["shipment_id"])

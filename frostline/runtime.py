@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import logging
 import re
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,7 +30,8 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_shared_folder_lock = threading.Lock()
+_shared_folder_lock = threading.RLock()
+_contexts_with_package = weakref.WeakSet()
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,6 +78,28 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors that do not have it installed; done once per application."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shared_folder_lock:
+        # A package that is no folder was itself submitted as an archive.
+        if context in _contexts_with_package or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        path = files.qualified(spark, f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip")
+        files.write_bytes(spark, path, content.getvalue())
+        _remove_at_exit(spark, path)
+        context.addPyFile(path)
+        _contexts_with_package.add(context)
+
+
+def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
+    system, located = files.locate(spark, own_path)
+    system.deleteOnExit(located)
+
+
 def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
     spark = rows.sparkSession
     scratch = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
@@ -87,8 +114,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     its size. Its folder is new and is removed when the application ends.
     """
     scratch, stored = _write_scratch(rows)
-    system, located = files.locate(rows.sparkSession, scratch)
-    system.deleteOnExit(located)
+    _remove_at_exit(rows.sparkSession, scratch)
     return stored
 
 

@@ -41,13 +41,18 @@ def _header_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, keep_extras: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType, keep_extras: bool = False, splittable: bool = False
+) -> DataFrame:
     """Read the columns of ``schema`` by header name; with ``keep_extras`` all others follow as text.
 
     The files under ``path`` must share one header; a file with another fails the read and is never bound by
     position. Files with headers of their own belong in the inbox.
+
+    A file is read by one task, since a line break may lie inside quotes. ``splittable`` promises that none does,
+    and lets many tasks share a large file.
     """
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    text = spark.read.options(**_DIALECT, multiLine=not splittable, enforceSchema=False).csv(path)
     missing = [name for name in schema.names if name not in text.columns]
     if missing:
         raise MissingInputError(f"{path} lacks the columns {', '.join(missing)}")
@@ -61,11 +66,11 @@ def write_shipments(shipments: DataFrame, path: str) -> None:
     write_csv(shipments.select(*SHIPMENT.names), path)
 
 
-def read_shipments(spark: SparkSession, path: str) -> DataFrame:
+def read_shipments(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """The 19 typed columns of a shipment file."""
-    return read_csv(spark, path, SHIPMENT)
+    return read_csv(spark, path, SHIPMENT, splittable=splittable)
 
 
-def read_scoring_batch(spark: SparkSession, path: str) -> DataFrame:
+def read_scoring_batch(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """The 14 typed scoring columns of an upload, followed by whatever else its sender included."""
-    return read_csv(spark, path, SCORING, keep_extras=True)
+    return read_csv(spark, path, SCORING, keep_extras=True, splittable=splittable)

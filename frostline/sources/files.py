@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -40,11 +41,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def describe(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """The files and bytes under a path and when it was last changed, which tell whether it is as it was."""
-    system, located = locate(spark, path)
-    content = system.getContentSummary(located)
-    return content.getFileCount(), content.getLength(), system.getFileStatus(located).getModificationTime()
+def as_pattern(path: str) -> str:
+    """A path as a pattern that matches only itself, since Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of every data file under the paths. None is opened."""
+    found = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return found.selectExpr("path", "length", "modificationTime AS modified_at")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a new place."""
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, source), *locate(spark, target), False, settings)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -65,16 +76,21 @@ def read_marker(spark: SparkSession, path: str) -> dict:
         return {}
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write one JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     system, located = locate(spark, path)
     stream = system.create(located, True)
     try:
-        stream.write((json.dumps(content, indent=2, ensure_ascii=False) + "\n").encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write one JSON document, replacing an earlier one."""
+    write_bytes(spark, path, (json.dumps(content, indent=2, ensure_ascii=False) + "\n").encode())
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON document that appears whole or not at all. The name must be new."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"

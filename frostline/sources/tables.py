@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,7 +15,10 @@ from frostline.sources import files
 from frostline.sources.csv_files import read_csv
 from frostline.sources.standard_masters import STANDARD_MASTERS
 
-log = logging.getLogger(__name__)
+# Session settings, both off unless set to true: no CSV table has a line break inside quotes, and the standard
+# master data may stand in for a master table that a data folder lacks.
+SPLITTABLE_CSV_SETTING = "spark.frostline.splittableCsv"
+STANDARD_MASTERS_SETTING = "spark.frostline.standardMasters"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -31,32 +32,46 @@ def has_parquet_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return files.exists(spark, f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, from the first of these that the data folder has.
+def _is_on(spark: SparkSession, setting: str) -> bool:
+    return spark.conf.get(setting, "false").lower() == "true"
 
-    1. ``<name>.parquet``, a file or a folder.
-    2. ``<name>.csv``, likewise.
-    3. For ``inbox_files``, the folder ``inbox``.
-    4. For a master table, the standard master data.
-    """
-    base = f"{data_dir}/{name}"
-    if has_parquet_table(spark, data_dir, name):
-        return _conform(spark.read.parquet(f"{base}.parquet"), name)
-    if files.exists(spark, f"{base}.csv"):
-        return _read_csv_table(spark, f"{base}.csv", name)
-    if name == "inbox_files" and files.exists(spark, f"{data_dir}/inbox"):
-        return _read_inbox_folder(spark.read, f"{data_dir}/inbox")
-    if name in STANDARD_MASTERS:
-        log.warning("%s has no %s table, so the standard one is used", data_dir, name)
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The first that is there of ``<name>.parquet``, ``<name>.csv`` and, for ``inbox_files``, the folder ``inbox``."""
+    forms = [f"{name}.parquet", f"{name}.csv", *(["inbox"] if name == "inbox_files" else [])]
+    return next((f"{data_dir}/{form}" for form in forms if files.exists(spark, f"{data_dir}/{form}")), None)
+
+
+def _required_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    if path := table_path(spark, data_dir, name):
+        return path
+    remedy = f"; set {STANDARD_MASTERS_SETTING} to use the standard one" if name in STANDARD_MASTERS else ""
+    raise MissingInputError(f"{data_dir} has no table {name}{remedy}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, only_files: Sequence[str] = ()) -> DataFrame:
+    """The table ``name`` of a data folder, or the rows in some of its ``table_files``."""
+    if name in STANDARD_MASTERS and _is_on(spark, STANDARD_MASTERS_SETTING) and not table_path(spark, data_dir, name):
         return small_table(spark, STANDARD_MASTERS[name], TABLES[name])
-    raise MissingInputError(f"{data_dir} has no table {name}")
+    path, chosen = _required_path(spark, data_dir, name), list(map(files.as_pattern, only_files))
+    if path.endswith(".parquet"):
+        stored = spark.read.option("basePath", path).parquet(*chosen) if chosen else spark.read.parquet(path)
+        return _conform(stored, name)
+    if path.endswith(".csv"):
+        return _read_csv_table(spark, chosen or path, name)
+    return _read_inbox_folder(spark.read, path)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of each file of a table."""
+    return files.listing(spark, _required_path(spark, data_dir, name))
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest that changes when a table of the data folder is added to or replaced. No row is read."""
-    names = [name for name in files.list_names(spark, data_dir) if name.partition(".")[0] in (*TABLES, "inbox")]
-    states = [(name, files.describe(spark, f"{data_dir}/{name}")) for name in names]
-    return hashlib.sha256(repr(states).encode()).hexdigest()
+def input_fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(TABLES)) -> str:
+    """A digest that changes when a file of the named tables is added, removed or written again. No row is read."""
+    paths = [path for name in names if (path := table_path(spark, data_dir, name))]
+    states = files.listing(spark, *paths).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first() if paths else ()
+    return ":".join(map(str, states))
 
 
 def _conform(stored: DataFrame, name: str) -> DataFrame:
@@ -68,11 +83,12 @@ def _conform(stored: DataFrame, name: str) -> DataFrame:
     return stored.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
-def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read_csv_table(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
     """A table kept as CSV. A plain shipment file counts as received when it was last written."""
+    splittable = _is_on(spark, SPLITTABLE_CSV_SETTING)
     if name != "shipments":
-        return read_csv(spark, path, TABLES[name])
-    rows = read_csv(spark, path, SHIPMENT, keep_extras=True)
+        return read_csv(spark, path, TABLES[name], splittable=splittable)
+    rows = read_csv(spark, path, SHIPMENT, keep_extras=True, splittable=splittable)
     received = "received_at" if "received_at" in rows.columns else "_metadata.file_modification_time"
     return rows.select(*SHIPMENT.names, F.col(received).cast("timestamp").alias("received_at"))
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import AbstractContextManager
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest import mock
@@ -53,6 +55,7 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.retainedStages", "1000000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -70,6 +73,19 @@ def shipment(shipment_id: int, **changes: object) -> dict:
     return SOUND_SHIPMENT | {"shipment_id": shipment_id} | changes
 
 
+def stump(feature: str, threshold: float, left: list[float], right: list[float]) -> list[dict]:
+    """The nodes of a tree with one split."""
+    split = {"feature": feature, "threshold": threshold, "left_node": 1, "right_node": 2, "cover": 2.0}
+    return [split, {"cover": 1.0, "outputs": left}, {"cover": 1.0, "outputs": right}]
+
+
+# Up to 20 hours on the road a load is Low with 30 hours left, and beyond that High with 7.
+SIMPLE_MODELS = [
+    {"tree_id": 1, "model": "risk_forest", "nodes": stump("transit_duration_hr", 20, [0.25, 0.75, 0], [0.75, 0, 0.25])},
+    {"tree_id": 2, "model": "life_boosted", "nodes": stump("transit_duration_hr", 20, [30], [7])},
+]
+
+
 def as_arrow(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table; the columns that they leave out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
@@ -113,6 +129,22 @@ def stop_at_commit(commit_no: int) -> AbstractContextManager:
     return mock.patch.object(TableStore, "commit", commit_or_stop)
 
 
+@contextmanager
+def row_counts(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its Spark jobs have ``read`` from files and ``shuffled``."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        counts.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of an exported CSV folder in file order, read without Spark."""
     rows = []
