@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # From here on a double has no fraction left, and ``floor`` would overflow its 64-bit result.
 _WHOLE_DOUBLES = float(2**53)
 
-# The decimals in which means are summed, and the size from which a value no longer fits them.
-_EXACT_TYPE, _LARGEST_EXACT_VALUE = "decimal(25,15)", 1e10
+# Means are summed as integers for values below the first size, and as decimals below the second.
+_LARGEST_SHORT_VALUE, _LARGEST_EXACT_VALUE = 1e5, 1e24
 
 
 def add_up(terms: Iterable[Column]) -> Column:
@@ -59,28 +59,40 @@ def round_half_up(value: Column, places: int) -> Column:
     return F.when(F.abs(scaled) < _WHOLE_DOUBLES, F.floor(scaled).cast("double")).otherwise(scaled) / scale
 
 
-def _quotient_to_tenths(dividend: Column, divisor: Column) -> Column:
-    """A non-negative exact quotient to one place, halves up, found by whole-number division."""
-    return F.call_function("div", dividend * 20 + divisor, F.nullif(divisor * 2, F.lit(0))) / 10.0
-
-
 def percentage(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, to one place with exact halves up; null if the whole is 0."""
-    return _quotient_to_tenths(part.cast("long") * 100, whole)
+    return F.call_function("div", part.cast("long") * 2000 + whole, F.nullif(whole * 2, F.lit(0))) / 10.0
+
+
+def _exact_sum(value: Column) -> tuple[Column, Column]:
+    """Aggregates: two decimals that add up to the sum, one whole and one small with 20 places.
+
+    Values in whole thousandths, which is nearly all, are added as integers, since decimals are slow. The whole
+    part is null if the sum does not fit.
+    """
+    thousandths = F.rint(value * 1000)
+    is_short = (thousandths / 1000 == value) & (F.abs(value) < _LARGEST_SHORT_VALUE)
+    short_sum = F.try_sum(F.when(is_short, thousandths).otherwise(0).cast("long"))
+    other = F.when(~is_short, value)
+    wholes = F.sum(F.rint(other).try_cast("decimal(25,0)"))
+    fraction = other.try_cast("decimal(37,20)") - F.rint(other).try_cast("decimal(17,0)")
+    fractions = F.sum(fraction.cast("decimal(23,20)"))
+    short_fraction = (short_sum % 1000).cast("decimal(3,0)") * F.lit(Decimal("0.001"))
+    whole = F.coalesce(wholes, F.lit(0)) + F.call_function("div", short_sum, F.lit(1000))
+    fits = F.max(F.abs(value)) < _LARGEST_EXACT_VALUE
+    return F.when(fits, whole), F.coalesce(fractions, F.lit(0)) + short_fraction
 
 
 def exact_mean(value: Column) -> Column:
     """Aggregate: the mean of the non-null values to one place, halves away from zero.
 
-    The sum is decimal, so the last digit does not depend on the order in which partitions are added. Values
-    in whole thousandths, which is nearly all, are added as integers, since decimals are slow. A group too
-    large for either falls back on doubles.
+    The sum is decimal, so the last digit does not depend on the order in which partitions are added. A value of
+    1e24 or more, which decimals cannot sum, is an error and never an inexact mean.
     """
-    thousandths = F.rint(value * 1000)
-    is_short = thousandths / 1000 == value
-    short_sum = F.try_sum(F.when(is_short, thousandths).otherwise(0).try_cast("long"))
-    long_sum = F.try_sum(F.when(~is_short, value).try_cast(_EXACT_TYPE))
-    total = short_sum * F.lit(Decimal("0.001")) + F.coalesce(long_sum, F.lit(0))
-    size = _quotient_to_tenths(F.abs(total), F.count(value))
-    fits = total.isNotNull() & (F.max(F.abs(value)) < _LARGEST_EXACT_VALUE)
-    return F.when(fits, F.when(total < 0, 0.0 - size).otherwise(size)).otherwise(F.round(F.avg(value), 1))
+    whole, fraction = _exact_sum(value)
+    count, twentieths_below = F.count(value), whole * 20 + F.floor(fraction * 20)
+    # Rounding to tenths needs the size of the sum in whole twentieths only.
+    raised = F.greatest(twentieths_below, -(whole * 20 + F.ceil(fraction * 20))) + count
+    size = ((raised - raised % (count * 2)) / (count * 20)).cast("double")
+    too_large = F.when(count > 0, F.raise_error("values are too large for an exact mean"))
+    return F.when(twentieths_below >= 0, size).when(twentieths_below < 0, 0.0 - size).otherwise(too_large)

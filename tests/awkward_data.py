@@ -61,6 +61,7 @@ BODIES = [
     (SOUND_BODY % (20, 70))[:-1],
     (SOUND_BODY % (20, 70)) + " and more",
     (SOUND_BODY % (20, 70)) + "]",
+    *(SOUND_BODY % (20, 70) + forged for forged in ('],"x":[1', ',{"is_end":true}', ',{"is_end":true}]}', ',{"x":[1')),
     (SOUND_BODY % (20, 70)) * 2,
     (SOUND_BODY % (20, 70)).replace('"', "'"),
     f"[{SOUND_BODY % (20, 70)}]",
