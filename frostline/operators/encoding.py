@@ -9,9 +9,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.features import ROUTE_FEATURE, ROW_FEATURES, derived_features, route_key
+from frostline.functions.features import MEASURED_FEATURES, ROUTE_FEATURE, ROW_FEATURES, derived_features, route_key
 from frostline.functions.numeric import add_up
 from frostline.functions.risk import decode_label, encode_label, risk_numeric
+from frostline.operators.lookups import lookup_spread
 from frostline.runtime import collect_bounded, materialize
 from frostline.schemas import CATEGORY_COLUMNS, RISK_CLASSES
 
@@ -138,6 +139,10 @@ class RouteRisk:
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add each row's route score, which is null for a route that has none."""
         scores = self.scores.select(F.col("route").alias("_route"), ROUTE_FEATURE)
+        if rows.isStreaming:
+            # Adaptive execution, which splits hot routes elsewhere, is off in a stream with state.
+            keyed = rows.drop(ROUTE_FEATURE).withColumn("_route", route_key())
+            return lookup_spread(keyed, scores, ["_route"], MEASURED_FEATURES).drop("_route")
         return rows.drop(ROUTE_FEATURE).join(scores, route_key() == F.col("_route"), "left").drop("_route")
 
     def for_training(self, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Adding master data to loads. A null or unknown name leaves that lookup's columns null.
 
 The short masters are broadcast after a check of their size. Tables that grow with the data, such as routes, get
-no such hint: once they are large, the join shuffles and adaptive execution splits the partitions of hot keys.
+no such hint: once they are large, the join shuffles and hot keys are split, by salting or by adaptive execution.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.operators.skew import estimated_bytes, is_broadcast_anyway, salted_join
 from frostline.schemas import ROUTE
 
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -28,8 +29,14 @@ class CargoMasters:
 
 def broadcast_if_small(master: DataFrame) -> DataFrame:
     """A master table marked for broadcast if its size is known and within the bound, else as it is."""
-    size = int(master._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(master) if size <= MAX_BROADCAST_BYTES else master
+    return F.broadcast(master) if estimated_bytes(master) <= MAX_BROADCAST_BYTES else master
+
+
+def lookup_spread(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row per key so that no task gets a whole hot key, whatever the session's settings."""
+    if is_broadcast_anyway(table):
+        return facts.join(table, list(keys), "left")
+    return salted_join(facts, table, keys, spread_by, "left")
 
 
 def lookup_grouped(facts: DataFrame, grouped: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,8 +65,11 @@ def with_cargo(loads: DataFrame, masters: CargoMasters) -> DataFrame:
     return with_equipment(with_product(loads, masters.products), masters.vehicles, masters.packaging)
 
 
-def with_route(loads: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add ``distance_km`` and the midpoint ``mid_lat``, ``mid_lon``, which needs all four coordinates."""
+def with_route(loads: DataFrame, routes: DataFrame, id_column: str = "trip_id") -> DataFrame:
+    """Add ``distance_km`` and the midpoint ``mid_lat``, ``mid_lon``, which needs all four coordinates.
+
+    The loads of a busy route are spread over the tasks by their id.
+    """
     lat = (F.col("origin_lat") + F.col("dest_lat")) / 2
     lon = (F.col("origin_lon") + F.col("dest_lon")) / 2
     midpoints = routes.select(
@@ -68,4 +78,4 @@ def with_route(loads: DataFrame, routes: DataFrame) -> DataFrame:
         F.when(lon.isNotNull(), lat).alias("mid_lat"),
         F.when(lat.isNotNull(), lon).alias("mid_lon"),
     )
-    return loads.join(midpoints, list(ROUTE), "left")
+    return lookup_spread(loads, midpoints, ROUTE, [id_column])

@@ -9,12 +9,26 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A stream cannot say which keys it will ask for, so it gets this many copies of the whole table.
+_STREAM_SALTS = 16
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which for stored rows comes from their files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether a table is so small that the session sends it to every task of a join unasked."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= threshold
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
@@ -23,8 +37,12 @@ def salted_join(
     A row of the table is copied once for every salt under which it is asked for, so a rare key is hardly copied
     at all and a hot one reaches every partition. ``how`` is an inner, left, semi or anti join.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession))))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    salts = _STREAM_SALTS if rows.isStreaming else shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    if rows.isStreaming:
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("long"))))
+    else:
+        copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

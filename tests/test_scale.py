@@ -1,6 +1,7 @@
 """What must hold for the jobs to work on far more data: hot keys are split and scans are narrow."""
 
 import re
+from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -50,11 +51,23 @@ def assert_every_join_splits_its_hot_key(plan: str):
     assert joins and set(joins) == {"SortMergeJoin(skew=true)"}, plan
 
 
-def test_trip_lookups_split_a_hot_route_day_and_cargo(spark, sample_dir, configure, monkeypatch, plan_of):
+def test_a_hot_route_in_one_input_split_is_spread_without_adaptive_execution(spark, sample_dir, configure):
+    trips = with_hot_row(read_table(spark, sample_dir, "trips"), "trip_id").coalesce(1)
+    routes = read_table(spark, sample_dir, "routes")
+    expected = lookups.with_route(trips, routes).collect()
+    configure(NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false", "spark.sql.maxSinglePartitionBytes": "0"})
+    found = lookups.with_route(trips, routes).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, expected))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 5
+
+
+def test_trip_lookups_split_a_hot_day_and_cargo(spark, sample_dir, configure, monkeypatch, plan_of):
     configure(NOTHING_IS_SMALL)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
-    trips = with_hot_row(read_table(spark, sample_dir, "trips"), "trip_id")
-    assessed = assessment.assess(versions.latest_trips(trips), inputs.trip_context(spark, sample_dir))
+    context = inputs.trip_context(spark, sample_dir)
+    routed = runtime.materialize(lookups.with_route(read_table(spark, sample_dir, "trips"), context.routes))
+    trips = weather.with_reading(versions.latest_trips(with_hot_row(routed, "trip_id")), context.readings)
+    assessed = assessment.grade_trips(lookups.with_cargo(trips, context.cargo), context.normals)
     assessed.collect()
     assert_every_join_splits_its_hot_key(plan_of(assessed))
 
