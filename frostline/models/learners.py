@@ -31,6 +31,9 @@ FOREST, BOOSTED = FAMILIES = ("forest", "boosted")
 # MLlib grows no deeper than this, so it stands for an unlimited depth.
 DEEPEST = 30
 
+# Beyond this depth it is cheaper to remember each row's node than to walk down to it again for every level.
+_DEEP = 10
+
 # Candidate thresholds per numeric feature.
 BINS = 64
 
@@ -47,7 +50,12 @@ class ForestSettings:
     def as_params(self) -> dict:
         """The settings under MLlib's names."""
         depth = DEEPEST if self.max_depth is None else self.max_depth
-        return {"numTrees": self.trees, "maxDepth": depth, "minInstancesPerNode": self.min_leaf_rows}
+        return {
+            "numTrees": self.trees,
+            "maxDepth": depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "cacheNodeIds": depth > _DEEP,
+        }
 
 
 @dataclass(frozen=True)

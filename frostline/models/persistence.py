@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from frostline.errors import TooLargeError
 from frostline.models.learners import BOOSTED, CLASSIFICATION, FOREST, REGRESSION, FittedModel
 from frostline.models.tree_model import MAX_NODES
-from frostline.models.trees import LEAF, Ensemble, Tree
+from frostline.models.trees import LEAF, Ensemble, Tree, tree_groups
 from frostline.runtime import run_concurrently
 from frostline.schemas import RISK_CLASSES
 
@@ -48,8 +49,6 @@ def classifier_trees(spark: SparkSession, classifier: FittedModel, path: str) ->
     A forest's outputs are class probabilities. Those of boosted trees are each class's log-odds against the
     rest, which MLlib defines as twice the weighted sum of its trees.
     """
-    if sum(part.totalNumNodes for part in classifier.parts) > MAX_NODES:
-        raise TooLargeError(f"the classifier has more than {MAX_NODES:,} nodes; limit its depth to explain it")
     folders = part_paths(path, CLASSIFICATION, classifier.family)
     trees = []
     if classifier.family == FOREST:
@@ -65,11 +64,20 @@ def classifier_trees(spark: SparkSession, classifier: FittedModel, path: str) ->
     return Ensemble(trees, is_averaged=classifier.family == FOREST)
 
 
-def _saved_trees(spark: SparkSession, folder: str) -> list[tuple[tuple, np.ndarray, np.ndarray]]:
-    """Per saved tree: its (feature, threshold, left, right) arrays, node statistics and node predictions."""
+def _saved_trees(spark: SparkSession, folder: str) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """Per saved tree: its (feature, threshold, left, right) arrays, node statistics and node predictions.
+
+    They are fetched in groups. All together they take less memory than MLlib's own copy of the model.
+    """
+    saved = spark.read.parquet(f"{folder}/data")
+    node_counts = [nodes for _, nodes in sorted(saved.groupBy("treeID").count().collect())]
+    for group in tree_groups(node_counts, MAX_NODES):
+        yield from _as_arrays(saved.where(F.col("treeID").between(group.start, group.stop - 1)))
+
+
+def _as_arrays(saved: DataFrame) -> list[tuple[tuple, np.ndarray, np.ndarray]]:
     nodes = (
-        spark.read.parquet(f"{folder}/data")
-        .selectExpr(
+        saved.selectExpr(
             "treeID AS tree",
             "nodeData.id AS node",
             f"if(nodeData.leftChild < 0, {LEAF}, nodeData.split.featureIndex) AS feature",

@@ -10,40 +10,46 @@ copy it into later filters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline import models
 from frostline.functions.features import is_complete
 from frostline.models.shapley import shapley_values, shapley_values_of
-from frostline.models.trees import Ensemble
+from frostline.models.trees import Ensemble, tree_groups
 from frostline.operators.encoding import Vocabulary
 
-# Trees are sent to every worker. At about 50 bytes a node this keeps a model near one gigabyte.
-MAX_NODES = 20_000_000
+# The most nodes that are collected or sent to the workers in one piece. A node takes about 50 to 70 bytes.
+MAX_NODES = 10_000_000
 
 # The array code travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(models)
 
 
 class _Evaluator(NamedTuple):
-    """What a task needs of a model: the ensemble, and how to get the features it splits on from a batch.
+    """What a task needs of a model: its trees in groups, and how to get the features it splits on from a batch.
 
     Each of ``sources`` is the position of a batch column and, for an indicator, the code of its level. The
-    ensemble's features are positions in ``sources``, so a large vocabulary costs no memory here.
+    trees' features are positions in ``sources``, so a large vocabulary costs no memory here. Outputs and Shapley
+    values both add up over the groups, and their sum is divided by ``divisor``.
     """
 
-    ensemble: Ensemble
+    groups: Sequence[Ensemble | Broadcast]
+    divisor: int
     sources: Sequence[tuple[int, int | None]]
 
+    def _combined(self, of_group: Callable[..., np.ndarray], *arguments: np.ndarray) -> np.ndarray:
+        groups = (group.value if isinstance(group, Broadcast) else group for group in self.groups)
+        return sum(of_group(group, *arguments) for group in groups) / self.divisor
+
     def features(self, batch: Sequence[pa.Array]) -> np.ndarray:
         """The (features, rows) matrix."""
         columns = [values.to_numpy(zero_copy_only=False) for values in batch]
@@ -52,15 +58,15 @@ class _Evaluator(NamedTuple):
 
     def outputs(self, batch: Sequence[pa.Array]) -> np.ndarray:
         """The (outputs, rows) predictions."""
-        return self.ensemble.predict(self.features(batch))
+        return self._combined(Ensemble.predict, self.features(batch))
 
     def impacts(self, batch: Sequence[pa.Array]) -> np.ndarray:
         """The (features, outputs, rows) Shapley values."""
-        return shapley_values(self.ensemble, self.features(batch))
+        return self._combined(shapley_values, self.features(batch))
 
     def impacts_on(self, outputs: pa.Array, batch: Sequence[pa.Array]) -> np.ndarray:
         """The (features, rows) Shapley values for the output that each row names."""
-        return shapley_values_of(self.ensemble, self.features(batch), outputs.to_numpy())
+        return self._combined(shapley_values_of, self.features(batch), outputs.to_numpy())
 
 
 def _in_equal_lists(values: pa.Array | np.ndarray, rows: int, absent: pa.Array | None = None) -> pa.Array:
@@ -88,8 +94,12 @@ class TreeModel:
 
     @cached_property
     def _evaluator(self) -> _Evaluator:
-        sources = self.vocabulary.sources
-        return _Evaluator(self.ensemble.renumbered(), [sources[position] for position in self.ensemble.used_features])
+        sources, trees = self.vocabulary.sources, self.ensemble.renumbered().trees
+        runs = tree_groups([len(tree.feature) for tree in trees], MAX_NODES)
+        groups = [Ensemble(trees[run], is_averaged=False) for run in runs]
+        if len(groups) > 1:
+            groups = list(map(SparkSession.active().sparkContext.broadcast, groups))
+        return _Evaluator(groups, self.ensemble.divisor, [sources[at] for at in self.ensemble.used_features])
 
     def outputs(self) -> Column:
         """The array of a row's raw outputs; null for a row that is not complete."""

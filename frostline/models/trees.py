@@ -33,20 +33,15 @@ class Tree(NamedTuple):
         return depth
 
     def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf that each column of a (features, rows) matrix reaches.
-
-        Every split is answered for all rows. On narrow integers that is faster than following each row.
-        """
-        node_number = np.min_scalar_type(-len(self.feature)).type
-
-        def below(node: int) -> np.ndarray:
-            if self.feature[node] == LEAF:
-                return node_number(node)
-            goes_right = features[self.feature[node]] > self.threshold[node]
-            left = below(self.left[node])
-            return left + goes_right.view(np.int8) * (below(self.right[node]) - left)
-
-        return np.broadcast_to(below(0), features.shape[1])
+        """The leaf that each column of a (features, rows) matrix reaches. All rows step down a level at a time."""
+        rows, values = np.arange(features.shape[1]), features.ravel()
+        first_value = np.maximum(self.feature, 0).astype(np.intp) * len(rows)
+        # A leaf is its own child, so rows that arrive early wait there.
+        children = np.where(self.feature == LEAF, np.arange(len(self.feature)), [self.left, self.right]).T.ravel()
+        nodes = np.zeros_like(rows)
+        for _ in range(self.depth):
+            nodes = children[2 * nodes + (values[first_value[nodes] + rows] > self.threshold[nodes])]
+        return nodes
 
     def mean_outputs(self) -> np.ndarray:
         """The outputs when nothing is known of a row: the leaves weighted by cover."""
@@ -54,6 +49,17 @@ class Tree(NamedTuple):
         return np.average(self.outputs[is_leaf], axis=0, weights=self.cover[is_leaf])
 
 
+def tree_groups(node_counts: Sequence[int], max_nodes: int) -> list[slice]:
+    """Runs of consecutive trees with at most ``max_nodes`` together; a larger tree is a run of its own."""
+    firsts, held = [0], 0
+    for tree, nodes in enumerate(node_counts):
+        if held and held + nodes > max_nodes:
+            firsts.append(tree)
+            held = 0
+        held += nodes
+    return list(map(slice, firsts, [*firsts[1:], len(node_counts)]))
+
+
 class Ensemble(NamedTuple):
     """Trees whose outputs are averaged, as in a forest, or added, as in boosting."""
 
