@@ -81,7 +81,8 @@ class Bundle(Predictor):
         trees = classifier_trees(spark, self.classifier, f"{self.path}/{MODEL_FOLDERS[CLASSIFICATION]}")
         return TreeModel(trees, self.encoder.vocabulary)
 
-    def _predict(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
+    def with_raw_predictions(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
+        """Add the named probabilities and hours, and the route score that they rest on."""
         vocabulary, complete = self.encoder.vocabulary, is_complete()
         # MLlib takes no missing values: an incomplete row goes through as zeros and its answer is discarded.
         zeros = F.array_repeat(F.lit(0.0), len(vocabulary.names))

@@ -27,7 +27,7 @@ class Predictor(ABC):
         """The classifier's trees, ready to explain the rows that ``score`` returns."""
 
     @abstractmethod
-    def _predict(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
+    def with_raw_predictions(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
         """Add the named columns: an array of class probabilities and the hours, null for incomplete rows."""
 
     def score(self, loads: DataFrame) -> DataFrame:
@@ -44,5 +44,5 @@ class Predictor(ABC):
             **probability_columns(probabilities),
             PREDICTED_HOURS: round_half_up(F.col("_hours"), 1),
         }
-        raw = self._predict(labelled, "_probabilities", "_hours")
+        raw = self.with_raw_predictions(labelled, "_probabilities", "_hours")
         return raw.withColumns(predictions).drop("_probabilities", "_hours")

@@ -78,7 +78,8 @@ class SavedModels(Predictor):
         """The serving classifier."""
         return self.models[RISK_FOREST]
 
-    def _predict(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
+    def with_raw_predictions(self, loads: DataFrame, probabilities: str, hours: str) -> DataFrame:
+        """Add the named probabilities and hours of the serving pair."""
         classifier, regressor = (self.models[name].outputs() for name in SERVING_MODELS)
         return loads.withColumns({probabilities: classifier, hours: regressor[0]})
 

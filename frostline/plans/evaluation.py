@@ -23,7 +23,7 @@ from frostline.models.saved import (
 from frostline.models.summary import SUMMARY_FILE, TrainingSummary
 from frostline.operators import evaluation
 from frostline.operators.versions import usable_shipments
-from frostline.plans.inputs import saved_models
+from frostline.plans.inputs import saved_models, shipment_records
 from frostline.runtime import materialize, output_folder, small_table
 from frostline.schemas import BOOLEAN, DOUBLE, TEXT, struct
 from frostline.sources import files
@@ -37,7 +37,7 @@ def _predicted(spark: SparkSession, data_dir: str, predictions: Mapping[str, Pre
 
     Records are scored before the latest ones are picked, so that shuffle carries predictions, not features.
     """
-    records = saved_models(spark, data_dir, list(predictions)).with_outputs(read_table(spark, data_dir, "shipments"))
+    records = saved_models(spark, data_dir, list(predictions)).with_outputs(shipment_records(spark, data_dir))
     return usable_shipments(records.withColumns({model: read(model) for model, read in predictions.items()}))
 
 

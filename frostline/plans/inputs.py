@@ -7,23 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.errors import MissingModelError
-from frostline.models.bundle import Bundle
 from frostline.models.predictor import Predictor
 from frostline.models.saved import SERVING_MODELS, SavedModels
+from frostline.models.service import load_models, model_folders
 from frostline.operators import versions, weather
 from frostline.operators.assessment import TripContext
 from frostline.operators.lookups import CargoMasters
 from frostline.sources.tables import has_parquet_table, read_table
 
 
+def shipment_records(spark: SparkSession, data_dir: str, only_files: Sequence[str] = ()) -> DataFrame:
+    """All versions of the shipments. Those of a CSV file may share one arrival time, so they are checked first."""
+    records = read_table(spark, data_dir, "shipments", only_files)
+    if not has_parquet_table(spark, data_dir, "shipments"):
+        versions.require_ordered_versions(records)
+    return records
+
+
 def current_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment once, as it was last reported."""
-    return versions.latest_shipments(read_table(spark, data_dir, "shipments"))
+    return versions.latest_shipments(shipment_records(spark, data_dir))
 
 
 def usable_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current shipments that are complete and have both inspection results."""
-    return versions.usable_shipments(read_table(spark, data_dir, "shipments"))
+    return versions.usable_shipments(shipment_records(spark, data_dir))
 
 
 def current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +73,7 @@ def saved_models(spark: SparkSession, folder: str, names: Sequence[str] = SERVIN
 def serving_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Predictor:
     """The classifier and the regressor that score loads.
 
-    ``model_dir`` holds a trained bundle or a ``model_trees`` table. Without it, the data folder's
-    ``model_trees`` is used.
+    ``model_dir`` holds a trained bundle, a ``model_trees`` table, or the releases of ``retrain_and_promote``.
+    Without it, the data folder's ``model_trees`` is used.
     """
-    if model_dir and not has_parquet_table(spark, model_dir, "model_trees"):
-        return Bundle.load(spark, model_dir)
-    return saved_models(spark, model_dir or data_dir)
+    return load_models(spark, model_folders(spark, model_dir or data_dir))

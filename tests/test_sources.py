@@ -5,16 +5,17 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from frostline.errors import FrostlineError, MissingInputError, MissingModelError, TooLargeError
+from frostline.errors import FrostlineError, KeyViolationError, MissingInputError, MissingModelError, TooLargeError
 from frostline.models import saved
 from frostline.plans import inputs
 from frostline.plans.ingest import check_file_headers
-from frostline.plans.reports import route_wise_risk
+from frostline.plans.reports import risk_distribution, route_wise_risk
 from frostline.plans.warehouse import export_shipments_csv
 from frostline.schemas import SCORING, SHIPMENT
 from frostline.sources import csv_files
-from frostline.sources.tables import input_fingerprint, read_table
+from frostline.sources.tables import SPLITTABLE_CSV_SETTING, STANDARD_MASTERS_SETTING, input_fingerprint, read_table
 from tests.support import assert_same_rows, csv_rows, deliver, frame, shipment, table_rows
 
 
@@ -55,6 +56,29 @@ def test_a_plain_shipment_file_serves_as_the_shipments_table(spark, sample_dir,
     assert_same_rows(route_wise_risk(spark, str(tmp_path)), route_wise_risk(spark, sample_dir))
 
 
+def test_one_large_file_is_shared_by_several_tasks_on_request(spark, configure, tmp_path):
+    shipments = frame(spark, "shipments", (shipment(number, origin='Port "X", North') for number in range(3_000)))
+    csv_files.write_shipments(shipments.coalesce(1), str(tmp_path / "shipments.csv"))
+    configure({"spark.sql.files.maxPartitionBytes": "64k", SPLITTABLE_CSV_SETTING: "true"})
+    read_back = read_table(spark, str(tmp_path), "shipments")
+    assert read_back.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(read_back.drop("received_at"), shipments.drop("received_at"))
+
+
+def test_rows_of_a_plain_file_that_disagree_about_a_shipment_are_reported(spark, tmp_path):
+    rows = [shipment(6), shipment(6), shipment(7), shipment(7, spoilage_risk="High")]
+    csv_files.write_shipments(frame(spark, "shipments", rows).coalesce(1), str(tmp_path / "shipments.csv"))
+    with pytest.raises(KeyViolationError, match="such as: 7$"):
+        risk_distribution(spark, str(tmp_path))
+
+
+def test_the_standard_masters_stand_in_only_on_request(spark, configure, tmp_path):
+    with pytest.raises(MissingInputError, match=f"no table products; set {STANDARD_MASTERS_SETTING}"):
+        read_table(spark, str(tmp_path), "products")
+    configure({STANDARD_MASTERS_SETTING: "true"})
+    assert read_table(spark, str(tmp_path), "products").count() == 8
+
+
 def test_an_export_refuses_to_replace_its_own_input(spark, tmp_path):
     csv_files.write_shipments(frame(spark, "shipments", [shipment(1)]), str(tmp_path / "shipments.csv"))
     with pytest.raises(FrostlineError, match="its own input"):
