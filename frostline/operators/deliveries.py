@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Container, Iterator
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,23 +23,21 @@ def _arrived_in(arrival: str, delivery: Row) -> Column:
 
 
 def pending_deliveries(
-    records: DataFrame, arrival: str, applied: Mapping[str, int], per_step: int = DELIVERIES_PER_STEP
-) -> Iterator[tuple[dict[str, int], DataFrame]]:
-    """The deliveries still to be applied, oldest first and a few at a time: their sizes and their records.
+    records: DataFrame, arrival: str, done: Container[str], per_step: int = DELIVERIES_PER_STEP
+) -> Iterator[tuple[list[str], DataFrame]]:
+    """The deliveries that are not ``done``, oldest first and a few at a time: their names and their records.
 
-    A delivery is all records of one UTC month of ``arrival``, named ``YYYY-MM``. It is pending unless
-    ``applied`` holds it at its present size, so a month that has grown since its last merge is taken again.
+    A delivery is all records of one UTC month of ``arrival``, named ``YYYY-MM``.
     """
-    sizes = records.groupBy(utc_month(arrival).alias("month")).agg(F.count("*").alias("size"))
-    deliveries = sizes.select(
+    months = records.select(utc_month(arrival).alias("month")).distinct()
+    deliveries = months.select(
         month_text("month").alias("name"),
         F.unix_date("month").alias("first_day"),
         F.unix_date(F.add_months("month", 1)).alias("day_after"),
-        "size",
     )
     found = collect_bounded(deliveries, _MAX_DELIVERIES, "monthly deliveries")
-    pending = sorted((row for row in found if applied.get(row.name) != row.size), key=lambda row: row.first_day)
+    pending = sorted((row for row in found if row.name not in done), key=lambda row: row.first_day)
     for start in range(0, len(pending), per_step):
         step = pending[start : start + per_step]
         delivered = records.where(any_of(_arrived_in(arrival, delivery) for delivery in step))
-        yield {delivery.name: delivery.size for delivery in step}, delivered
+        yield [delivery.name for delivery in step], delivered

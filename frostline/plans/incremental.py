@@ -1,11 +1,14 @@
 """Jobs that merge what is new into stored tables instead of rebuilding them.
 
-Run one again with the same ``output_dir`` and it carries on from its last commit. Deliveries may come in any
-order or twice: every merge keeps the same winner whichever rows it sees first.
+Run one again with the same ``output_dir`` and it carries on from its last commit, reading only the input files that
+are new or were written again. Deliveries may come in any order, in parts or twice: every merge keeps the same
+winner whichever rows it sees first.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +19,14 @@ from frostline.functions.features import is_complete
 from frostline.operators import assessment, corrections, versions
 from frostline.operators.deliveries import DELIVERIES_PER_STEP, pending_deliveries
 from frostline.plans import inputs
-from frostline.runtime import materialize, materialized, output_folder, run_concurrently
+from frostline.runtime import collect_bounded, materialize, materialized, output_folder, run_concurrently, small_table
 from frostline.schemas import BOOLEAN, DOUBLE, LONG, TABLES, TEXT, TIMESTAMP, struct
 from frostline.sources.store import StoredTable, TableStore, TableVersion
-from frostline.sources.tables import read_table
+from frostline.sources.tables import read_table, table_files
+
+MAX_NEW_FILES = 5_000_000
+
+APPLIED_FILES = StoredTable("applied_files", struct(path=TEXT, length=LONG, modified_at_ms=LONG))
 
 SHIPMENTS = StoredTable(
     "shipments",
@@ -80,6 +87,31 @@ REASSESSMENTS = StoredTable(
 )
 
 
+def _merge_new_files(
+    store: TableStore, data_dir: str, table: str, merge: Callable[[DataFrame], Iterable[TableVersion]], per_step: int
+) -> None:
+    """Commit what ``merge`` writes for the deliveries in those files of a table that the store has not seen.
+
+    A delivery is recorded with a digest of the files it was taken from, so only a run that resumes on the very same
+    files skips it. The files count as applied once all their deliveries are.
+    """
+    spark, identity = store.spark, APPLIED_FILES.schema.names
+    listed = table_files(spark, data_dir, table).select("path", "length", F.unix_millis("modified_at")).toDF(*identity)
+    unseen = listed.join(store.read(APPLIED_FILES), identity, "left_anti")
+    if not (new_files := sorted(collect_bounded(unseen, MAX_NEW_FILES, f"new files of {table}"))):
+        return
+    paths, source = [file.path for file in new_files], hashlib.sha256(repr(new_files).encode()).hexdigest()
+    if table == "shipments":
+        records, arrival = inputs.shipment_records(spark, data_dir, paths), "received_at"
+    else:
+        records, arrival = read_table(spark, data_dir, table, paths), "uploaded_at"
+
+    done = {name for name, its_source in store.applied.items() if its_source == source}
+    for names, delivered in pending_deliveries(records, arrival, done, per_step):
+        store.commit(merge(delivered), applied=dict.fromkeys(names, source))
+    store.commit([store.append(APPLIED_FILES, small_table(spark, new_files, APPLIED_FILES.schema))])
+
+
 def upsert_shipments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, per_step: int = DELIVERIES_PER_STEP
 ) -> DataFrame:
@@ -88,9 +120,11 @@ def upsert_shipments(
     Returns that table: each shipment's latest version, and when the shipment was first heard of.
     """
     store = TableStore(spark, output_folder(spark, output_dir))
-    records = read_table(spark, data_dir, "shipments").withColumn("first_received_at", F.col("received_at"))
-    for sizes, delivered in pending_deliveries(records, "received_at", store.applied, per_step):
-        store.commit([store.merge(SHIPMENTS, delivered)], applied=sizes)
+
+    def merge(delivered: DataFrame) -> list[TableVersion]:
+        return [store.merge(SHIPMENTS, delivered.withColumn("first_received_at", F.col("received_at")))]
+
+    _merge_new_files(store, data_dir, "shipments", merge, per_step)
     return store.read(SHIPMENTS)
 
 
@@ -102,12 +136,14 @@ def refresh_monthly_trend(
     Only the shipments that a delivery names are looked at again.
     """
     store = TableStore(spark, output_folder(spark, output_dir))
-    records = read_table(spark, data_dir, "shipments")
-    for sizes, delivered in pending_deliveries(records, "received_at", store.applied, per_step):
+
+    def merge(delivered: DataFrame) -> list[TableVersion]:
         with materialized(corrections.delivered_versions(delivered)) as incoming:
             writes = [partial(store.merge, DELIVERED_VERSIONS, incoming), partial(_revise_trend, store, incoming)]
             merged, revised = run_concurrently(spark, writes)
-        store.commit([merged, *revised], applied=sizes)
+        return [merged, *revised]
+
+    _merge_new_files(store, data_dir, "shipments", merge, per_step)
     return store.read(TREND_LOG)
 
 
@@ -130,10 +166,13 @@ def upsert_latest_predictions(
     An upload that is too incomplete to score leaves the earlier prediction standing.
     """
     store = TableStore(spark, output_folder(spark, output_dir))
-    models, loads = inputs.serving_models(spark, data_dir, model_dir), read_table(spark, data_dir, "batch_rows")
-    for sizes, uploaded in pending_deliveries(loads, "uploaded_at", store.applied, per_step):
+    models = inputs.serving_models(spark, data_dir, model_dir)
+
+    def merge(uploaded: DataFrame) -> list[TableVersion]:
         scored = models.score(uploaded.where(F.isnotnull("consignment_ref") & is_complete()))
-        store.commit([store.merge(LATEST_PREDICTIONS, scored, is_costly=True)], applied=sizes)
+        return [store.merge(LATEST_PREDICTIONS, scored, is_costly=True)]
+
+    _merge_new_files(store, data_dir, "batch_rows", merge, per_step)
     return store.read(LATEST_PREDICTIONS)
 
 

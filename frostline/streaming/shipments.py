@@ -17,7 +17,7 @@ from frostline.operators.assessment import assess
 from frostline.operators.reports import with_high_risk_pct
 from frostline.plans.incremental import ASSESSMENTS
 from frostline.plans.inputs import trip_context
-from frostline.runtime import materialized, output_folder, run_concurrently
+from frostline.runtime import materialized, output_folder, run_concurrently, scratch_tables
 from frostline.schemas import DATE, DOUBLE, LONG, ROUTE, SHIPMENT, TEXT, TIMESTAMP, struct
 from frostline.sources import inbox
 from frostline.sources.store import StoredTable, TableStore, TableVersion
@@ -114,11 +114,14 @@ def stream_route_risk(
     """
 
     def merge(store: TableStore, records: DataFrame) -> list[TableVersion]:
-        with materialized(versions.latest_shipments(records)) as incoming:
+        with scratch_tables() as write_down:
+            incoming = write_down(versions.latest_shipments(records))
             known, published = store.read(COUNTED_SHIPMENTS), store.read(ROUTE_REPORT)
+            if store.folders(COUNTED_SHIPMENTS):
+                known = write_down(store.earlier_versions(COUNTED_SHIPMENTS, incoming))
             report = with_high_risk_pct(corrections.corrected_counts(published, known, incoming, ROUTE))
             writes = [
-                partial(store.merge, COUNTED_SHIPMENTS, incoming),
+                partial(store.merge, COUNTED_SHIPMENTS, incoming, earlier=known),
                 partial(store.replace, ROUTE_REPORT, report),
             ]
             return run_concurrently(records.sparkSession, writes)
@@ -137,8 +140,8 @@ def stream_load_shipment_files(
     """
 
     def merge(store: TableStore, dropped: DataFrame) -> list[TableVersion]:
-        parsed = inbox.parse_records(dropped, "history", require_id=True).drop("bad_fields", "extras")
-        with materialized(parsed) as records:
+        parsed = inbox.parse_records(dropped, "history", require_id=True)
+        with materialized(parsed.select(*FILED_SHIPMENTS.schema.names, "defect", "line")) as records:
             writes = [
                 partial(store.merge, FILED_SHIPMENTS, inbox.sound_records(records)),
                 partial(store.merge, QUARANTINE, inbox.quarantined_records(records)),
