@@ -35,6 +35,11 @@ def split_lines(content: Column) -> Column:
     return F.array_remove(F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def up_to_first_line(content: Column) -> Column:
+    """A file cut off behind its first non-empty line."""
+    return F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}?+(?:\r?+\n)*+[^\n]*+\n?+", 0)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -46,6 +51,16 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), F.transform(quoted, _unquote))
 
 
+def join_fields(fields: Column) -> Column:
+    """Fields as one line. A field is quoted if a reader would otherwise split it or drop one of its characters."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(f'[,"\r{_BYTE_ORDER_MARK}]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",")
+
+
 def parse_field(text: Column, kind: DataType) -> Column:
     """A field as a value of ``kind``; null if it is empty or not written in that type's format.
 

@@ -98,3 +98,16 @@ LOAD_FILES_ALL_OR_NOTHING = query(
         if(bool_or(finding <> 'record'), 0, count(finding)) AS loaded_rows
     FROM files LEFT JOIN findings USING (file_id) WHERE kind = 'history' GROUP BY file_id, files.status""",
 )
+
+_DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in SHIPMENT.names)
+_VERSIONS = f"count(DISTINCT ({', '.join(SHIPMENT.names)}))"
+
+CONFLICTING_FILE_RECORDS = query(
+    typed_records("history", SHIPMENT),
+    f"""per_id AS (
+        SELECT shipment_id, {_VERSIONS} AS versions, concat_ws(',', {_DIFFERING}) AS differing_columns
+        FROM typed GROUP BY 1)""",
+    f"per_file AS (SELECT file_id, shipment_id, {_VERSIONS} > 1 AS within_file FROM typed GROUP BY 1, 2)",
+    """SELECT file_id, record_no, shipment_id, versions, differing_columns, within_file
+    FROM typed JOIN per_id USING (shipment_id) JOIN per_file USING (file_id, shipment_id) WHERE versions > 1""",
+)

@@ -54,3 +54,44 @@ SCORE_UPLOADED_FILES = query(
     scored("typed"),
     "SELECT file_id, record_no, product_category, spoilage_risk, predicted_remaining_shelf_life_hr FROM scored",
 )
+
+REROUTE_HIGH_RISK_LOADS = query(
+    SCORED_BATCHES,
+    """candidates AS MATERIALIZED (
+        SELECT s.*, r.destination AS hub, r.distance_km AS hub_distance_km, least(3, transit_duration_hr) AS stop,
+            (transit_duration_hr - stop) * r.distance_km / s.distance_km + stop AS new_transit
+        FROM scored s LEFT JOIN routes r ON r.origin = s.origin AND r.destination <> s.origin
+            AND r.destination IS DISTINCT FROM s.destination AND r.distance_km > 0 AND r.distance_km < s.distance_km
+        WHERE spoilage_risk = 'High'
+        QUALIFY row_number() OVER (PARTITION BY load_no ORDER BY r.distance_km, r.destination) = 1)""",
+    """rerouted AS MATERIALIZED (
+        SELECT batch_id, line_no, predicted_remaining_shelf_life_hr AS old_remaining_hr, hub, hub_distance_km,
+            hub_distance_km AS distance_km, new_transit AS transit_duration_hr,
+            if(c.transit_duration_hr = 0, temp_excursion_hours,
+                temp_excursion_hours * new_transit / c.transit_duration_hr) AS temp_excursion_hours,
+            product_category, vehicle_type, packaging_quality, ambient_temp_c, humidity_pct, effective_transit_temp_c,
+            safe_temp_min_c, safe_temp_max_c, base_shelf_life_hr
+        FROM candidates c)""",
+    f"""SELECT batch_id, line_no, old_remaining_hr, hub, hub_distance_km, spoilage_risk AS new_risk,
+        predicted_remaining_shelf_life_hr AS new_remaining_hr,
+        if(spoilage_risk IN ('Medium', 'Low'), 'reroute', 'expedite') AS action
+    FROM ({query(scored("rerouted"), "FROM scored")})""",
+)
+
+RETURN_SCORED_FILES = query(
+    typed_records("scoring", SCORING),
+    scored("typed"),
+    """layouts AS (
+        SELECT file_id, header || [name FOR name IN ['spoilage_risk', 'predicted_remaining_shelf_life_hr']
+            IF NOT list_contains(header, name)] AS names
+        FROM files WHERE kind = 'scoring' AND status = 'ok')""",
+    """SELECT file_id, 0::BIGINT AS line_no, names AS fields FROM layouts
+    UNION ALL
+    SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY record_no),
+        [coalesce(CASE place
+            WHEN list_position(names, 'spoilage_risk') THEN spoilage_risk
+            WHEN list_position(names, 'predicted_remaining_shelf_life_hr')
+                THEN printf('%.1f', predicted_remaining_shelf_life_hr)
+            ELSE fields[place] END, '') FOR place IN range(1, len(names) + 1)]
+    FROM scored JOIN records USING (file_id, record_no) JOIN layouts USING (file_id)""",
+)
