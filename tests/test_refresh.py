@@ -1,5 +1,6 @@
 """The whole chain, and the command line that starts it and every other job."""
 
+import inspect
 from unittest import mock
 
 import pytest
@@ -8,17 +9,19 @@ from frostline import cli
 from frostline.catalog import JOBS
 from frostline.models.learners import ForestSettings
 from frostline.models.tuning import FULL_SEARCH, Search
-from frostline.plans import refresh, what_if
-from frostline.schemas import TABLES
+from frostline.plans import refresh, warehouse, what_if
+from frostline.schemas import SCORING, TABLES
 from frostline.streaming.runner import Pace
-from tests.support import copy_tables, csv_rows, deliver, table_rows
+from tests.support import SOUND_SHIPMENT, copy_tables, csv_rows, deliver, table_rows
 
 ONE_SMALL_CANDIDATE = Search({"trees": [3], "max_depth": [3]}, {"trees": [1], "max_depth": [2]}, folds=2)
 
 
-def test_a_refresh_resumes_after_a_stop_and_starts_over_on_new_input(spark, sample_dir, tmp_path):
-    data_dir = copy_tables(sample_dir, tmp_path / "data", *TABLES.keys() - {"model_trees"})
-    output = tmp_path / "output"
+def test_a_refresh_resumes_after_a_stop_and_repeats_only_what_new_input_affects(spark, sample_dir, tmp_path):
+    data_dir = copy_tables(sample_dir, tmp_path / "data", *TABLES.keys() - {"model_trees", "inbox_files"})
+    output, upload = tmp_path / "output", tmp_path / "data" / "inbox" / "scoring" / "a.csv"
+    upload.parent.mkdir(parents=True)
+    upload.write_text(",".join(SCORING.names) + "\n" + ",".join(str(SOUND_SHIPMENT[name]) for name in SCORING.names))
 
     def run():
         outcomes = refresh.full_refresh(spark, data_dir, str(output), ONE_SMALL_CANDIDATE)
@@ -31,7 +34,8 @@ def test_a_refresh_resumes_after_a_stop_and_starts_over_on_new_input(spark, samp
 
     trip_ids = {row["trip_id"] for row in table_rows(data_dir, "trips")}
     assert steps["assess_trips"].rows == len(csv_rows(output / "assessed" / "shipments.csv")) == len(trip_ids)
-    loaded = {row.shipment_id for row in spark.read.parquet(str(output / "warehouse" / "shipments")).collect()}
+    tables = warehouse.read_warehouse(spark, str(output / "warehouse"))
+    loaded = {row.shipment_id for row in tables["shipments"].collect()}
     assert steps["build_warehouse"].rows == len(loaded) and loaded & trip_ids and loaded - trip_ids
     assert steps["score_uploads"].rows == len(csv_rows(output / "uploads" / "predictions.csv")) > 0
     answers = csv_rows(output / "plans" / "answers.csv")
@@ -39,6 +43,9 @@ def test_a_refresh_resumes_after_a_stop_and_starts_over_on_new_input(spark, samp
     assert all(answer["spoilage_risk"] and answer["drivers"] for answer in answers)
 
     assert {step.status for step in run().values()} == {"reused"}
+    upload.write_text(upload.read_text().replace("Alder", "Aspen"))
+    assert [name for name, step in run().items() if step.status != "reused"] == ["score_uploads"]
+    assert [row["origin"] for row in csv_rows(output / "uploads" / "predictions.csv")] == ["Aspen"]
     deliver(tmp_path / "data", trips=table_rows(data_dir, "trips")[:1])
     with mock.patch.object(refresh, "assess", side_effect=InterruptedError), pytest.raises(InterruptedError):
         run()
@@ -52,6 +59,11 @@ def test_every_job_has_a_command_with_help(capsys):
         assert f"usage: frostline {name}" in capsys.readouterr().out
 
 
+def test_every_job_that_tunes_defaults_to_the_full_search():
+    signatures = (inspect.signature(job).parameters for job in JOBS.values())
+    assert [own["search"].default for own in signatures if "search" in own] == [FULL_SEARCH] * 4
+
+
 def test_options_become_the_parameters_of_a_job():
     parse = cli.build_parser().parse_args
     assert parse(["train_model_bundle", "data"]).search is FULL_SEARCH
