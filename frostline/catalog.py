@@ -20,6 +20,7 @@ from frostline.plans import (
     scoring,
     training,
     trips,
+    upkeep,
     warehouse,
     what_if,
 )
@@ -37,6 +38,7 @@ JOB_MODULES = (
     features,
     training,
     evaluation,
+    upkeep,
     scoring,
     what_if,
     explanations,

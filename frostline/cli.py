@@ -8,7 +8,7 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from frostline.catalog import JOBS, Job
@@ -16,13 +16,17 @@ from frostline.errors import FrostlineError
 from frostline.models.tuning import FULL_SEARCH, QUICK_SEARCH, Search
 from frostline.runtime import build_session
 from frostline.sources.csv_files import write_csv
-from frostline.sources.tables import write_table
+from frostline.sources.tables import SPLITTABLE_CSV_SETTING, STANDARD_MASTERS_SETTING, write_table
 
 SEARCHES = {"full": FULL_SEARCH, "quick": QUICK_SEARCH}
 
 _FOLDER_HELP = {
     "output_dir": "where the job writes (default: a new folder under spark.checkpoint.dir)",
-    "model_dir": "a trained bundle (default: the model_trees table of the data folder)",
+    "model_dir": "a trained bundle or a folder of releases (default: the model_trees table of the data folder)",
+}
+_SWITCHES = {
+    "--splittable-csv": (SPLITTABLE_CSV_SETTING, "no CSV table has a quoted line break, so many tasks may read one"),
+    "--standard-masters": (STANDARD_MASTERS_SETTING, "use the standard master data where the data folder has none"),
 }
 
 
@@ -65,28 +69,33 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("data_dir", help="the folder that holds the input tables")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         _add_option(parser, parameter)
+    for flag, (setting, meaning) in _SWITCHES.items():
+        parser.add_argument(flag, dest="switches", action="append_const", const=setting, default=[], help=meaning)
     parser.add_argument("--save", metavar="PATH", help="write the result: as CSV to a .csv path, else as Parquet")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, documented by the job's own docstring."""
     parser = argparse.ArgumentParser("frostline", description="Spoilage risk analytics for perishable freight.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         _add_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, path, shown_rows = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("frostline").setLevel(logging.INFO)
+    spark = build_session(f"frostline {name}")
+    for setting in options.pop("switches"):
+        spark.conf.set(setting, "true")
     try:
-        result = JOBS[name](build_session(f"frostline {name}"), **options)
+        result = jobs[name](spark, **options)
     except FrostlineError as error:
         print(f"frostline {name}: {error}", file=sys.stderr)
         return 1
