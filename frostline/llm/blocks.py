@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from frostline.llm.documents import ids_and_texts
 from frostline.operators.skew import shuffle_width
+from frostline.runtime import ship_package
 
 SMALLEST_BLOCK_BYTES = 1 << 20
 LARGEST_BLOCK_BYTES = 1 << 24
@@ -43,6 +44,7 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int | None = None) -> Blocks:
         """Cut a corpus into blocks of about ``block_bytes``; by default, into a few per shuffle partition."""
+        ship_package(docs.sparkSession)
         rows = ids_and_texts(docs)
         total = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
         if block_bytes is None:

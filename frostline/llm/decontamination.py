@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from frostline.llm.arrays import distinct, find, karp_rabin, opens_run, ranges
+from frostline.llm.arrays import bounds_of, distinct, find, karp_rabin, opens_run, ranges
 from frostline.llm.documents import ids_and_texts, whole_text
 from frostline.llm.text import Words, chunks, is_alphanumeric
 from frostline.llm.tiling import Tile, greedy_tiles
-from frostline.runtime import materialize
+from frostline.runtime import materialize, ship_package
 
 _FILTER_BITS = 24
+# A seed that many texts and many items share makes many hits, so only about this many are listed at a time.
+_HITS_AT_ONCE = 1 << 20
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -64,7 +67,12 @@ class SeedIndex:
             return
         texts = words.owners[starts[likely[shared]]]
         texts, seeds = np.divmod(distinct(texts * len(self._seeds) + seeds[shared]), len(self._seeds))
+        firsts = np.flatnonzero(opens_run(texts))
+        cuts = firsts[opens_run(bounds_of(self._uses[seeds])[firsts] // _HITS_AT_ONCE)]
+        for first, end in pairwise([*cuts, len(texts)]):
+            yield from self._well_covered(texts[first:end], seeds[first:end], threshold)
 
+    def _well_covered(self, texts: np.ndarray, seeds: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
         positions = self._seed_starts[ranges(self._first_of_seed[seeds], self._uses[seeds])]
         texts = np.repeat(texts, self._uses[seeds])
         texts, positions = np.divmod(np.sort(texts * len(self._words) + positions), len(self._words))
@@ -116,6 +124,7 @@ def benchmark_matches(
     """
     if min_match < 1 or threshold <= 0:
         raise ValueError("the shortest match and the threshold must be above 0")
+    ship_package(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text")).distinct()
     slices = 1 + (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // index_bytes
     slice_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))

@@ -55,6 +55,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return rows.join(repeated, "doc_id", "left_anti").unionByName(chosen).select("row.*")
 
 
+def even_draw(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """The ``count`` rows with the smallest hashes, in that order.
+
+    Rows far beyond the expected cut are dropped first, so that tasks do not each send their own ``count`` rows.
+    """
+    place = F.xxhash64(F.lit(seed), *rows.columns)
+    share = min((2 * count + 100) / max(rows.count(), 1), 1.0)
+    return rows.where(place / 2.0**64 + 0.5 <= share).orderBy(place).limit(count)
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``. Other values and null ids are ignored; in a conflict 0 wins."""
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(column).cast("int").alias("label"))

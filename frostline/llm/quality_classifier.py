@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import row_sums
-from frostline.llm.documents import binary_labels, ids_and_texts
+from frostline.llm.documents import binary_labels, even_draw, ids_and_texts
 from frostline.llm.subwords import Subwords
 from frostline.llm.text import chunks
 from frostline.operators.skew import is_short
-from frostline.runtime import materialize, materialized
+from frostline.runtime import materialize, materialized, ship_package
 from frostline.sources import files
 
 _SLICE = 1 << 16
@@ -29,7 +29,7 @@ _SLICES = "slice long, weight double, values array<float>"
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. At most ``max_rows`` labelled documents are learned from, drawn evenly by a hash of their ids.
+    """How to fit. At most ``max_rows`` labelled documents are learned from, drawn evenly by a hash.
 
     In each of the ``passes`` a block of ``block_bytes`` takes ``steps`` steps, or one per document if that is more.
     """
@@ -61,6 +61,7 @@ class QualityClassifier:
 
         The output layer is linear, so tasks need only each bucket's two logits and can average those.
         """
+        ship_package(spark)
         subwords, shared = self.subwords, spark.sparkContext.broadcast(self.vectors[-2:] @ self.vectors[:-2].T)
 
         def probability(texts: pa.Array) -> pa.Array:
@@ -164,8 +165,9 @@ def train_classifier(
     Null labels and ids are ignored, and 0 wins where an id has both labels. A null text is empty. Without any
     labelled document, every score is 0.5.
     """
-    drawn = binary_labels(labels, label_column).join(ids_and_texts(docs), "doc_id", "left_semi")
-    drawn = materialize(drawn.orderBy(F.xxhash64(F.lit(training.seed), "doc_id")).limit(training.max_rows))
+    ship_package(docs.sparkSession)
+    with materialized(binary_labels(labels, label_column).join(ids_and_texts(docs), "doc_id", "left_semi")) as known:
+        drawn = materialize(even_draw(known, training.max_rows, training.seed))
     model = untrained(training)
     with materialized(ids_and_texts(docs).join(F.broadcast(drawn) if is_short(drawn) else drawn, "doc_id")) as sample:
         if total_bytes := sample.agg(F.sum(F.octet_length("text") + 1)).first()[0]:

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import true_runs
-from frostline.llm.documents import binary_labels, ids_and_texts
+from frostline.llm.documents import binary_labels, even_draw, ids_and_texts
 from frostline.llm.isolation_forest import IsolationForest
 from frostline.llm.text_statistics import STATISTICS, text_statistics
-from frostline.runtime import materialize
+from frostline.runtime import materialize, ship_package
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -69,7 +69,7 @@ class QualityRules:
         """
         shares = [F.coalesce(F.try_divide(F.sum(part), F.sum(whole)), F.lit(0.0)) for part, whole, _ in _SHARES]
         corpus_shares = tuple(statistics.agg(*shares).first())
-        draw = statistics.orderBy(F.xxhash64(F.lit(seed), "doc_id", *STATISTICS)).limit(trees * subsample)
+        draw = even_draw(statistics, trees * subsample, seed)
         points = np.array(draw.select(*_features(corpus_shares)).collect()).reshape(-1, len(_SHARES))
         rules = cls(IsolationForest.fit(points, trees, subsample, seed), corpus_shares)
         labelled = statistics.where(~fails_base_rules()).join(binary_labels(labels, "quality"), "doc_id")
@@ -105,6 +105,7 @@ class QualityRules:
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and ``STATISTICS``. They are stored, so that the texts are read once."""
+    ship_package(docs.sparkSession)
     measured = ids_and_texts(docs).select("doc_id", text_statistics(F.col("text")).alias("statistics"))
     return materialize(measured.select("doc_id", "statistics.*"))
 

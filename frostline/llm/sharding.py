@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.operators.skew import shuffle_width
-from frostline.runtime import materialized
+from frostline.runtime import materialized, ship_package
 
 _PROBES_PER_CELL = 128
 _RANGES_PER_PARTITION = 8
@@ -108,7 +108,7 @@ def _plan_ranges(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[i
         splitters, unsettled = _splitters(cells, shards, slack)
     # The shards are fixed by now, so they do not depend on how finely the work is divided.
     while heavy := [at for at, cell in enumerate(cells) if cell.size > range_size and cell.first_key < cell.last_key]:
-        cells = _refined(keys, cells, {at: int(16 * cells[at].size / range_size) for at in heavy})
+        cells = _refined(keys, cells, {at: int(4 * cells[at].size / range_size) for at in heavy})
 
     ranges, shard, slot, filled = [], -1, 0, 0
     for cell in cells:
@@ -132,6 +132,7 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None, tol
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    ship_package(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     parts = {"group": F.xxhash64(text) if group is None else group, "tie": F.col("doc_id")}
     key = F.struct(*(F.coalesce(part.cast("long"), F.lit(-(2**63))).alias(name) for name, part in parts.items()))

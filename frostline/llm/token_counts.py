@@ -23,6 +23,7 @@ from frostline.errors import FrostlineError, TooLargeError
 from frostline.llm.arrays import row_sums
 from frostline.llm.documents import ids_and_texts
 from frostline.llm.text import Words, chunks
+from frostline.runtime import ship_package
 
 MAX_TRIE_NODES = 2_000_000
 
@@ -113,6 +114,7 @@ def count_tokens(docs: DataFrame, counter: WordPieceCounter) -> DataFrame:
     Words are runs of anything but ASCII white space, of any length. A word that the vocabulary cannot spell is one
     unknown token. A null or empty text has no tokens. Ids are only passed on, and other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

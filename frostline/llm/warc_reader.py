@@ -22,7 +22,7 @@ from frostline.errors import FrostlineError
 from frostline.llm import warc_records
 from frostline.llm.arrays import find, opens_run
 from frostline.llm.warc_writer import payload_digest
-from frostline.runtime import materialize
+from frostline.runtime import materialize, ship_package
 
 _BATCH_BYTES = 1 << 21
 _FIELDS = pa.map_(pa.string(), pa.string())
@@ -119,6 +119,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 1 << 24, strict
     message, the ``payload`` after them, and the ``payload_digest`` of the bytes read. Empty files and folders have
     no records. A damaged or cut archive is an error; without ``strict``, its records before the damage are read.
     """
+    ship_package(spark)
     archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").select("path", "length")
     archives = archives.where(F.col("length") > 0)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes)))

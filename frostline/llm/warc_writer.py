@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from frostline.errors import FrostlineError
 from frostline.llm import warc_records
 from frostline.operators.skew import lookup
-from frostline.runtime import materialized
+from frostline.runtime import materialized, ship_package
 from frostline.sources import files
 
 PAGE_ID_FIELD = "Page-ID"
@@ -75,6 +75,7 @@ def write_warc(
     spark = pages.sparkSession
     if files.list_names(spark, folder):
         raise FrostlineError(f"{folder} is not empty, and its archives would mix with the new ones")
+    ship_package(spark)
     target, suffix = files.qualified(spark, folder), ".warc.gz" if compress else ".warc"
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
