@@ -18,7 +18,7 @@ from frostline.llm.line_templates import find_boilerplate, remove_boilerplate
 from frostline.llm.packing import pack_documents
 from frostline.llm.quality_rules import judge_quality
 from frostline.llm.shingles import Similarity
-from frostline.runtime import materialize
+from frostline.runtime import materialize, scratch_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +63,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with scratch_tables() as store:
+        for stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
