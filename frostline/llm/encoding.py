@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from frostline.llm.arrays import bounds_of
-from frostline.llm.text import between, strings, utf8
+from frostline.llm.text import between, chunks, strings, utf8
 
 # Latin letters after an optional space, which the byte-level pre-tokenizer always leaves in one piece.
 _PLAIN_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}]+$"
@@ -57,35 +58,43 @@ class Encoder:
             and not splitter.add_prefix_space
         )
 
-    def encode(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each text."""
         if not self._words_are_independent:
-            return [np.array(self._ids(text.as_py()), np.int32) for text in texts]
-        encoded = self._word_by_word(texts)
-        for token in self._added_tokens:
-            for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                encoded[row] = np.array(self._ids(texts[row].as_py()), np.int32)
-        return encoded
+            yield from (np.array(self._ids(text.as_py()), np.int32) for text in texts)
+            return
+        holders = (pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist() for token in self._added_tokens)
+        with_added_token = set().union(*holders)
+        for row, ids in enumerate(self._word_by_word(texts)):
+            yield np.array(self._ids(texts[row].as_py()), np.int32) if row in with_added_token else ids
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_by_word(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
-        data, bounds = utf8(texts)
-        cuts = _word_cuts(data, bounds)
-        words = strings(data, cuts).dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
-        return np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])])
-
-    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        data, bounds = utf8(words)
-        spelled = _byte_alphabet()[data].tobytes().decode("utf-16-le")
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False).tolist()
-        merge, ids, lengths = self._tokenizer.model.tokenize, array("i"), []
-        for row, (start, end) in enumerate(pairwise(bounds.tolist())):
-            own = [token.id for token in merge(spelled[start:end])] if is_plain[row] else self._ids(words[row].as_py())
-            ids.extend(own)
-            lengths.append(len(own))
+    def _word_by_word(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+        """All texts share one dictionary of words, but ids are gathered for a small chunk of them at a time."""
+        words, word_bounds = [], []
+        for data, bounds in map(utf8, chunks(texts)):
+            cuts = _word_cuts(data, bounds)
+            words.append(strings(data, cuts).cast(pa.string()))
+            word_bounds.append(np.searchsorted(cuts, bounds))
+        words = pa.chunked_array(words, pa.string()).dictionary_encode().combine_chunks()
+        ids_of_words, done = self._encode_words(words.dictionary), 0
+        for bounds in word_bounds:
+            by_word = ids_of_words.take(words.indices.slice(done, bounds[-1]))
+            yield from np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[bounds[1:-1]])
+            done += bounds[-1]
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        merge, ids, lengths = self._tokenizer.model.tokenize, array("i"), array("i")
+        for chunk in chunks(words):
+            data, bounds = utf8(chunk)
+            spelled = _byte_alphabet()[data].tobytes().decode("utf-16-le")
+            plain = pc.match_substring_regex(chunk, _PLAIN_WORD).to_numpy(zero_copy_only=False).tolist()
+            for row, (start, end) in enumerate(pairwise(bounds.tolist())):
+                own = [token.id for token in merge(spelled[start:end])] if plain[row] else self._ids(chunk[row].as_py())
+                ids.extend(own)
+                lengths.append(len(own))
         return pa.LargeListArray.from_arrays(bounds_of(lengths), np.array(ids, np.int32))
 
 

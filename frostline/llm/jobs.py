@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +39,6 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def _checksums(id_lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in id_lists], pa.int64())
-
-
 def quality_scores(spark: SparkSession, data_dir: str, min_score: float = 0.3) -> DataFrame:
     """Score each document's quality with a subword classifier; a fifth of them is held out of its training."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -96,8 +90,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str = "",
     """Pack the documents into training sequences, and list each piece's place and the CRC-32 of its ids."""
     docs = corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file or tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT_ID, capacity)
-    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pieces.drop("ids")
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+from array import array
 from collections import defaultdict
 from itertools import pairwise
 from pathlib import Path
@@ -19,7 +21,7 @@ from frostline.llm.text import chunks
 
 MAX_TOKENIZER_BYTES = 1 << 26
 
-_PIECES = "doc_id long, piece int, start long, length long, sequence long, offset long, ids array<int>"
+_PIECES = "doc_id long, piece int, start long, length long, sequence long, offset long, ids_crc32 long, ids array<int>"
 
 
 class BestFit:
@@ -74,8 +76,9 @@ def pack_documents(
     block of documents is packed on its own, so the result does not depend on how the input is partitioned.
 
     A row of the result is a piece: ``doc_id``, ``piece`` from 0, ``start`` in its document, ``length``,
-    ``sequence_id``, ``offset`` in that sequence, and its ``ids``. A null or empty text is just ``end_id``. Rows with
-    a null or repeated id are packed like any other, and other columns are ignored.
+    ``sequence_id``, ``offset`` in that sequence, its ``ids``, and ``ids_crc32`` over them as little-endian 32-bit
+    numbers. A null or empty text is just ``end_id``. Rows with a null or repeated id are packed like any other, and
+    other columns are ignored.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("packing needs room for one token and one open sequence")
@@ -84,15 +87,15 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(block: pa.Table) -> pa.Table:
-        encoder, bins = encoder_for(definition.value), BestFit(capacity, open_bins)
-        encoded = (ids for chunk in chunks(block["text"], LARGEST_BLOCK_BYTES) for ids in encoder.encode(chunk))
-        documents = [np.append(ids, np.int32(end_id)) for ids in encoded]
-        pieces = []
-        for row, ids in enumerate(documents):
+        bins, all_ids, pieces = BestFit(capacity, open_bins), bytearray(), array("q")
+        for row, ids in enumerate(encoder_for(definition.value).encode(block["text"])):
+            ids = np.append(ids, end_id).astype("<i4")
+            all_ids += ids.data
             cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             for piece, (start, end) in enumerate(pairwise(cuts)):
-                pieces.append((row, piece, start, end - start, *bins.place(end - start)))
-        rows, numbers, starts, lengths, sequences, offsets = np.array(pieces, np.int64).T
+                pieces.extend((row, piece, start, end - start, *bins.place(end - start), zlib.crc32(ids[start:end])))
+        rows, numbers, starts, lengths, sequences, offsets, checksums = np.reshape(pieces, (-1, 7)).T
+        bounds = pa.array(bounds_of(lengths), pa.int32())
         return pa.table(
             {
                 "doc_id": block["doc_id"].take(rows),
@@ -101,13 +104,14 @@ def pack_documents(
                 "length": lengths,
                 "sequence": sequences,
                 "offset": offsets,
-                "ids": pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), np.concatenate(documents)),
+                "ids_crc32": checksums,
+                "ids": pa.ListArray.from_arrays(bounds, np.frombuffer(all_ids, "<i4")),
             }
         )
 
     sequence_id = (F.shiftleft("block", 32) + F.col("sequence")).alias("sequence_id")
     packed = Blocks.of(docs, block_bytes).apply(pack, _PIECES)
-    return packed.select("doc_id", "piece", "start", "length", sequence_id, "offset", "ids")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", sequence_id, "offset", "ids")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
