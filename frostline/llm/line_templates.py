@@ -122,7 +122,8 @@ def remove_boilerplate(docs: DataFrame, found: Boilerplate, dropped_column: str
 
     With ``dropped_column``, the lines that each row lost are added under that name.
     """
-    unwanted = found.lines.groupBy("doc_id").agg(F.collect_set("line_hash").alias("unwanted"))
+    # Most documents lose a line, so this side grows with the corpus and is never broadcast.
+    unwanted = found.lines.groupBy("doc_id").agg(F.collect_set("line_hash").alias("unwanted")).hint("merge")
     text = F.col("row.text").cast("string")
     written = F.split(F.make_valid_utf8(text), "\n")
 
