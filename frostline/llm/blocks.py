@@ -1,7 +1,7 @@
 """Blocks: groups of documents of a bounded size that one task handles in memory.
 
-A document's block follows from a hash of its id. Sources and groups of copies of any size are therefore spread
-evenly, and a task that is run again after a failure sees the same documents in the same order.
+A document's block follows from a hash of its id and text. Sources and groups of copies of any size are therefore
+spread evenly, and a task that is run again after a failure sees the same documents in the same order.
 """
 
 from __future__ import annotations
@@ -51,8 +51,7 @@ class Blocks:
             even_share = total // (4 * shuffle_width(docs.sparkSession))
             block_bytes = min(max(even_share, SMALLEST_BLOCK_BYTES), LARGEST_BLOCK_BYTES)
         count = max(1, math.ceil(total / block_bytes))
-        identity = F.coalesce("doc_id", F.xxhash64("text"))
-        return cls(rows.withColumn("block", F.pmod(F.xxhash64(identity), F.lit(count))), total)
+        return cls(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), total)
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block, sorted by id, after a leading ``block`` column."""

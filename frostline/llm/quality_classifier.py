@@ -31,7 +31,8 @@ _SLICES = "slice long, weight double, values array<float>"
 class Training:
     """How to fit. At most ``max_rows`` labelled documents are learned from, drawn evenly by a hash.
 
-    In each of the ``passes`` a block of ``block_bytes`` takes ``steps`` steps, or one per document if that is more.
+    In each of the ``passes`` a block of ``block_bytes`` takes ``steps`` steps, but visits each of its documents at
+    least once and at most ``max_visits`` times.
     """
 
     subwords: Subwords = Subwords()
@@ -40,6 +41,7 @@ class Training:
     block_bytes: int = 1 << 22
     passes: int = 2
     steps: int = 3000
+    max_visits: int = 50
     learning_rate: float = 0.3
     seed: int = 0
 
@@ -121,7 +123,7 @@ def _bags(subwords: Subwords, texts: pa.ChunkedArray) -> list[tuple[np.ndarray,
 def descend(vectors: np.ndarray, block: pa.Table, training: Training, passes_done: int) -> np.ndarray:
     """The model after one pass over a block's ``text`` and ``label``, at a rate that falls to 0 over all passes."""
     vectors, bags, labels = vectors.copy(), _bags(training.subwords, block["text"]), block["label"].to_pylist()
-    output, steps = vectors[-2:], max(training.steps, len(bags))
+    output, steps = vectors[-2:], min(max(training.steps, len(bags)), training.max_visits * len(bags))
     order = np.random.default_rng([training.seed, passes_done]).permutation(steps) % len(bags)
     for step, row in enumerate(order.tolist()):
         rate = training.learning_rate * (1 - (passes_done + step / steps) / training.passes)

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from frostline.llm.arrays import karp_rabin, mix
+from frostline.llm.arrays import bounds_of, karp_rabin, mix, row_sums
 from frostline.llm.text import Words
 
+# The first number that is no code point; it stands for the white space around a word.
 _WORD_EDGE = 0x110000
+_GRAMS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,7 @@ class Subwords:
     gram_lengths: tuple[int, ...] = (3, 4)
 
     def buckets(self, texts: pa.LargeStringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of feature, the bucket of every occurrence and the bounds of each text among them."""
+        """Portion by portion, the bucket of every occurrence of a feature and the bounds of each text among them."""
         for hashes, bounds in self._hashes(Words(texts)):
             yield (hashes >> np.uint64(64 - self.bucket_bits)).view(np.int64), bounds
 
@@ -34,16 +36,20 @@ class Subwords:
         # A pair is hashed by the difference of its words, so all doubled words share a vector, seen in training or not.
         pairs = words.window_starts(2)
         yield mix(hashes[pairs + 1] - hashes[pairs]), np.searchsorted(pairs, words.bounds)
-
-        first_bytes = np.flatnonzero(words.data & 0xC0 != 0x80)
-        code_points = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        in_word = np.concatenate([[False], words.in_word[first_bytes]])
-        characters = mix(np.where(in_word, np.concatenate([[0], code_points]), _WORD_EDGE).view(np.uint64))
-        text_bounds = np.searchsorted(first_bytes, words.byte_bounds)
-        for length in self.gram_lengths:
-            grams = karp_rabin(characters, length)
-            inside_one_word = np.ones(len(grams), bool)
-            for inner in range(1, length - 1):
-                inside_one_word &= in_word[inner : inner + len(grams)]
-            starts = np.flatnonzero(inside_one_word)
-            yield grams[starts], np.searchsorted(starts, text_bounds)
+        yield from self._gram_hashes(words)
+
+    def _gram_hashes(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        is_first_byte = words.data & 0xC0 != 0x80
+        text_bounds = bounds_of(row_sums(is_first_byte, words.byte_bounds, np.int32))
+        in_word = np.concatenate([[False], words.in_word[is_first_byte]])
+        code_points = np.frombuffer((" " + words.data.tobytes().decode()).encode("utf-32-le"), np.uint32)
+        for first in range(0, len(code_points), _GRAMS_AT_ONCE):
+            portion = slice(first, first + _GRAMS_AT_ONCE + max(self.gram_lengths, default=0))
+            characters = mix(np.where(in_word[portion], code_points[portion], _WORD_EDGE).astype(np.uint64))
+            for length in self.gram_lengths:
+                grams = karp_rabin(characters, length)[:_GRAMS_AT_ONCE]
+                inside_one_word = np.ones(len(grams), bool)
+                for inner in range(first + 1, first + length - 1):
+                    inside_one_word &= in_word[inner : inner + len(grams)]
+                starts = np.flatnonzero(inside_one_word)
+                yield grams[starts], np.searchsorted(starts, text_bounds - first)

@@ -4,12 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from frostline.llm.arrays import mix
-from frostline.llm.decontamination import benchmark_matches, contamination
+from frostline.llm.decontamination import SeedIndex, benchmark_matches, contamination
 from frostline.llm.tiling import greedy_tiles
 from tests.llm.corpora import counted, documents, prose, with_odd_rows
 
@@ -78,6 +79,14 @@ def test_the_seed_join_loses_no_pair(spark, index_bytes):
     assert expected and counted((*row[:3], tuple(map(tuple, row.tiles))) for row in found) == counted(expected)
 
 
+def test_a_seed_that_all_texts_and_items_share_is_worked_off_in_portions(monkeypatch):
+    texts = [f"which of the following is {name}" for name in ("red", "green", "blue")]
+    index = SeedIndex(pa.table({"item_id": [0, 1, 2], "text": texts}), min_match=4)
+    monkeypatch.setattr("frostline.llm.decontamination._HITS_AT_ONCE", 2)
+    found = index.matches(pa.array(texts * 4, pa.large_string()), threshold=1.0)
+    assert [(text, item_id) for text, item_id, *_ in found] == [(text, text % 3) for text in range(12)]
+
+
 def test_empty_tables_match_nothing(spark):
     text = "five words are just enough"
     assert benchmark_matches(documents(spark, []), items(spark, [text])).collect() == []

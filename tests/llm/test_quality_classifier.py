@@ -48,6 +48,12 @@ def test_a_text_has_its_own_features_whatever_its_neighbours():
         assert found.tolist() == features_of(Subwords(), [text])[0].tolist()
 
 
+def test_no_feature_is_lost_between_the_portions_of_a_long_text(monkeypatch):
+    whole = features_of(Subwords(), ODD_TEXTS[1:])
+    monkeypatch.setattr("frostline.llm.subwords._GRAMS_AT_ONCE", 7)
+    assert list(map(sorted, features_of(Subwords(), ODD_TEXTS[1:]))) == list(map(sorted, whole))
+
+
 def test_unseen_words_are_judged_by_their_parts_to_the_end_of_the_text(spark, model):
     draw = random.Random(1)
     good_start = " ".join([text_of(draw, 1)] * 1_000 + [text_of(draw, 0)] * 4_000)
