@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at ``path`` is a folder."""
+    system, located = locate(spark, path)
+    return system.getFileStatus(located).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     system, located = locate(spark, path)

@@ -55,8 +55,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, only_files: Sequen
         return small_table(spark, STANDARD_MASTERS[name], TABLES[name])
     path, chosen = _required_path(spark, data_dir, name), list(map(files.as_pattern, only_files))
     if path.endswith(".parquet"):
-        stored = spark.read.option("basePath", path).parquet(*chosen) if chosen else spark.read.parquet(path)
-        return _conform(stored, name)
+        if chosen and files.is_folder(spark, path):
+            return _conform(spark.read.option("basePath", path).parquet(*chosen), name)
+        return _conform(spark.read.parquet(path), name)
     if path.endswith(".csv"):
         return _read_csv_table(spark, chosen or path, name)
     return _read_inbox_folder(spark.read, path)
