@@ -17,7 +17,6 @@ from frostline.errors import TooLargeError
 from frostline.llm.arrays import bounds_of
 from frostline.llm.blocks import LARGEST_BLOCK_BYTES, Blocks
 from frostline.llm.encoding import encoder_for
-from frostline.llm.text import chunks
 
 MAX_TOKENIZER_BYTES = 1 << 26
 

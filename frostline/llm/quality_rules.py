@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from frostline.llm.arrays import true_runs
 from frostline.llm.documents import binary_labels, even_draw, ids_and_texts
 from frostline.llm.isolation_forest import IsolationForest
-from frostline.llm.text_statistics import STATISTICS, text_statistics
+from frostline.llm.text_statistics import text_statistics
 from frostline.runtime import materialize, ship_package
 
 MIN_WORDS = 10
