@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from frostline.errors import MissingModelError, TooLargeError
 from frostline.functions.risk import likeliest_class, softmax
 from frostline.models.predictor import Predictor
-from frostline.models.tree_model import MAX_NODES, TreeModel
+from frostline.models.tree_model import TreeModel
 from frostline.models.trees import LEAF, Ensemble, Tree
 from frostline.operators.encoding import Vocabulary
 from frostline.schemas import RISK_CLASSES
@@ -30,6 +30,9 @@ CLASSIFIERS = (RISK_FOREST, RISK_BOOSTED)
 REGRESSORS = (LIFE_FOREST, LIFE_BOOSTED)
 FORESTS = (RISK_FOREST, LIFE_FOREST)
 
+# The table is fetched in one piece. At about 50 bytes a node this keeps it near one gigabyte.
+MAX_NODES = 20_000_000
+
 # The pair that scores loads.
 SERVING_MODELS = (RISK_FOREST, LIFE_BOOSTED)
 

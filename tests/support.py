@@ -21,6 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from frostline.schemas import TABLES
 from frostline.sources.store import TableStore
 
+# Jobs on a few rows end before the JVM's optimizing compiler pays off.
+_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 SOUND_SHIPMENT = {
     "date": date(2025, 3, 10),
     "origin": "Alder",
@@ -52,7 +55,9 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(checkpoint_dir))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.retainedStages", "1000000")
