@@ -33,6 +33,10 @@ class _Cell(NamedTuple):
     rows: int
     size: int
 
+    @property
+    def has_several_groups(self) -> bool:
+        return _group(self.first_key) < _group(self.last_key)
+
 
 def _number(group: int, tie: int) -> int:
     return (group + 2**63) << 64 | (tie + 2**63)
@@ -67,8 +71,11 @@ def _refined(keys: DataFrame, cells: list[_Cell], probes_by_cell: dict[int, int]
     return sorted(inside + [cell for position, cell in enumerate(cells) if position not in probes_by_cell])
 
 
-def _splitters(cells: list[_Cell], shards: int, slack: float) -> tuple[list[int], set[int]]:
-    """The key at which each later shard best begins so far, and the cells that must be probed to do better."""
+def _splitters(cells: list[_Cell], shards: int, aim: float, slack: float) -> tuple[list[int], set[int]]:
+    """The key at which each later shard best begins so far, and the cells that must be probed to do better.
+
+    A boundary is sought between groups until it is within ``aim`` bytes; it enters a group only beyond ``slack``.
+    """
     below = list(accumulate((cell.size for cell in cells), initial=0))
     inner = (edge for edge in range(1, len(cells)) if _group(cells[edge - 1].last_key) < _group(cells[edge].first_key))
     between_groups, any_edges = [0, *inner, len(cells)], range(len(below))
@@ -79,14 +86,16 @@ def _splitters(cells: list[_Cell], shards: int, slack: float) -> tuple[list[int]
 
     splitters, unsettled = [], set()
     for target in (below[-1] * shard / shards for shard in range(1, shards)):
-        edge = nearest(between_groups, target)
+        edge, holder = nearest(between_groups, target), bisect_left(below, target) - 1
+        if abs(below[edge] - target) > aim and cells[holder].has_several_groups:
+            unsettled.add(holder)
         if abs(below[edge] - target) > slack:
             first, end = (bisect_left(below, target + side * slack) for side in (-1, 1))
             in_reach = range(max(first - 1, 0), min(end, len(cells)))
-            unsettled.update(i for i in in_reach if _group(cells[i].first_key) < _group(cells[i].last_key))
+            unsettled.update(i for i in in_reach if cells[i].has_several_groups)
             edge = nearest(any_edges, target)
         if abs(below[edge] - target) > slack:
-            unsettled.add(bisect_left(below, target) - 1)
+            unsettled.add(holder)
         splitters.append(cells[edge].first_key if edge < len(cells) else 2**128)
     return sorted(splitters), {at for at in unsettled if cells[at].first_key < cells[at].last_key}
 
@@ -98,14 +107,15 @@ def _plan_ranges(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[i
     ).first()
     if not rows:
         return [(0, 0, 0)]
-    slack = max(tolerance * total / shards, largest) / 2
+    aim = tolerance * total / shards / 2
+    slack = max(aim, largest / 2)
     range_size = max(total / (_RANGES_PER_PARTITION * shuffle_width(keys.sparkSession)), 2 * largest)
 
     cells = [_Cell(_number(*first), _number(*last), rows, total)]
-    splitters, unsettled = _splitters(cells, shards, slack)
+    splitters, unsettled = _splitters(cells, shards, aim, slack)
     while unsettled:
         cells = _refined(keys, cells, dict.fromkeys(unsettled, _PROBES_PER_CELL))
-        splitters, unsettled = _splitters(cells, shards, slack)
+        splitters, unsettled = _splitters(cells, shards, aim, slack)
     # The shards are fixed by now, so they do not depend on how finely the work is divided.
     while heavy := [at for at, cell in enumerate(cells) if cell.size > range_size and cell.first_key < cell.last_key]:
         cells = _refined(keys, cells, {at: int(4 * cells[at].size / range_size) for at in heavy})

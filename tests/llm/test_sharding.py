@@ -33,6 +33,12 @@ def test_every_row_lands_once_in_an_even_shard(spark, shards, tolerance):
     assert_even_and_gapless(sharded, shards, tolerance)
 
 
+def test_one_long_text_does_not_loosen_the_other_boundaries(spark):
+    rows = [(doc_id, "x" * (9_999 if doc_id == 0 else 9)) for doc_id in range(7_001)]
+    sharded = assign_shards(documents(spark, rows), 4, F.col("doc_id"), tolerance=0.0)
+    assert [size for _, size in sharded.groupBy("shard").sum("size").collect()] == [20_000] * 4
+
+
 def test_only_a_group_too_heavy_for_the_tolerance_is_split(spark):
     draw = random.Random(1)
     texts = [prose(draw, 10) for _ in range(1_000)] * 2 + ["the same words in more than a third of all rows"] * 1_400
