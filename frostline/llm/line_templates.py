@@ -117,18 +117,30 @@ def find_boilerplate(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         )
 
 
+def _holds(ascending: Column, value: Column) -> Column:
+    """Whether a sorted array that is not empty holds a value. It is bisected, since a long text asks once per line."""
+
+    def advance(position: Column, bit: Column) -> Column:
+        ahead = position + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, ahead) <= value, ahead).otherwise(position)
+
+    bits = F.sequence(F.log2(F.array_size(ascending)).cast("int"), F.lit(0))
+    return F.get(ascending, F.aggregate(bits, F.lit(0), advance)) == value
+
+
 def remove_boilerplate(docs: DataFrame, found: Boilerplate, dropped_column: str | None = None) -> DataFrame:
     """The documents without the lines that were ``found``; all rows and columns stay, and so does a null text.
 
     With ``dropped_column``, the lines that each row lost are added under that name.
     """
+    hashes = F.sort_array(F.collect_set("line_hash"))
     # Most documents lose a line, so this side grows with the corpus and is never broadcast.
-    unwanted = found.lines.groupBy("doc_id").agg(F.collect_set("line_hash").alias("unwanted")).hint("merge")
+    unwanted = found.lines.groupBy("doc_id").agg(hashes.alias("unwanted")).hint("merge")
     text = F.col("row.text").cast("string")
     written = F.split(F.make_valid_utf8(text), "\n")
 
     def is_unwanted(line: Column) -> Column:
-        return F.array_contains("unwanted", F.xxhash64(line))
+        return _holds(F.col("unwanted"), F.xxhash64(line))
 
     remaining = F.array_join(F.filter(written, lambda line: ~is_unwanted(line)), "\n")
     row = F.col("row").withField("text", F.when(F.isnull("unwanted"), text).otherwise(remaining))

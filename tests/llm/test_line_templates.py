@@ -90,6 +90,13 @@ def test_very_long_lines_and_texts_are_judged_whole(spark):
     assert result == {0: rows[0][1], 1: "second"}
 
 
+def test_any_number_of_lost_lines_is_found_in_a_document(spark):
+    lines = prose(random.Random(3), 200_000, vocabulary=10**15).split()
+    rows = [(count, "\n".join([*lines[:count], f"own{count}"])) for count in (*range(35), 64, 65, 1024, len(lines))]
+    result = cleaned(documents(spark, [(-1, "\n".join(lines)), *rows]), TemplateRules(min_documents=2))
+    assert counted(result.where("doc_id >= 0").select("doc_id", "text")) == counted((i, f"own{i}") for i, _ in rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cleaned(documents(spark, []), TemplateRules()).collect() == []
 
