@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,21 +27,26 @@ def _free_windows(words: np.ndarray, free: np.ndarray, width: int) -> tuple[np.n
     return starts, karp_rabin(words, width)[starts]
 
 
+def _free_word_before(words: np.ndarray, free: np.ndarray, start: int) -> int | None:
+    return words.item(start - 1) if start and free[start - 1] else None
+
+
 def _maximal_matches(
     item: np.ndarray, item_free: np.ndarray, doc: np.ndarray, doc_free: np.ndarray, width: int
 ) -> list[tuple[int, int, int]]:
     """All matches of ``width`` or more unmarked words that cannot be extended, as (-length, item start, doc start)."""
     item_starts, item_hashes = _free_windows(item, item_free, width)
     doc_starts, doc_hashes = _free_windows(doc, doc_free, width)
-    starts_by_hash = defaultdict(list)
+    # Starts are filed under the word before them too, so all that merely continue a match are passed over at once.
+    starts_by_hash = defaultdict(lambda: defaultdict(list))
     for start, value in zip(item_starts.tolist(), item_hashes.tolist()):
-        starts_by_hash[value].append(start)
+        starts_by_hash[value][_free_word_before(item, item_free, start)].append(start)
 
     matches, shared = [], find(np.sort(item_hashes), doc_hashes)[1]
     for d, value in zip(doc_starts[shared].tolist(), doc_hashes[shared].tolist()):
-        for i in starts_by_hash[value]:
-            if i and d and item_free[i - 1] and doc_free[d - 1] and item[i - 1] == doc[d - 1]:
-                continue
+        before = _free_word_before(doc, doc_free, d)
+        fresh = (starts for word, starts in starts_by_hash[value].items() if word is None or word != before)
+        for i in chain.from_iterable(fresh):
             reach = min(len(item) - i, len(doc) - d)
             agrees = (item[i : i + reach] == doc[d : d + reach]) & item_free[i : i + reach] & doc_free[d : d + reach]
             matches.append((-int(np.argmin(np.append(agrees, False))), i, d))

@@ -43,6 +43,10 @@ def test_tiles_are_those_of_brute_force(data, item, min_match):
     assert greedy_tiles(*hashed, min_match) == brute_force_tiles(item, doc, min_match)
 
 
+def test_a_repetitive_item_is_tiled_in_a_long_repetitive_text():
+    assert greedy_tiles(np.ones(2_000, np.uint64), np.ones(50_000, np.uint64), min_match=4) == [(0, 0, 2_000)]
+
+
 def test_reordered_and_restyled_items_are_caught_and_clean_documents_are_not(spark):
     draw = random.Random(0)
     parts = [prose(draw, 8) for _ in range(5)]
