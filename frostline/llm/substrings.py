@@ -35,7 +35,7 @@ from frostline.llm.count_min import CountMin
 from frostline.llm.text import Words, chunks, strings
 
 _BYTES_PER_WORD = 6
-_SUSPECTS = "position long, doc_id long, high long, low long, beaten boolean"
+_SUSPECTS = "position long, doc_id long, high long, low long, windows long, beaten boolean"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, length: long>>"
 
 
@@ -56,10 +56,22 @@ def _anchors_once_per_document(window: int, block: pa.Table) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _with_beaten_runs_merged(suspects: pa.Table) -> pa.Table:
+    """Mark the windows that the block has under a smaller id as ``beaten``, and keep one row for each run of them."""
+    positions, ids, high, low = (column.to_numpy() for column in suspects.columns)
+    order = np.argsort(high, kind="stable")
+    opens, beaten = opens_run(high[order], low[order]), np.zeros(len(order), bool)
+    beaten[order] = ids[order] > ids[order[opens]][np.cumsum(opens) - 1]
+    firsts = np.flatnonzero(~beaten | opens_run(beaten, positions - np.arange(len(positions))))
+    runs = suspects.take(firsts).append_column("windows", pa.array(np.diff(firsts, append=len(positions))))
+    return runs.append_column("beaten", pa.array(beaten[firsts]))
+
+
 def _suspect_windows(window: int, sketch: CountMin, block: pa.Table, counters: pa.Table) -> pa.Table:
     """The windows estimated to be in several documents, each with its position among the block's words.
 
-    ``high`` and ``low`` are a 128-bit fingerprint. A window is ``beaten`` if the block has it under a smaller id.
+    ``high`` and ``low`` are a 128-bit fingerprint. A row stands for so many consecutive ``windows``, so a further copy
+    of a text or a passage costs a block one row, however long it is.
     """
     estimate, found, first_word, first_row = sketch.estimator(counters), [], 0, 0
     for words in map(Words, chunks(block["text"])):
@@ -71,11 +83,7 @@ def _suspect_windows(window: int, sketch: CountMin, block: pa.Table, counters: p
         ids = block["doc_id"].take(first_row + words.owners[starts])
         found.append(pa.table({"position": first_word + starts, "doc_id": ids, "high": high, "low": low}))
         first_word, first_row = first_word + len(words), first_row + len(words.counts)
-
-    suspects = pa.concat_tables(found).drop_null()
-    suspects = suspects.take(np.argsort(suspects["high"].to_numpy(), kind="stable"))
-    ids, opens = suspects["doc_id"].to_numpy(), opens_run(suspects["high"].to_numpy(), suspects["low"].to_numpy())
-    return suspects.append_column("beaten", pa.array(ids > ids[opens][np.cumsum(opens) - 1]))
+    return _with_beaten_runs_merged(pa.concat_tables(found).drop_null())
 
 
 def _without_words(words: Words, unwanted: np.ndarray) -> pa.Table:
@@ -105,7 +113,8 @@ def _without_words(words: Words, unwanted: np.ndarray) -> pa.Table:
 
 
 def _cut_windows(window: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
-    positions, results, first_word = np.sort(repeats["position"].to_numpy()), [], 0
+    positions = np.sort(ranges(repeats["position"].to_numpy(), repeats["windows"].to_numpy()))
+    results, first_word = [], 0
     for words in map(Words, chunks(block["text"])):
         first, end = np.searchsorted(positions, [first_word, first_word + len(words)])
         results.append(_without_words(words, covered(positions[first:end] - first_word, window, len(words))))
@@ -142,6 +151,6 @@ def remove_repeated_passages(
     repeats = (
         suspects.withColumn("first_id", F.min("doc_id").over(equal_windows))
         .where(F.col("beaten") | (F.col("doc_id") > F.col("first_id")))
-        .select("block", "position")
+        .select("block", "position", "windows")
     )
     return blocks.apply_with(repeats, partial(_cut_windows, window), _RESULT).drop("block")
