@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from frostline.functions.features import MEASURED_FEATURES, ROUTE_FEATURE, ROW_FEATURES, derived_features, route_key
 from frostline.functions.numeric import add_up
 from frostline.functions.risk import decode_label, encode_label, risk_numeric
-from frostline.operators.lookups import lookup_spread
+from frostline.operators.lookups import lookup_adaptive
 from frostline.runtime import collect_bounded, materialize
 from frostline.schemas import CATEGORY_COLUMNS, RISK_CLASSES
 
 # Every row's vector has a place for each level, so more than this means that a category column holds ids.
 MAX_LEVELS = 100_000
 
+# The loads of a busy route are spread over the tasks by those of these columns that they have.
+_TELLING_LOADS_APART = ("shipment_id", "plan_id", "batch_id", "line_no", "file_id", "record_no", *MEASURED_FEATURES)
+
 
 def rows_per_level(train: DataFrame) -> dict[tuple[str, str], int]:
     """The number of rows per category column and non-null level, from one scan."""
@@ -139,11 +142,9 @@ class RouteRisk:
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add each row's route score, which is null for a route that has none."""
         scores = self.scores.select(F.col("route").alias("_route"), ROUTE_FEATURE)
-        if rows.isStreaming:
-            # Adaptive execution, which splits hot routes elsewhere, is off in a stream with state.
-            keyed = rows.drop(ROUTE_FEATURE).withColumn("_route", route_key())
-            return lookup_spread(keyed, scores, ["_route"], MEASURED_FEATURES).drop("_route")
-        return rows.drop(ROUTE_FEATURE).join(scores, route_key() == F.col("_route"), "left").drop("_route")
+        keyed = rows.drop(ROUTE_FEATURE).withColumn("_route", route_key())
+        spread_by = [name for name in ("_route", *_TELLING_LOADS_APART) if name in keyed.columns]
+        return lookup_adaptive(keyed, scores, ["_route"], spread_by).drop("_route")
 
     def for_training(self, rows: DataFrame) -> DataFrame:
         """Add the route score, which defaults to the mean over the training rows."""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.skew import estimated_bytes, is_broadcast_anyway, salted_join
+from frostline.operators.skew import estimated_bytes, is_broadcast_anyway, salted_join, session_splits_hot_keys
 from frostline.schemas import ROUTE
 
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -39,14 +39,24 @@ def lookup_spread(facts: DataFrame, table: DataFrame, keys: Sequence[str], sprea
     return salted_join(facts, table, keys, spread_by, "left")
 
 
-def lookup_grouped(facts: DataFrame, grouped: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that has just been reduced to one row per key.
+def lookup_adaptive(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Like ``lookup_spread``, but without its second pass over the facts if the session splits hot keys itself.
+
+    A stream never counts on that, since adaptive execution is off once it has state.
+    """
+    if session_splits_hot_keys(facts.sparkSession) and not facts.isStreaming:
+        return facts.join(table, list(keys), "left")
+    return lookup_spread(facts, table, keys, spread_by)
+
+
+def lookup_grouped(facts: DataFrame, grouped: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """``lookup_adaptive`` for a table that has just been reduced to one row per key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. A side that is
     already partitioned by the keys would skip its shuffle and pin the hot key to one task, so it is
     rebalanced first.
     """
-    return facts.join(grouped.hint("rebalance"), list(keys), "left")
+    return lookup_adaptive(facts, grouped.hint("rebalance"), keys, spread_by)
 
 
 def with_product(loads: DataFrame, products: DataFrame) -> DataFrame:

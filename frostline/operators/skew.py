@@ -12,6 +12,12 @@ MAX_BROADCAST_ROWS = 200_000
 # A stream cannot say which keys it will ask for, so it gets this many copies of the whole table.
 _STREAM_SALTS = 16
 
+_SKEW_JOIN_SWITCHES = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -29,6 +35,14 @@ def is_broadcast_anyway(table: DataFrame) -> bool:
     return estimated_bytes(table) <= threshold
 
 
+def session_splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether adaptive execution is set to split the hot key of any join, and gets block sizes that show it."""
+    setting = spark.conf.get
+    is_narrow = shuffle_width(spark) <= int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    sees_hot_blocks = is_narrow or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return sees_hot_blocks and all(setting(name).lower() == "true" for name in _SKEW_JOIN_SWITCHES)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:

@@ -35,7 +35,7 @@ _contexts_with_package = weakref.WeakSet()
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Lookups leave it to adaptive execution to split their hot keys.
+    # With these, lookups leave their hot keys to adaptive execution, which costs less than salting.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from frostline import runtime
 from frostline.catalog import JOBS
 from frostline.errors import FrostlineError, TooLargeError
-from frostline.operators import assessment, encoding, integrity, lookups, ranking, versions, weather
+from frostline.operators import assessment, encoding, integrity, lookups, ranking, skew, versions, weather
 from frostline.operators.deliveries import pending_deliveries
 from frostline.plans import inputs
 from frostline.sources.store import StoredTable, TableStore
@@ -25,6 +25,8 @@ NOTHING_IS_SMALL = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+SPLITTING_SESSION = NOTHING_IS_SMALL | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RIGID_SESSION = NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false", "spark.sql.maxSinglePartitionBytes": "0"}
 
 
 @pytest.fixture
@@ -51,18 +53,48 @@ def assert_every_join_splits_its_hot_key(plan: str):
     assert joins and set(joins) == {"SortMergeJoin(skew=true)"}, plan
 
 
+def assert_same_but_spread(joined, expected: list):
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, expected))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 5
+
+
 def test_a_hot_route_in_one_input_split_is_spread_without_adaptive_execution(spark, sample_dir, configure):
     trips = with_hot_row(read_table(spark, sample_dir, "trips"), "trip_id").coalesce(1)
     routes = read_table(spark, sample_dir, "routes")
     expected = lookups.with_route(trips, routes).collect()
-    configure(NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false", "spark.sql.maxSinglePartitionBytes": "0"})
-    found = lookups.with_route(trips, routes).withColumn("task", F.spark_partition_id()).collect()
-    assert Counter(row[:-1] for row in found) == Counter(map(tuple, expected))
-    assert max(Counter(row.task for row in found).values()) < len(found) / 5
+    configure(RIGID_SESSION)
+    assert_same_but_spread(lookups.with_route(trips, routes), expected)
+
+
+def test_weather_audits_and_route_scores_split_hot_keys_without_adaptive_execution(spark, sample_dir, configure):
+    context, products = inputs.trip_context(spark, sample_dir), read_table(spark, sample_dir, "products")
+    routed = runtime.materialize(lookups.with_route(read_table(spark, sample_dir, "trips"), context.routes))
+    trips = with_hot_row(routed, "trip_id").coalesce(1)
+    shipments = with_hot_row(read_table(spark, sample_dir, "shipments"), "shipment_id").coalesce(1)
+    route_risk, wrong_routes = encoding.RouteRisk.fit(shipments), context.routes.withColumn("distance_km", F.lit(-5.0))
+    joins = [
+        lambda: weather.with_reading(trips, context.readings),
+        lambda: integrity.with_conflicts(shipments),
+        lambda: integrity.master_mismatches(shipments, products, wrong_routes),
+        lambda: route_risk.for_training(shipments),
+    ]
+    expected = [join().collect() for join in joins]
+    configure(RIGID_SESSION)
+    for join, rows in zip(joins, expected):
+        assert_same_but_spread(join(), rows)
+
+
+def test_a_shuffle_too_wide_for_exact_block_sizes_is_not_trusted_to_split_hot_keys(spark, configure):
+    assert not skew.session_splits_hot_keys(spark)
+    configure(SPLITTING_SESSION)
+    assert skew.session_splits_hot_keys(spark)
+    configure({"spark.sql.shuffle.partitions": "2001"})
+    assert not skew.session_splits_hot_keys(spark)
 
 
 def test_trip_lookups_split_a_hot_day_and_cargo(spark, sample_dir, configure, monkeypatch, plan_of):
-    configure(NOTHING_IS_SMALL)
+    configure(SPLITTING_SESSION)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     context = inputs.trip_context(spark, sample_dir)
     routed = runtime.materialize(lookups.with_route(read_table(spark, sample_dir, "trips"), context.routes))
@@ -73,7 +105,7 @@ def test_trip_lookups_split_a_hot_day_and_cargo(spark, sample_dir, configure, mo
 
 
 def test_shipment_lookups_split_a_hot_route_and_product(spark, sample_dir, configure, monkeypatch, plan_of):
-    configure(NOTHING_IS_SMALL)
+    configure(SPLITTING_SESSION)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     shipments = with_hot_row(read_table(spark, sample_dir, "shipments"), "shipment_id")
     products, routes = read_table(spark, sample_dir, "products"), read_table(spark, sample_dir, "routes")
