@@ -22,9 +22,11 @@ from frostline.errors import FrostlineError
 from frostline.llm import warc_records
 from frostline.llm.arrays import find, opens_run
 from frostline.llm.warc_writer import payload_digest
+from frostline.operators.skew import shuffle_width
 from frostline.runtime import materialize, ship_package
 
 _BATCH_BYTES = 1 << 21
+_TASK_BYTES = 1 << 30
 _FIELDS = pa.map_(pa.string(), pa.string())
 _CANDIDATES = pa.schema(
     {"path": pa.string(), "start": pa.int64()} | dict.fromkeys(["offsets", "successors", "exits"], pa.list_(pa.int64()))
@@ -112,6 +114,11 @@ def _read_verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
+def task_count(ranges: int, range_bytes: int, width: int) -> int:
+    """One task per range up to ``width`` tasks. Beyond that, tasks read ranges in turn, up to about a gigabyte each."""
+    return max(1, min(ranges, max(width, ranges * range_bytes // _TASK_BYTES)))
+
+
 def read_warc(spark: SparkSession, path: str, range_bytes: int = 1 << 24, strict: bool = True) -> DataFrame:
     """The records of the ``.warc`` and ``.warc.gz`` archives at ``path``, read in ranges of ``range_bytes``.
 
@@ -125,7 +132,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 1 << 24, strict
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes)))
     parts = archives.select("*", starts.alias("start")).withColumn("end", F.col("start") + range_bytes)
     # These rows are tiny but each stands for much reading, so Spark must not merge their partitions.
-    tasks = max(parts.count(), 1)
+    tasks = task_count(parts.count(), range_bytes, max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
     parts = parts.repartition(tasks, "path", "start")
     candidates = materialize(parts.mapInArrow(_list_candidates, from_arrow_schema(_CANDIDATES)))
     entries = materialize(_entries(candidates))

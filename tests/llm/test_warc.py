@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from frostline.errors import FrostlineError
-from frostline.llm.warc_reader import BrokenArchiveError, chain_exits, reachable, read_warc
+from frostline.llm.warc_reader import BrokenArchiveError, chain_exits, reachable, read_warc, task_count
 from frostline.llm.warc_writer import write_warc
 from frostline.operators import skew
 from tests.llm.corpora import counted, prose, with_odd_rows
@@ -111,3 +111,8 @@ def test_pointer_jumping_equals_walking_the_chain(lengths, entry):
     successors = offsets + np.array([lengths[offset] for offset in offsets], np.int64)
     assert offsets[reachable(offsets, successors, entry)].tolist() == walk(entry)[:-1]
     assert chain_exits(offsets, successors).tolist() == [walk(offset)[-1] for offset in offsets]
+
+
+@pytest.mark.parametrize(("ranges", "tasks"), [(0, 1), (5, 5), (1_000, 200), (6_400_000, 100_000)])
+def test_tasks_share_the_ranges_of_large_archives(ranges, tasks):
+    assert task_count(ranges, range_bytes=1 << 24, width=200) == tasks
