@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import true_runs
@@ -18,6 +18,7 @@ from frostline.llm.documents import binary_labels, even_draw, ids_and_texts
 from frostline.llm.isolation_forest import IsolationForest
 from frostline.llm.text_statistics import text_statistics
 from frostline.runtime import materialize, ship_package
+from frostline.sources import files
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -34,6 +35,7 @@ _SHARES = (
     ("n_dup_lines", "n_lines", 10),
 )
 _SCORE_STEPS = 1000
+_TREE_COLUMNS = ("features", "thresholds", "path_lengths")
 
 
 def fails_base_rules() -> Column:
@@ -102,6 +104,23 @@ class QualityRules:
         scored = statistics.withColumns({"base_failed": fails_base_rules(), "anomaly": self.anomaly()})
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the rules into a new folder, so that later batches of documents can be held to the same standard."""
+        trees = {name: list(getattr(self.forest, name)) for name in _TREE_COLUMNS}
+        numbered = pa.table({"tree": range(len(self.forest.features)), **trees})
+        spark.createDataFrame(numbered).write.parquet(f"{folder}/trees")
+        settings = {"subsample": self.forest.subsample, "shares": self.corpus_shares, "threshold": self.threshold}
+        files.write_json(spark, f"{folder}/rules.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityRules:
+        """Read what ``save`` wrote."""
+        ship_package(spark)
+        settings = files.read_json(spark, f"{folder}/rules.json")
+        trees = spark.read.parquet(f"{folder}/trees").toArrow().sort_by("tree")
+        forest = IsolationForest(*(np.array(trees[name].to_pylist()) for name in _TREE_COLUMNS), settings["subsample"])
+        return cls(forest, tuple(settings["shares"]), settings["threshold"])
+
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and ``STATISTICS``. They are stored, so that the texts are read once."""
