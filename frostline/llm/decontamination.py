@@ -84,16 +84,32 @@ class SeedIndex:
         at_most = np.add.reduceat(newly_covered, np.flatnonzero(opens)) / item_words
         yield from zip(texts[at_most >= threshold].tolist(), items[at_most >= threshold].tolist())
 
-    def matches(self, texts: pa.LargeStringArray, threshold: float) -> Iterator[tuple[int, int, float, list[Tile]]]:
+    def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, float, list[Tile]]]:
         """The text's position, the item's id, the coverage and the tiles of each pair that reaches the threshold."""
-        words = _plain_words(texts)
-        hashes = words.hashes()
-        for text, item in self._candidates(words, hashes, threshold):
-            item_words = self._words[self._bounds[item] : self._bounds[item + 1]]
-            tiles = greedy_tiles(item_words, hashes[words.bounds[text] : words.bounds[text + 1]], self._min_match)
-            coverage = sum(tile.length for tile in tiles) / len(item_words)
-            if coverage >= threshold:
-                yield text, self._item_ids[item], coverage, tiles
+        done = 0
+        for words in map(_plain_words, chunks(texts)):
+            hashes = words.hashes()
+            for text, item in self._candidates(words, hashes, threshold):
+                item_words = self._words[self._bounds[item] : self._bounds[item + 1]]
+                tiles = greedy_tiles(item_words, hashes[words.bounds[text] : words.bounds[text + 1]], self._min_match)
+                coverage = sum(tile.length for tile in tiles) / len(item_words)
+                if coverage >= threshold:
+                    yield done + text, self._item_ids[item], coverage, tiles
+            done += len(words.counts)
+
+
+def _check_limits(min_match: int, threshold: float) -> None:
+    if min_match < 1 or threshold <= 0:
+        raise ValueError("the shortest match and the threshold must be above 0")
+
+
+def _indexes(benchmark: DataFrame, min_match: int, index_bytes: int) -> Iterator[SeedIndex]:
+    """An index for each slice of about ``index_bytes`` of the benchmark, built when asked for; one at least."""
+    ship_package(benchmark.sparkSession)
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text")).distinct()
+    slices = 1 + (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // index_bytes
+    slice_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
+    return (SeedIndex(items.where(slice_of_item == number).toArrow(), min_match) for number in range(slices))
 
 
 def _scan(docs: DataFrame, index: SeedIndex, threshold: float) -> DataFrame:
@@ -101,11 +117,10 @@ def _scan(docs: DataFrame, index: SeedIndex, threshold: float) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, done = [], 0
-            for chunk in chunks(batch["text"]):
-                for text, *details in shared.value.matches(chunk, threshold):
-                    found.append(dict(zip(_MATCHES.names, (batch["doc_id"][done + text].as_py(), *details))))
-                done += len(chunk)
+            found = [
+                dict(zip(_MATCHES.names, (batch["doc_id"][text].as_py(), *details)))
+                for text, *details in shared.value.matches(batch["text"], threshold)
+            ]
             yield pa.RecordBatch.from_pylist(found, _MATCHES)
 
     stored = materialize(ids_and_texts(docs).mapInArrow(match, from_arrow_schema(_MATCHES)))
@@ -122,16 +137,37 @@ def benchmark_matches(
     ``min_match`` words, so shorter items and null or empty texts match nothing. Null and repeated ids are only
     passed on, one result per pair of rows. Other columns are ignored.
     """
-    if min_match < 1 or threshold <= 0:
-        raise ValueError("the shortest match and the threshold must be above 0")
-    ship_package(docs.sparkSession)
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text")).distinct()
-    slices = 1 + (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // index_bytes
-    slice_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
-    indexes = (SeedIndex(items.where(slice_of_item == number).toArrow(), min_match) for number in range(slices))
+    _check_limits(min_match, threshold)
+    indexes = _indexes(benchmark, min_match, index_bytes)
     return reduce(DataFrame.unionByName, (_scan(docs, index, threshold) for index in indexes))
 
 
+def _without_matches(docs: DataFrame, index: SeedIndex, threshold: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for text, *_ in shared.value.matches(texts, threshold):
+            clean[text] = False
+        return pa.array(clean)
+
+    return docs.where(F.arrow_udf(is_clean, "boolean")(whole_text()))
+
+
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.6, index_bytes: int = 1 << 23
+) -> DataFrame:
+    """The rows for which ``benchmark_matches`` would list nothing, with their columns as they are.
+
+    A row is judged by its own ``text`` where it is read, so ids play no part and nothing is shuffled. Null and empty
+    texts stay. If the benchmark has several slices, what each leaves is stored for the next.
+    """
+    _check_limits(min_match, threshold)
+    for number, index in enumerate(_indexes(benchmark, min_match, index_bytes)):
+        docs = _without_matches(materialize(docs) if number else docs, index, threshold)
+    return docs
+
+
 def contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Give every row's ``doc_id``, whether it is ``contaminated``, and its greatest ``coverage`` of any item, or 0.
 

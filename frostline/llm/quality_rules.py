@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import true_runs
-from frostline.llm.documents import binary_labels, even_draw, ids_and_texts
+from frostline.llm.documents import binary_labels, even_draw, ids_and_texts, whole_text
 from frostline.llm.isolation_forest import IsolationForest
 from frostline.llm.text_statistics import text_statistics
 from frostline.runtime import materialize, ship_package
@@ -104,6 +104,15 @@ class QualityRules:
         scored = statistics.withColumns({"base_failed": fails_base_rules(), "anomaly": self.anomaly()})
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
 
+    def accepted(self, docs: DataFrame) -> DataFrame:
+        """The rows whose own ``text`` is kept, with their columns as they are; a null text never is.
+
+        Each text is judged where it is read, so none is shuffled, however many are rejected.
+        """
+        ship_package(docs.sparkSession)
+        measured = docs.select(F.struct("*").alias("row"), text_statistics(whole_text()).alias("statistics"))
+        return self.judge(measured.select("row", "statistics.*")).where("kept").select("row.*")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the rules into a new folder, so that later batches of documents can be held to the same standard."""
         trees = {name: list(getattr(self.forest, name)) for name in _TREE_COLUMNS}

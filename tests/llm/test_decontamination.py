@@ -10,9 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from frostline.llm.arrays import mix
-from frostline.llm.decontamination import SeedIndex, benchmark_matches, contamination
+from frostline.llm.decontamination import SeedIndex, benchmark_matches, contamination, decontaminate
 from frostline.llm.tiling import greedy_tiles
-from tests.llm.corpora import counted, documents, prose, with_odd_rows
+from frostline.runtime import materialize
+from tests.llm.corpora import counted, documents, executed_plan, prose, with_odd_rows
 
 
 def brute_force_tiles(item, doc, min_match):
@@ -83,6 +84,18 @@ def test_the_seed_join_loses_no_pair(spark, index_bytes):
     assert expected and counted((*row[:3], tuple(map(tuple, row.tiles))) for row in found) == counted(expected)
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 23, 300], ids=["one index", "slices"])
+def test_rows_are_dropped_for_their_own_text_without_a_shuffle(spark, index_bytes):
+    draw = random.Random(2)
+    texts = [prose(draw, 20) for _ in range(6)]
+    clean = with_odd_rows([prose(draw, 50), prose(draw, 100_000), texts[0][:40]])
+    leaks = [(doc_id, f"{prose(draw, 30)} {text}") for doc_id, text in zip([None, clean[0][0], 1, 2, 3, 4], texts)]
+    docs = materialize(documents(spark, clean + leaks, partitions=1))
+    kept = decontaminate(docs, items(spark, texts), index_bytes=index_bytes)
+    assert kept.dtypes == docs.dtypes and counted(kept) == counted(documents(spark, clean))
+    assert "Exchange" not in executed_plan(kept)
+
+
 def test_a_seed_that_all_texts_and_items_share_is_worked_off_in_portions(monkeypatch):
     texts = [f"which of the following is {name}" for name in ("red", "green", "blue")]
     index = SeedIndex(pa.table({"item_id": [0, 1, 2], "text": texts}), min_match=4)
@@ -95,3 +108,5 @@ def test_empty_tables_match_nothing(spark):
     text = "five words are just enough"
     assert benchmark_matches(documents(spark, []), items(spark, [text])).collect() == []
     assert benchmark_matches(documents(spark, [(1, text)]), items(spark, [])).collect() == []
+    assert decontaminate(documents(spark, []), items(spark, [text])).count() == 0
+    assert decontaminate(documents(spark, [(1, text)]), items(spark, [])).count() == 1
