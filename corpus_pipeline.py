@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with ``labels`` and
-``benchmark``. All but the last return the columns that they were given. Verdicts are reached by ``doc_id``: the first
-stage drops rows without one, rows that share an id share its verdict, and the third stage keeps one row per id.
+``benchmark``. All but the last return the columns that they were given. The first stage drops rows without a ``doc_id``,
+and the third keeps one row per id. The first and the fourth judge each row by its own text, and shuffle no text.
 """
 
 from __future__ import annotations
@@ -10,21 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.decontamination import benchmark_matches
+from frostline.llm.decontamination import decontaminate
 from frostline.llm.documents import corpus_table, one_row_per_id, without_ids
 from frostline.llm.jaccard_join import duplicate_classes
 from frostline.llm.jobs import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, tokenizer_path
 from frostline.llm.line_templates import find_boilerplate, remove_boilerplate
 from frostline.llm.packing import pack_documents
-from frostline.llm.quality_rules import judge_quality
+from frostline.llm.quality_rules import QualityRules, rule_statistics
 from frostline.llm.shingles import Similarity
 from frostline.runtime import materialize, scratch_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rules or the isolation forest reject, null and empty texts among them."""
-    verdicts = judge_quality(docs, corpus_table(spark, sf_dir, "labels"))
-    return without_ids(docs.where(F.isnotnull("doc_id")), verdicts.where(~F.col("kept")))
+    rules = QualityRules.fit(rule_statistics(docs), corpus_table(spark, sf_dir, "labels"))
+    return rules.accepted(docs.where(F.isnotnull("doc_id")))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold most of a benchmark item."""
-    return without_ids(docs, benchmark_matches(docs, corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold most of a benchmark item; null and empty texts stay."""
+    return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
