@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from frostline.llm.arrays import true_runs
 from frostline.llm.documents import binary_labels, even_draw, ids_and_texts, whole_text
 from frostline.llm.isolation_forest import IsolationForest
-from frostline.llm.text_statistics import text_statistics
+from frostline.llm.text_statistics import STATISTICS, measure, text_statistics
 from frostline.runtime import materialize, ship_package
 from frostline.sources import files
 
@@ -43,12 +43,13 @@ def fails_base_rules() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def _features(corpus_shares: tuple[float, ...]) -> list[Column]:
+def _features(statistics: pa.Table | pa.RecordBatch, corpus_shares: tuple[float, ...]) -> np.ndarray:
     """The roots of the shares, so that a few extreme documents do not squeeze all others into one corner."""
-    return [
-        F.sqrt((F.col(part) + weight * usual) / (F.col(whole) + weight))
+    shares = [
+        (statistics[part].to_numpy() + weight * usual) / (statistics[whole].to_numpy() + weight)
         for (part, whole, weight), usual in zip(_SHARES, corpus_shares, strict=True)
     ]
+    return np.sqrt(np.column_stack(shares))
 
 
 @dataclass(frozen=True)
@@ -71,20 +72,22 @@ class QualityRules:
         """
         shares = [F.coalesce(F.try_divide(F.sum(part), F.sum(whole)), F.lit(0.0)) for part, whole, _ in _SHARES]
         corpus_shares = tuple(statistics.agg(*shares).first())
-        draw = even_draw(statistics, trees * subsample, seed)
-        points = np.array(draw.select(*_features(corpus_shares)).collect()).reshape(-1, len(_SHARES))
+        points = _features(even_draw(statistics, trees * subsample, seed).toArrow(), corpus_shares)
         rules = cls(IsolationForest.fit(points, trees, subsample, seed), corpus_shares)
         labelled = statistics.where(~fails_base_rules()).join(binary_labels(labels, "quality"), "doc_id")
         return replace(rules, threshold=rules._calibrate(labelled))
 
+    def _scores(self, statistics: pa.StructArray) -> pa.Array:
+        points = _features(pa.RecordBatch.from_struct_array(statistics), self.corpus_shares)
+        return pa.array(self.forest.anomaly(points))
+
     def anomaly(self) -> Column:
         """The forest's score for a row of statistics."""
-        forest = self.forest
 
-        def score(*features: pa.Array) -> pa.Array:
-            return pa.array(forest.anomaly(np.column_stack(features)))
+        def score(statistics: pa.Array) -> pa.Array:
+            return self._scores(statistics)
 
-        return F.arrow_udf(score, "double")(*_features(self.corpus_shares))
+        return F.arrow_udf(score, "double")(F.struct(*STATISTICS))
 
     def _calibrate(self, labelled: DataFrame) -> float:
         """The middle of the widest range of thresholds that misjudge the fewest rows; 1 if rejecting never helps."""
@@ -99,10 +102,13 @@ class QualityRules:
         widest = np.argmax(ends - starts)
         return float((starts[widest] + ends[widest] - 1) / 2 / _SCORE_STEPS)
 
+    def _is_kept(self) -> Column:
+        return ~fails_base_rules() & (F.col("anomaly") <= self.threshold)
+
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add ``base_failed``, ``anomaly`` and ``kept`` to rows of statistics."""
         scored = statistics.withColumns({"base_failed": fails_base_rules(), "anomaly": self.anomaly()})
-        return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
+        return scored.withColumn("kept", self._is_kept())
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows whose own ``text`` is kept, with their columns as they are; a null text never is.
@@ -110,8 +116,16 @@ class QualityRules:
         Each text is judged where it is read, so none is shuffled, however many are rejected.
         """
         ship_package(docs.sparkSession)
-        measured = docs.select(F.struct("*").alias("row"), text_statistics(whole_text()).alias("statistics"))
-        return self.judge(measured.select("row", "statistics.*")).where("kept").select("row.*")
+
+        # One function does both steps, so that a task needs one Python worker and buffers its texts once.
+        @F.arrow_udf("n_words long, n_repeat_words long, anomaly double")
+        def measure_and_score(texts: pa.Array) -> pa.Array:
+            statistics = measure(texts)
+            counts = {name: statistics.field(name) for name in ("n_words", "n_repeat_words")}
+            return pa.record_batch(counts | {"anomaly": self._scores(statistics)}).to_struct_array()
+
+        scored = docs.select(F.struct("*").alias("row"), measure_and_score(whole_text()).alias("found"))
+        return scored.select("row", "found.*").where(self._is_kept()).select("row.*")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the rules into a new folder, so that later batches of documents can be held to the same standard."""
