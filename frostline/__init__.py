@@ -1,7 +1,8 @@
 """Spoilage risk and shelf-life analytics for perishable freight, on Apache Spark.
 
 ``functions`` builds columns, ``operators`` transforms DataFrames, ``sources`` reads and writes, ``models``
-fits and applies tree ensembles, and ``plans`` and ``streaming`` put these together as runnable jobs.
+fits and applies tree ensembles, ``fitting`` grows them for long histories, and ``plans`` and ``streaming`` put
+these together as runnable jobs.
 """
 
 __version__ = "0.1.0"
