@@ -64,3 +64,11 @@ def test_grown_trees_depend_neither_on_partitions_nor_on_the_room_for_histograms
     expected = predictions(fit_model(train.coalesce(1), CLASSIFICATION, FOREST), train)
     monkeypatch.setattr(growing, "MAX_CELLS", 500)
     assert predictions(fit_model(train.repartition(5), CLASSIFICATION, FOREST), train) == pytest.approx(expected)
+
+
+def test_tuning_keeps_no_copy_of_the_vectors_of_a_long_history(train, monkeypatch):
+    treat_as_long(monkeypatch)
+    monkeypatch.setattr(tuning, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(type(train), "persist", lambda *_: pytest.fail("the vectors were cached"))
+    results = tuning.random_search(train, [CLASSIFICATION], SEARCH)
+    assert min(results[CLASSIFICATION, "boosted"].best.fold_scores) > 0.4
