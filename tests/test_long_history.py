@@ -72,3 +72,9 @@ def test_tuning_keeps_no_copy_of_the_vectors_of_a_long_history(train, monkeypatc
     monkeypatch.setattr(type(train), "persist", lambda *_: pytest.fail("the vectors were cached"))
     results = tuning.random_search(train, [CLASSIFICATION], SEARCH)
     assert min(results[CLASSIFICATION, "boosted"].best.fold_scores) > 0.4
+
+
+def test_a_refresh_scores_with_the_models_of_a_long_history(spark, sample_dir, tmp_path, monkeypatch):
+    treat_as_long(monkeypatch)
+    steps = refresh.full_refresh(spark, sample_dir, str(tmp_path), SEARCH).collect()
+    assert [step.status for step in steps] == ["done"] * 5 and all(step.rows for step in steps)
