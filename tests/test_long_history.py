@@ -78,3 +78,22 @@ def test_a_refresh_scores_with_the_models_of_a_long_history(spark, sample_dir, t
     treat_as_long(monkeypatch)
     steps = refresh.full_refresh(spark, sample_dir, str(tmp_path), SEARCH).collect()
     assert [step.status for step in steps] == ["done"] * 5 and all(step.rows for step in steps)
+
+
+def record_concurrency(monkeypatch, module) -> list[int]:
+    asked = []
+
+    def run_and_record(spark, actions, at_once=8):
+        asked.append(at_once)
+        return run_concurrently(spark, actions, at_once)
+
+    monkeypatch.setattr(module, "run_concurrently", run_and_record)
+    monkeypatch.setattr(binning, "ROWS_PER_TASK", 900)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    return asked
+
+
+def test_tuning_runs_only_as_many_fits_at_once_as_have_room(train, monkeypatch):
+    asked = record_concurrency(monkeypatch, tuning)
+    tuning.random_search(train, [REGRESSION], SEARCH)
+    assert asked == [2, 2]
