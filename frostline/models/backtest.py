@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.fitting.binning import fits_at_once
 from frostline.functions.dates import utc_day
 from frostline.functions.metrics import ClassMetrics
 from frostline.functions.risk import likeliest_class
@@ -34,7 +35,8 @@ def by_quarter(usable: DataFrame, settings: Settings) -> DataFrame:
     quarters = collect_bounded(dated.groupBy("quarter").agg(F.min("known_on")), _MAX_QUARTERS, "quarters")
     first_known = min((known_on for _, known_on in quarters), default=date.max)
     replays = [partial(_replay, dated, start, settings) for start, _ in sorted(quarters) if first_known < start]
-    return small_table(usable.sparkSession, run_concurrently(usable.sparkSession, replays), _RESULT)
+    spark = usable.sparkSession
+    return small_table(spark, run_concurrently(spark, replays, fits_at_once(spark, dated.count())), _RESULT)
 
 
 def _replay(dated: DataFrame, start: date, settings: Settings) -> tuple:

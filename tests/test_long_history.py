@@ -97,3 +97,10 @@ def test_tuning_runs_only_as_many_fits_at_once_as_have_room(train, monkeypatch):
     asked = record_concurrency(monkeypatch, tuning)
     tuning.random_search(train, [REGRESSION], SEARCH)
     assert asked == [2, 2]
+
+
+def test_the_backtest_replays_only_as_many_quarters_at_once_as_have_room(spark, history_dir, monkeypatch):
+    treat_as_long(monkeypatch)
+    asked = record_concurrency(monkeypatch, backtest)
+    quarters = training.quarterly_retrain_backtest(spark, history_dir, FOREST).collect()
+    assert asked == [2] and [row[:3] for row in quarters] == [("2025-Q2", 300, 300), ("2025-Q3", 600, 300)]
