@@ -104,3 +104,9 @@ def test_the_backtest_replays_only_as_many_quarters_at_once_as_have_room(spark,
     asked = record_concurrency(monkeypatch, backtest)
     quarters = training.quarterly_retrain_backtest(spark, history_dir, FOREST).collect()
     assert asked == [2] and [row[:3] for row in quarters] == [("2025-Q2", 300, 300), ("2025-Q3", 600, 300)]
+
+
+def test_grown_boosted_classifiers_equal_those_of_mllib(train, monkeypatch):
+    expected = predictions(fit_model(train, CLASSIFICATION, BOOSTING), train)
+    treat_as_long(monkeypatch)
+    assert predictions(fit_model(train, CLASSIFICATION, BOOSTING), train) == pytest.approx(expected, abs=1e-9)
