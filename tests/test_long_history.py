@@ -110,3 +110,11 @@ def test_grown_boosted_classifiers_equal_those_of_mllib(train, monkeypatch):
     expected = predictions(fit_model(train, CLASSIFICATION, BOOSTING), train)
     treat_as_long(monkeypatch)
     assert predictions(fit_model(train, CLASSIFICATION, BOOSTING), train) == pytest.approx(expected, abs=1e-9)
+
+
+def test_batches_are_scored_with_models_of_a_long_history(spark, history_dir, sample_dir, tmp_path, monkeypatch):
+    treat_as_long(monkeypatch)
+    copy_tables(history_dir, tmp_path / "data", "shipments")
+    data_dir = copy_tables(sample_dir, tmp_path / "data", "batch_rows")
+    scored = training.train_then_score_batches(spark, data_dir, str(tmp_path), FOREST, BOOSTING).dropna().collect()
+    assert scored and [row.p_high + row.p_low + row.p_medium for row in scored] == pytest.approx([1] * len(scored))
