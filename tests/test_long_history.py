@@ -118,3 +118,11 @@ def test_batches_are_scored_with_models_of_a_long_history(spark, history_dir, sa
     data_dir = copy_tables(sample_dir, tmp_path / "data", "batch_rows")
     scored = training.train_then_score_batches(spark, data_dir, str(tmp_path), FOREST, BOOSTING).dropna().collect()
     assert scored and [row.p_high + row.p_low + row.p_medium for row in scored] == pytest.approx([1] * len(scored))
+
+
+def test_grown_boosted_regressors_equal_those_of_mllib_across_a_cut_of_the_lineage(train, monkeypatch):
+    settings = BoostingSettings(trees=4, max_depth=3)
+    expected = predictions(fit_model(train, REGRESSION, settings), train)
+    treat_as_long(monkeypatch)
+    monkeypatch.setattr(growing, "ROUNDS_PER_LINEAGE", 2)
+    assert predictions(fit_model(train, REGRESSION, settings), train) == pytest.approx(expected, abs=1e-9)
