@@ -126,3 +126,11 @@ def test_grown_boosted_regressors_equal_those_of_mllib_across_a_cut_of_the_linea
     treat_as_long(monkeypatch)
     monkeypatch.setattr(growing, "ROUNDS_PER_LINEAGE", 2)
     assert predictions(fit_model(train, REGRESSION, settings), train) == pytest.approx(expected, abs=1e-9)
+
+
+def test_models_of_a_long_history_are_promoted(spark, history_dir, sample_dir, tmp_path, monkeypatch):
+    treat_as_long(monkeypatch)
+    copy_tables(history_dir, tmp_path / "data", "shipments")
+    data_dir = copy_tables(sample_dir, tmp_path / "data", "model_trees")
+    decisions = upkeep.retrain_and_promote(spark, data_dir, str(tmp_path / "out"), None, FOREST, BOOSTING).collect()
+    assert [(row.task, row.train_rows, row.promoted) for row in decisions] == [(task, 720, True) for task in TASKS]
