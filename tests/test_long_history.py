@@ -134,3 +134,10 @@ def test_models_of_a_long_history_are_promoted(spark, history_dir, sample_dir, t
     data_dir = copy_tables(sample_dir, tmp_path / "data", "model_trees")
     decisions = upkeep.retrain_and_promote(spark, data_dir, str(tmp_path / "out"), None, FOREST, BOOSTING).collect()
     assert [(row.task, row.train_rows, row.promoted) for row in decisions] == [(task, 720, True) for task in TASKS]
+
+
+def test_impacts_of_a_grown_forest_add_up(spark, history_dir, tmp_path, monkeypatch):
+    treat_as_long(monkeypatch)
+    tested = training.explain_trained_classifier(spark, history_dir, str(tmp_path), FOREST).dropna().collect()
+    assert len(tested) == 180 and any(any(row.impacts) for row in tested)
+    assert [row.base_value + sum(row.impacts) for row in tested] == pytest.approx([row.probability for row in tested])
