@@ -141,3 +141,29 @@ def test_impacts_of_a_grown_forest_add_up(spark, history_dir, tmp_path, monkeypa
     tested = training.explain_trained_classifier(spark, history_dir, str(tmp_path), FOREST).dropna().collect()
     assert len(tested) == 180 and any(any(row.impacts) for row in tested)
     assert [row.base_value + sum(row.impacts) for row in tested] == pytest.approx([row.probability for row in tested])
+
+
+@pytest.fixture
+def unsampled(monkeypatch):
+    """Every tree of a forest sees each row once, whoever fits it."""
+    as_params = ForestSettings.as_params
+    monkeypatch.setattr(ForestSettings, "as_params", lambda settings: as_params(settings) | {"bootstrap": False})
+    monkeypatch.setattr(growing, "_BOOTSTRAP", np.ones_like(growing._BOOTSTRAP))
+
+
+def test_a_grown_regression_tree_on_all_rows_equals_that_of_mllib(train, unsampled, monkeypatch):
+    settings = ForestSettings(trees=1, max_depth=None, min_leaf_rows=25)
+    expected = predictions(fit_model(train, REGRESSION, settings), train)
+    treat_as_long(monkeypatch)
+    monkeypatch.setattr(growing, "_SWEPT_LEVELS", 2)
+    assert predictions(fit_model(train, REGRESSION, settings), train) == pytest.approx(expected, abs=1e-9)
+
+
+def test_each_grown_tree_has_its_own_sample_of_the_right_size(train):
+    bins = binning.Binning.fit(train, 900, seed=1)
+    grower, hours = growing.Grower(bins, 1, 1, bins.features, seed=1), F.col("remaining_shelf_life_hr")
+    forest = grower.forest(bins.blocks(train, 900, hours, seed=1), 20)
+    (boosted,) = grower.boosted(bins.blocks(train, 900, hours, seed=1), lambda labels, _: [labels], 1, [1] * 4, 0.5)
+    for trees, rows in ((forest, 900), (boosted, 450)):
+        assert fmean(tree[0].rows for tree in trees) == pytest.approx(rows, rel=0.05)
+        assert len({tree[0].mean for tree in trees}) == len(trees)
