@@ -167,3 +167,10 @@ def test_each_grown_tree_has_its_own_sample_of_the_right_size(train):
     for trees, rows in ((forest, 900), (boosted, 450)):
         assert fmean(tree[0].rows for tree in trees) == pytest.approx(rows, rel=0.05)
         assert len({tree[0].mean for tree in trees}) == len(trees)
+
+
+def test_a_grown_class_weighted_tree_on_all_rows_and_features_equals_that_of_mllib(train, unsampled, monkeypatch):
+    settings = ForestSettings(trees=1, max_depth=4, min_leaf_rows=25)
+    expected = predictions(fit_model(train, CLASSIFICATION, settings), train)
+    treat_as_long(monkeypatch)
+    assert predictions(fit_model(train, CLASSIFICATION, settings), train) == pytest.approx(expected, abs=1e-9)
