@@ -1,7 +1,9 @@
 """Histories too long for MLlib's cache: the same trees from every row, without that cache."""
 
 import random
+from dataclasses import replace
 from datetime import date
+from functools import partial
 from statistics import fmean
 
 import numpy as np
@@ -13,6 +15,7 @@ from frostline.fitting import binning, growing
 from frostline.models import backtest, learners, tuning
 from frostline.models.learners import CLASSIFICATION, REGRESSION, TASKS, BoostingSettings, ForestSettings, fit_model
 from frostline.models.training_set import TRAINING_COLUMNS, TrainingSet
+from frostline.operators.sampling import fold_number
 from frostline.plans import refresh, training, upkeep
 from frostline.plans.inputs import usable_shipments
 from frostline.runtime import materialize, run_concurrently
@@ -174,3 +177,33 @@ def test_a_grown_class_weighted_tree_on_all_rows_and_features_equals_that_of_mll
     expected = predictions(fit_model(train, CLASSIFICATION, settings), train)
     treat_as_long(monkeypatch)
     assert predictions(fit_model(train, CLASSIFICATION, settings), train) == pytest.approx(expected, abs=1e-9)
+
+
+def record_packing(monkeypatch) -> list:
+    packed, blocks = [], binning.Binning.blocks
+
+    def pack_and_record(*arguments):
+        packed.append(own := blocks(*arguments))
+        return own
+
+    monkeypatch.setattr(binning.Binning, "blocks", pack_and_record)
+    return packed
+
+
+def test_a_search_packs_a_long_history_once_and_scores_as_separate_fits_do(spark, train, monkeypatch):
+    treat_as_long(monkeypatch)
+    monkeypatch.setattr(tuning, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(binning, "THRESHOLD_ROWS", 200)
+    packed, grid = record_packing(monkeypatch), {"trees": (2,), "max_depth": (2,)}
+    results = tuning.random_search(train, TASKS, replace(SEARCH, forest_grid=grid))
+    assert len(packed) == 1
+
+    def score_alone(task, settings):
+        held_out = fold_number(train, "spoilage_risk" if task == CLASSIFICATION else None, folds=2) == 1
+        parts = fit_model(train.where(~held_out), task, settings).parts
+        predicted = learners.FittedModel(task, settings.family, parts).predict(train.where(held_out), "y")
+        return predicted.agg(tuning.task_score(task, F.col("y"))).first()[0]
+
+    alone = [partial(score_alone, task, result.best.settings) for (task, _), result in results.items()]
+    shared = [result.best.fold_scores[1] for result in results.values()]
+    assert shared == pytest.approx(run_concurrently(spark, alone), abs=1e-9)
