@@ -207,3 +207,28 @@ def test_a_search_packs_a_long_history_once_and_scores_as_separate_fits_do(spark
     alone = [partial(score_alone, task, result.best.settings) for (task, _), result in results.items()]
     shared = [result.best.fold_scores[1] for result in results.values()]
     assert shared == pytest.approx(run_concurrently(spark, alone), abs=1e-9)
+
+
+def test_boosting_counts_at_most_half_of_the_rows_below_the_roots(spark, train, monkeypatch):
+    counted, histograms = spark.sparkContext.accumulator(0.0), growing.Grower._histograms
+
+    class CountingGrower(growing.Grower):
+        def _histograms(self, *arguments):
+            for at, sums in histograms(self, *arguments):
+                counted.add(float(sums[..., : self.binning.starts[1]].real.sum()))
+                yield at, sums
+
+    treat_as_long(monkeypatch)
+    monkeypatch.setattr(learners, "Grower", CountingGrower)
+    model = fit_model(train, CLASSIFICATION, BoostingSettings(trees=1, max_depth=3))
+    assert [part.trees[0].depth for part in model.parts] == [3] * 3
+    assert 3 * 900 < counted.value <= 3 * (900 + 450 + 450)
+
+
+@pytest.mark.parametrize("task", TASKS)
+@pytest.mark.parametrize("settings", [ForestSettings(trees=3, max_depth=5), BOOSTING], ids=learners.FAMILIES)
+def test_grown_trees_predict_without_vectors_what_their_mllib_models_do(train, task, settings, monkeypatch):
+    treat_as_long(monkeypatch)
+    model = fit_model(train.where("shipment_id % 3 > 0"), task, settings)
+    expected = predictions(learners.FittedModel(task, model.family, model.parts), train)
+    assert predictions(model, train.select("shipment_id", binning.COMPACT)) == pytest.approx(expected, abs=1e-12)
