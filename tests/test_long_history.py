@@ -22,6 +22,7 @@ from frostline.runtime import materialize, run_concurrently
 from tests.support import copy_tables, csv_rows, deliver, shipment, utc
 
 FOREST, BOOSTING = ForestSettings(trees=3, max_depth=3), BoostingSettings(trees=2, max_depth=2)
+FOREST_STUMP, BOOSTED_STUMP = ForestSettings(trees=1, max_depth=1), BoostingSettings(trees=1, max_depth=1)
 STUMPS = {"trees": (1,), "max_depth": (1,)}
 SEARCH = tuning.Search(STUMPS, STUMPS, folds=2, partitions=1)
 
@@ -232,3 +233,23 @@ def test_grown_trees_predict_without_vectors_what_their_mllib_models_do(train, t
     model = fit_model(train.where("shipment_id % 3 > 0"), task, settings)
     expected = predictions(learners.FittedModel(task, model.family, model.parts), train)
     assert predictions(model, train.select("shipment_id", binning.COMPACT)) == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.fixture
+def rows_per_task(monkeypatch, configure):
+    """Lists the rows in each task of each packed copy, where the history lies in one file and 200 rows fit a task."""
+    treat_as_long(monkeypatch)
+    monkeypatch.setattr(binning, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    monkeypatch.setattr("frostline.models.training_set.materialize", lambda rows: materialize(rows.coalesce(1)))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    packed = record_packing(monkeypatch)
+    return lambda: [own.map(lambda block: len(block.draws)).glom().map(sum).collect() for own in packed]
+
+
+def test_models_for_batches_share_one_evenly_spread_copy(spark, history_dir, sample_dir, tmp_path, rows_per_task):
+    copy_tables(history_dir, tmp_path / "data", "shipments")
+    data_dir = copy_tables(sample_dir, tmp_path / "data", "batch_rows")
+    training.train_then_score_batches(spark, data_dir, str(tmp_path), FOREST_STUMP, BOOSTED_STUMP)
+    (tasks,) = rows_per_task()
+    assert sum(tasks) == 900 and max(tasks) <= 200
