@@ -253,3 +253,9 @@ def test_models_for_batches_share_one_evenly_spread_copy(spark, history_dir, sam
     training.train_then_score_batches(spark, data_dir, str(tmp_path), FOREST_STUMP, BOOSTED_STUMP)
     (tasks,) = rows_per_task()
     assert sum(tasks) == 900 and max(tasks) <= 200
+
+
+def test_boosting_hours_spreads_a_history_in_one_file(spark, history_dir, rows_per_task):
+    assert training.boosted_life_regressor(spark, history_dir, BOOSTED_STUMP).count() == 900
+    (tasks,) = rows_per_task()
+    assert sum(tasks) == 720 and max(tasks) <= 200
