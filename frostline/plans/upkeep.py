@@ -9,7 +9,7 @@ from frostline.errors import FrostlineError
 from frostline.functions.features import is_complete
 from frostline.functions.numeric import all_of
 from frostline.models.bundle import Bundle
-from frostline.models.learners import CLASSIFICATION, REGRESSION, TASKS, BoostingSettings, ForestSettings, fit_model
+from frostline.models.learners import CLASSIFICATION, REGRESSION, TASKS, BoostingSettings, ForestSettings, fit_models
 from frostline.models.predictor import Predictor
 from frostline.models.service import MixedModels, Release, load_models, model_folders
 from frostline.models.training_set import TRAINING_COLUMNS, TrainingSet
@@ -18,7 +18,7 @@ from frostline.operators.drift import monthly_drift
 from frostline.operators.integrity import ARRIVAL_ORDER
 from frostline.operators.ranking import with_row_number
 from frostline.plans.inputs import usable_shipments
-from frostline.runtime import materialize, output_folder, run_concurrently, small_table
+from frostline.runtime import materialize, output_folder, small_table
 from frostline.schemas import BOOLEAN, DOUBLE, LONG, ROUTE, SCORING, TEXT, struct
 from frostline.sources.tables import read_table
 
@@ -50,11 +50,8 @@ def retrain_and_promote(
     current, release = load_models(spark, serving), Release(spark, output_folder(spark, output_dir))
     history, sizes = _split_by_arrival(usable_shipments(spark, data_dir))
     data, newest = TrainingSet.of_split(history), history.where(F.col("split") == "test")
-    fits = [
-        lambda: fit_model(data.train, CLASSIFICATION, classifier),
-        lambda: fit_model(data.train, REGRESSION, regressor),
-    ]
-    new = Bundle.save(release.candidate, *run_concurrently(spark, fits), data.encoder)
+    models = fit_models(data.train, {CLASSIFICATION: classifier, REGRESSION: regressor})
+    new = Bundle.save(release.candidate, *models, data.encoder)
 
     predictions = {
         "current_score": current.with_raw_predictions(newest, *TASKS),

@@ -259,3 +259,11 @@ def test_boosting_hours_spreads_a_history_in_one_file(spark, history_dir, rows_p
     assert training.boosted_life_regressor(spark, history_dir, BOOSTED_STUMP).count() == 900
     (tasks,) = rows_per_task()
     assert sum(tasks) == 720 and max(tasks) <= 200
+
+
+def test_retrained_models_share_one_evenly_spread_copy(spark, history_dir, sample_dir, tmp_path, rows_per_task):
+    copy_tables(history_dir, tmp_path / "data", "shipments")
+    data_dir = copy_tables(sample_dir, tmp_path / "data", "model_trees")
+    upkeep.retrain_and_promote(spark, data_dir, str(tmp_path / "out"), None, FOREST_STUMP, BOOSTED_STUMP)
+    (tasks,) = rows_per_task()
+    assert sum(tasks) == 720 and max(tasks) <= 200
