@@ -267,3 +267,9 @@ def test_retrained_models_share_one_evenly_spread_copy(spark, history_dir, sampl
     upkeep.retrain_and_promote(spark, data_dir, str(tmp_path / "out"), None, FOREST_STUMP, BOOSTED_STUMP)
     (tasks,) = rows_per_task()
     assert sum(tasks) == 720 and max(tasks) <= 200
+
+
+def test_the_explained_forest_spreads_a_history_in_one_file(spark, history_dir, tmp_path, rows_per_task):
+    assert training.explain_trained_classifier(spark, history_dir, str(tmp_path), FOREST_STUMP).count() == 900
+    (tasks,) = rows_per_task()
+    assert sum(tasks) == 720 and max(tasks) <= 200
