@@ -273,3 +273,9 @@ def test_the_explained_forest_spreads_a_history_in_one_file(spark, history_dir,
     assert training.explain_trained_classifier(spark, history_dir, str(tmp_path), FOREST_STUMP).count() == 900
     (tasks,) = rows_per_task()
     assert sum(tasks) == 720 and max(tasks) <= 200
+
+
+def test_the_hours_forest_spreads_a_history_in_one_file(spark, history_dir, rows_per_task):
+    assert training.forest_life_regressor(spark, history_dir, FOREST_STUMP).count() == 900
+    (tasks,) = rows_per_task()
+    assert sum(tasks) == 720 and max(tasks) <= 200
