@@ -279,3 +279,9 @@ def test_the_hours_forest_spreads_a_history_in_one_file(spark, history_dir, rows
     assert training.forest_life_regressor(spark, history_dir, FOREST_STUMP).count() == 900
     (tasks,) = rows_per_task()
     assert sum(tasks) == 720 and max(tasks) <= 200
+
+
+def test_the_risk_forest_spreads_a_history_in_one_file(spark, history_dir, rows_per_task):
+    assert training.forest_risk_classifier(spark, history_dir, FOREST_STUMP).count() == 900
+    (tasks,) = rows_per_task()
+    assert sum(tasks) == 720 and max(tasks) <= 200
