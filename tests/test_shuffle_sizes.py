@@ -86,3 +86,9 @@ def test_small_joined_or_unsized_sources_leave_the_width_alone(spark):
     for rows in (spark.range(0), spark.range(400).join(spark.range(400), "id"), unsized):
         with shuffles_sized_for(rows):
             assert shuffle_width(spark) == 2
+
+
+def test_route_scores_are_joined_by_more_tasks_than_the_session_asks_for(spark, history_dir, tmp_path, rows_per_task):
+    stump = learners.ForestSettings(trees=1, max_depth=1)
+    assert training.explain_trained_classifier(spark, history_dir, str(tmp_path), stump).count() == SHIPMENTS
+    assert_spread(rows_per_task["split"], SHIPMENTS)
