@@ -11,8 +11,9 @@ from frostline.models.encoder import FEATURE_ORDER, ROUTE_SCORES, Encoder
 from frostline.models.training_set import TRAINING_COLUMNS
 from frostline.operators import encoding, sampling
 from frostline.operators.encoding import RouteRisk, Vocabulary
+from frostline.operators.shuffle_sizes import materialize_sized
 from frostline.plans.inputs import current_shipments, usable_shipments
-from frostline.runtime import materialize, output_folder, small_table
+from frostline.runtime import output_folder, small_table
 from frostline.schemas import CATEGORY_COLUMNS, INT, LONG, ROUTE, TEXT, struct
 from frostline.sources import files
 from frostline.sources.tables import read_table, write_table
@@ -31,7 +32,7 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_usable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the usable shipments, computed once for the passes that fitting and splitting take."""
-    return materialize(usable_shipments(spark, data_dir).select(*columns))
+    return materialize_sized(usable_shipments(spark, data_dir).select(*columns))
 
 
 def stratified_split(
@@ -60,7 +61,7 @@ def encode_risk_labels(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes the class order to ``classes.json``.
     """
     labelled = current_shipments(spark, data_dir).where(F.isnotnull("spoilage_risk"))
-    labels = materialize(labelled.select("shipment_id", "spoilage_risk", is_usable().alias("is_usable")))
+    labels = materialize_sized(labelled.select("shipment_id", "spoilage_risk", is_usable().alias("is_usable")))
     classes = encoding.fit_classes(labels.where("is_usable"))
     files.write_json(spark, f"{output_folder(spark, output_dir)}/classes.json", classes)
     return encoding.with_label_codes(labels.drop("is_usable"), classes)

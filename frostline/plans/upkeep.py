@@ -17,6 +17,7 @@ from frostline.models.tuning import best_of, task_score
 from frostline.operators.drift import monthly_drift
 from frostline.operators.integrity import ARRIVAL_ORDER
 from frostline.operators.ranking import with_row_number
+from frostline.operators.shuffle_sizes import materialize_sized, shuffles_sized_for
 from frostline.plans.inputs import usable_shipments
 from frostline.runtime import materialize, output_folder, small_table
 from frostline.schemas import BOOLEAN, DOUBLE, LONG, ROUTE, SCORING, TEXT, struct
@@ -29,7 +30,7 @@ _DECISIONS = struct(
 
 def upload_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month and model input how far the uploaded loads have moved from the history of that season."""
-    history = materialize(usable_shipments(spark, data_dir).select("date", *SCORING.names).drop(*ROUTE))
+    history = materialize_sized(usable_shipments(spark, data_dir).select("date", *SCORING.names).drop(*ROUTE))
     return monthly_drift(history, read_table(spark, data_dir, "batch_rows").where(is_complete()))
 
 
@@ -72,7 +73,8 @@ def retrain_and_promote(
 
 def _split_by_arrival(usable: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """The shipments, stored with the last fifth to arrive as ``test`` rows, and the sizes of both parts."""
-    numbered = materialize(with_row_number(usable.select(*TRAINING_COLUMNS, "received_at"), "arrival", ARRIVAL_ORDER))
+    with shuffles_sized_for(arrived := usable.select(*TRAINING_COLUMNS, "received_at")):
+        numbered = materialize(with_row_number(arrived, "arrival", ARRIVAL_ORDER))
     rows = numbered.count()
     train_rows = rows * 4 // 5
     split = F.when(F.col("arrival") <= train_rows, "train").otherwise("test").alias("split")

@@ -12,8 +12,9 @@ from frostline.models import learners
 from frostline.operators import shuffle_sizes
 from frostline.operators.shuffle_sizes import shuffles_sized_for
 from frostline.operators.skew import shuffle_width
-from frostline.plans import training
-from tests.support import deliver, shipment, utc
+from frostline.plans import features, training, upkeep
+from frostline.plans.inputs import usable_shipments
+from tests.support import assert_same_rows, deliver, shipment, utc
 
 SHIPMENTS, ROUTES = 1200, 100
 NARROW_SESSION = {
@@ -92,3 +93,27 @@ def test_route_scores_are_joined_by_more_tasks_than_the_session_asks_for(spark,
     stump = learners.ForestSettings(trees=1, max_depth=1)
     assert training.explain_trained_classifier(spark, history_dir, str(tmp_path), stump).count() == SHIPMENTS
     assert_spread(rows_per_task["split"], SHIPMENTS)
+
+
+def test_wider_shuffles_leave_the_hours_of_a_long_history_as_they_were(spark, history_dir, rows_per_task, monkeypatch):
+    monkeypatch.setattr(learners, "MLLIB_ROWS", 0)
+    stumps = learners.ForestSettings(trees=2, max_depth=1)
+    spread = training.forest_life_regressor(spark, history_dir, stumps)
+    assert_spread(rows_per_task["split"], SHIPMENTS)
+    monkeypatch.setattr(shuffle_sizes, "STORED_BYTES_PER_TASK", 2**30)
+    assert_same_rows(spread, training.forest_life_regressor(spark, history_dir, stumps))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_model_bundle,
+        features.stratified_split,
+        lambda spark, data_dir: upkeep._split_by_arrival(usable_shipments(spark, data_dir)),
+    ],
+    ids=["bundle", "split", "retraining"],
+)
+def test_other_jobs_that_store_the_history_spread_it_too(spark, history_dir, rows_per_task, monkeypatch, job):
+    monkeypatch.setattr(training, "train_bundle", lambda shipments, *_: shipments)
+    job(spark, history_dir)
+    assert_spread(rows_per_task["shipment_id"], SHIPMENTS)
