@@ -117,3 +117,9 @@ def test_other_jobs_that_store_the_history_spread_it_too(spark, history_dir, row
     monkeypatch.setattr(training, "train_bundle", lambda shipments, *_: shipments)
     job(spark, history_dir)
     assert_spread(rows_per_task["shipment_id"], SHIPMENTS)
+
+
+def test_route_scores_are_added_up_by_more_tasks_than_the_session_asks_for(spark, history_dir, rows_per_task):
+    stump = learners.ForestSettings(trees=1, max_depth=1)
+    assert training.forest_risk_classifier(spark, history_dir, stump).count() == SHIPMENTS
+    assert_spread(rows_per_task["labelled_shipments"], ROUTES)
