backfill_late_weather: stop shuffling the same trips repeatedly

Symptom: The salted lookups picked the latest trips three times and joined routes twice, and nearly all trips were shuffled twice more, to merge into an empty table and to find those with late weather.
Evidence: the profiler on 500,000 trip records: 479 MB of shuffle written and 484 read in 34 exchanges, 6.25 million rows read, 57 CPU seconds, 0.44 GB of disk, at most 86 MB in a task.
Fix: Shuffle only where the answer is not known yet: store trips before a salted lookup, keep the readings' partitions, find late readings with a filter, and skip version checks against empty tables. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1234 -> 1134 s, shuffle 4.84 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.37 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 4974 -> 4328 s, shuffle 37.39 -> 24.61 GB, spill 2.13 -> 1.83 GB, read 9.00 -> 10.57 GB, longest task 36 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1212 -> 1109 s, shuffle 3.31 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.42 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -39,12 +39,17 @@ def lookup_spread(facts: DataFrame, table: DataFrame, keys: Sequence[str], sprea
     return salted_join(facts, table, keys, spread_by, "left")
 
 
-def lookup_adaptive(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Like ``lookup_spread``, but without its second pass over the facts if the session splits hot keys itself.
+def is_split_adaptively(facts: DataFrame) -> bool:
+    """Whether the session splits the hot keys of these facts itself.
 
     A stream never counts on that, since adaptive execution is off once it has state.
     """
-    if session_splits_hot_keys(facts.sparkSession) and not facts.isStreaming:
+    return session_splits_hot_keys(facts.sparkSession) and not facts.isStreaming
+
+
+def lookup_adaptive(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Like ``lookup_spread``, but without its second pass over the facts if the session splits hot keys itself."""
+    if is_split_adaptively(facts):
         return facts.join(table, list(keys), "left")
     return lookup_spread(facts, table, keys, spread_by)
 
@@ -54,9 +59,9 @@ def lookup_grouped(facts: DataFrame, grouped: DataFrame, keys: Sequence[str], sp
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. A side that is
     already partitioned by the keys would skip its shuffle and pin the hot key to one task, so it is
-    rebalanced first.
+    rebalanced first. Salting makes use of that partitioning, so there it is kept.
     """
-    return lookup_adaptive(facts, grouped.hint("rebalance"), keys, spread_by)
+    return lookup_adaptive(facts, grouped.hint("rebalance") if is_split_adaptively(facts) else grouped, keys, spread_by)
 
 
 def with_product(loads: DataFrame, products: DataFrame) -> DataFrame:

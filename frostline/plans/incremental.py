@@ -19,7 +19,15 @@ from frostline.functions.features import is_complete
 from frostline.operators import assessment, corrections, versions
 from frostline.operators.deliveries import DELIVERIES_PER_STEP, pending_deliveries
 from frostline.plans import inputs
-from frostline.runtime import collect_bounded, materialize, materialized, output_folder, run_concurrently, small_table
+from frostline.runtime import (
+    collect_bounded,
+    materialize,
+    materialized,
+    output_folder,
+    run_concurrently,
+    scratch_tables,
+    small_table,
+)
 from frostline.schemas import BOOLEAN, DOUBLE, LONG, TABLES, TEXT, TIMESTAMP, struct
 from frostline.sources.store import StoredTable, TableStore, TableVersion
 from frostline.sources.tables import read_table, table_files
@@ -184,22 +192,31 @@ def backfill_late_weather(spark: SparkSession, data_dir: str, output_dir: str |
     settled are not looked up again.
     """
     store, context = TableStore(spark, output_folder(spark, output_dir)), inputs.trip_context(spark, data_dir)
+    version, had_log = ["trip_id", "received_at"], bool(store.folders(REASSESSMENTS))
 
     def among(rows: DataFrame, assessed: DataFrame, how: str = "left_semi") -> DataFrame:
-        return rows.join(assessed.withColumnRenamed("shipment_id", "trip_id"), ["trip_id", "received_at"], how)
-
-    settled = store.read(ASSESSMENTS).where(F.col("weather_source") != "normals")
-    unsettled = among(inputs.current_trips(spark, data_dir), settled, "left_anti")
-    trips = materialize(assessment.with_trip_context(unsettled, context))
-    arrived = assessment.as_known_on_arrival(among(trips, store.read(ASSESSMENTS), "left_anti"))
-    store.commit([store.merge(ASSESSMENTS, assessment.grade_trips(arrived, context.normals))])
+        return rows.join(assessed.withColumnRenamed("shipment_id", "trip_id"), version, how)
+
+    known = store.read(ASSESSMENTS).select("shipment_id", "received_at", F.col("weather_source").alias("assessed_on"))
+    is_new, was_provisional = F.isnull("assessed_on"), F.col("assessed_on") == "normals"
+    unsettled = among(inputs.current_trips(spark, data_dir), known, "left").where(is_new | was_provisional)
+    with scratch_tables() as write_down:
+        trips = materialize(assessment.with_trip_context(unsettled, context, write_down))
+    arrived = assessment.as_known_on_arrival(trips.where(is_new))
+    # Each trip comes once, so there are no versions to choose from until the table has rows.
+    enter = store.merge if store.folders(ASSESSMENTS) else store.replace
+    store.commit([enter(ASSESSMENTS, assessment.grade_trips(arrived, context.normals))])
 
     provisional = store.read(ASSESSMENTS).where(F.col("weather_source") == "normals")
-    observed_since = among(trips.where(F.isnotnull("reading")), provisional)
+    has_unused_reading = F.isnotnull("reading") & (was_provisional | ~assessment.had_reading_on_arrival())
+    observed_since = trips.where(has_unused_reading).dropna(subset=version)
     reassessed = materialize(assessment.grade_trips(observed_since, context.normals))
     writes = [
         partial(store.merge, ASSESSMENTS, reassessed),
         partial(store.append, REASSESSMENTS, assessment.assessment_changes(provisional, reassessed)),
     ]
     store.commit(run_concurrently(spark, writes))
-    return among(store.read(REASSESSMENTS), store.read(ASSESSMENTS)).drop("received_at")
+
+    # Only what an earlier run logged can be about a version that has been corrected since.
+    logged = store.read(REASSESSMENTS)
+    return (among(logged, store.read(ASSESSMENTS)) if had_log else logged).drop("received_at")

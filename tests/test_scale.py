@@ -132,6 +132,11 @@ def test_copies_and_retries_are_reduced_before_the_shuffle(spark, sample_dir, pl
         assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(reduced))
 
 
+def test_a_salted_weather_lookup_keeps_the_partitions_of_the_readings(spark, sample_dir, configure, plan_of):
+    configure(NOTHING_IS_SMALL)
+    assert "REBALANCE" not in plan_of(JOBS["trip_weather"](spark, sample_dir))
+
+
 def test_each_weather_body_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(JOBS["trip_weather"](spark, sample_dir)).count("from_json") == 1
 
